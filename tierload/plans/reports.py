@@ -509,3 +509,22 @@ def silver_step_counts_job(
     )
 
 
+
+
+UNION_DISTINCT_DROPS_SQL = """
+SELECT DISTINCT user_id, age, gender, occupation, zip_code FROM user_feed
+WHERE drop_date IN (DATE '1998-03-29', DATE '1998-04-05')
+"""
+
+
+def union_distinct_drops_job(
+    spark: SparkSession, data_dir: str, stored: date = PREVIOUS_RUN_DATE, new: date = RUN_DATE
+) -> DataFrame:
+    """Stored user rows of one drop plus the next drop's rows, without duplicates (nulls equal)."""
+    from tierload.operators.clean import union_distinct
+
+    users = read_feed(spark, data_dir, "users")
+    cols = ["user_id", "age", "gender", "occupation", "zip_code"]
+    first = users.where(F.col(DROP_COLUMN) == F.lit(stored)).select(*cols)
+    second = users.where(F.col(DROP_COLUMN) == F.lit(new)).select(*cols)
+    return union_distinct(first, second)
