@@ -49,22 +49,25 @@ def accepted_user_batches(silver_users: DataFrame) -> DataFrame:
     return silver_users.join(bad, DROP_COLUMN, "left_anti")
 
 
-def user_history(silver_users: DataFrame, until: date | None = None) -> DataFrame:
+def user_history(silver_users: DataFrame, until: date | None = None, current: DataFrame | None = None) -> DataFrame:
     """The type 2 user history after loading every drop (up to ``until``) in order.
 
     ``silver_users`` holds the silver rows of every drop with ``drop_date``; each drop loads at
-    midnight UTC of its date.
+    midnight UTC of its date. With ``current`` (the open versions of an existing history), the
+    drops continue that history: the result holds those versions, closed where a drop changes
+    them, plus every version the drops open. Without it the history starts empty.
     """
     rows = silver_users if until is None else silver_users.where(F.col(DROP_COLUMN) <= F.lit(until))
     rows = accepted_user_batches(rows)
+    events = rows.select("user_id", *USER_VALUES, F.col(DROP_COLUMN).cast("timestamp").alias("valid_from"))
+    if current is not None:
+        events = current.select("user_id", *USER_VALUES, "valid_from").unionByName(events)
     tracked = F.struct(F.coalesce("occupation", F.lit("")), F.coalesce("zip_code", F.lit("")))
-    by_user = Window.partitionBy("user_id").orderBy(DROP_COLUMN)
-    opens = rows.withColumn("_prev", F.lag(tracked).over(by_user)).where(
+    by_user = Window.partitionBy("user_id").orderBy("valid_from")
+    opens = events.withColumn("_prev", F.lag(tracked).over(by_user)).where(
         F.col("_prev").isNull() | (F.col("_prev") != tracked)
     )
-    versions = opens.withColumn("valid_from", F.col(DROP_COLUMN).cast("timestamp")).withColumn(
-        "valid_to", F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
-    )
+    versions = opens.withColumn("valid_to", F.lead("valid_from").over(by_user))
     return versions.withColumn("is_current", F.col("valid_to").isNull()).select(*GOLD_USER_SCHEMA.fieldNames())
 
 

@@ -238,35 +238,43 @@ def load_gold_movies(
 
 
 def load_gold_users(
-    spark: SparkSession, wh: Warehouse, batch: DataFrame, as_of: datetime, load_time: datetime, run_id: str | None = None
+    spark: SparkSession,
+    wh: Warehouse,
+    batch: DataFrame,
+    as_of: datetime,
+    load_time: datetime,
+    run_id: str | None = None,
+    current_start: datetime | None = None,
 ) -> LoadResult:
     """Stage a silver user batch, refuse it on a repeated key or a long gender, type 2 merge, publish.
 
     Only the ``open`` partition and the partition of versions closed at ``as_of`` are rewritten; closed
-    history is never read or rewritten. A change at or before the current version's start is refused,
-    since two versions of a key cannot start at one instant.
+    history is never read or rewritten. A load at or before the latest current version's start is
+    refused, since two versions of a key cannot start at one instant; this also makes replaying an
+    already published batch a no-op. ``current_start`` passes that latest start when the caller
+    already knows it.
     """
     run_id = run_id or new_run_id()
     stage = wh.staging(run_id, "users")
     cols = ["user_id", "gender", "age", "occupation", "zip_code"]
     batch.select(*cols).write.mode("overwrite").parquet(f"{stage}/batch")
     staged = spark.read.parquet(f"{stage}/batch")
-    broken = check_batch(staged, USER_KEY, max_length={"long_gender": ("gender", 1)})
-    n, top = batch_stats(staged, "user_id")
-    if broken or n == 0:
+    stats = user_batch_stats(staged)
+    if stats["repeated"] or stats["long"] or stats["rows"] == 0:
         delete_own_path(spark, stage)
-        return LoadResult("rejected" if broken else "empty", 0, str(broken))
+        broken = stats["repeated"] or stats["long"]
+        return LoadResult("rejected" if broken else "empty", 0, str(stats) if broken else "")
     current = read_gold_users(spark, wh, current_only=True)
-    latest = current.agg(F.max("valid_from")).first()[0]
+    latest = current_start if current_start is not None else current.agg(F.max("valid_from")).first()[0]
     if latest is not None and as_utc(latest) >= as_utc(as_of):
         delete_own_path(spark, stage)
         return LoadResult("rejected", 0, f"load instant {as_of} is not after the current versions")
     merged = merge_scd2(current, staged, USER_KEY, USER_TRACKED, as_of)
     merged.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
     _publish_overwrite(spark, f"{stage}/merged", wh.gold("users"), USER_STORE_SCHEMA, "closed_on")
-    watermark_append(spark, wh.silver_log, "users", str(top), n, load_time)
+    watermark_append(spark, wh.silver_log, "users", str(stats["top"]), stats["rows"], load_time)
     delete_own_path(spark, stage)
-    return LoadResult("loaded", n)
+    return LoadResult("loaded", stats["rows"])
 
 
 def gold_ratings_batch(
@@ -311,22 +319,27 @@ def load_gold_ratings(
         "overwrite"
     ).parquet(f"{stage}/batch")
     staged = spark.read.schema(GOLD_RATING_SCHEMA).parquet(f"{stage}/batch")
-    broken = check_batch(staged, RATING_KEY)
-    n, top = batch_stats(staged)
-    if broken or n == 0:
+    stats = fact_batch_stats(staged)
+    if stats["repeated"] or stats["rows"] == 0:
         delete_own_path(spark, stage)
-        return LoadResult("rejected" if broken else "empty", 0, str(broken))
-    upsert_months(spark, staged, wh.gold("ratings"), f"{stage}/merged")
-    watermark_append(spark, wh.silver_log, "ratings", mark_string(top), n, load_time)
+        return LoadResult("rejected" if stats["repeated"] else "empty", 0, str(stats) if stats["repeated"] else "")
+    upsert_months(spark, staged, wh.gold("ratings"), f"{stage}/merged", stats["months"])
+    watermark_append(spark, wh.silver_log, "ratings", mark_string(stats["top"]), stats["rows"], load_time)
     delete_own_path(spark, stage)
-    return LoadResult("loaded", n)
+    return LoadResult("loaded", stats["rows"])
+
 
+def upsert_months(
+    spark: SparkSession, source: DataFrame, root: str, staged_path: str, months: list[str] | None = None
+) -> list[str]:
+    """Upsert facts on their key, reading and rewriting only the months the source touches.
 
-def upsert_months(spark: SparkSession, source: DataFrame, root: str, staged_path: str) -> list[str]:
-    """Upsert facts on their key, reading and rewriting only the months the source touches."""
-    months = sorted(r[0] for r in source.select("month").distinct().collect())
-    stored_months = set(list_partition_values(spark, root, "month"))
-    hit = [m for m in months if m in stored_months]
+    The merged months are written to ``staged_path`` first and published from there, so the plan
+    never overwrites files it is reading and a failed publish can be redone.
+    """
+    if months is None:
+        months = sorted(r[0] for r in source.select("month").distinct().collect())
+    hit = [m for m in months if path_exists(spark, f"{root}/month={m}")]
     if hit:
         target = scan_month_partitions(spark, root, hit, GOLD_RATING_SCHEMA)
     else:
@@ -334,3 +347,39 @@ def upsert_months(spark: SparkSession, source: DataFrame, root: str, staged_path
     merge_fact(target, source, RATING_KEY, ["rating"]).write.parquet(staged_path)
     _publish_overwrite(spark, staged_path, root, GOLD_RATING_SCHEMA, "month")
     return months
+
+
+def fact_batch_stats(batch: DataFrame) -> dict:
+    """Rows, greatest instant, repeated keys and touched months of a fact batch, in one job."""
+    per_key = batch.groupBy(*RATING_KEY).agg(F.count(F.lit(1)).alias("n"), F.first("month").alias("month"))
+    row = per_key.agg(
+        F.sum("n").alias("rows"),
+        F.max("timestamp").alias("top"),
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.collect_set("month").alias("months"),
+    ).first()
+    return {
+        "rows": int(row["rows"] or 0),
+        "top": row["top"],
+        "repeated": int(row["repeated"] or 0),
+        "months": sorted(row["months"] or []),
+    }
+
+
+def user_batch_stats(batch: DataFrame) -> dict:
+    """Rows, greatest id, repeated ids and over-long genders of a user batch, in one job."""
+    per_key = batch.groupBy(*USER_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(F.length("gender") > 1, F.lit(False))).alias("long")
+    )
+    row = per_key.agg(
+        F.sum("n").alias("rows"),
+        F.max("user_id").alias("top"),
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.sum("long").alias("long"),
+    ).first()
+    return {
+        "rows": int(row["rows"] or 0),
+        "top": row["top"],
+        "repeated": int(row["repeated"] or 0),
+        "long": int(row["long"] or 0),
+    }

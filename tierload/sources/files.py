@@ -98,15 +98,16 @@ def scan_month_partitions(
 ) -> DataFrame:
     """Only the listed months of a month-partitioned table; absent months are skipped.
 
-    Raises ``FileNotFoundError`` when none of the listed months exists. The month predicate is a
-    partition filter, so other partitions are never listed or read.
+    Raises ``FileNotFoundError`` when none of the listed months exists. Only the listed partition
+    folders are listed and read, so the cost does not grow with the number of stored months.
     """
     from tierload.sources.storage import path_exists
 
-    present = [m for m in months if path_exists(spark, f"{root}/{column}={m}")]
+    paths = {m: f"{root.rstrip('/')}/{column}={m}" for m in months}
+    present = [m for m in months if path_exists(spark, paths[m])]
     if not present:
         raise FileNotFoundError(f"none of the months {list(months)} exists under {root}")
-    return spark.read.schema(schema).parquet(root).where(F.col(column).isin(*present))
+    return spark.read.schema(schema).option("basePath", root).parquet(*[paths[m] for m in present])
 
 
 def ingest_sources(

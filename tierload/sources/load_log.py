@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierload.operators.watermark import log_row
 from tierload.sources.files import scan_or_empty
-from tierload.specs import LOAD_LOG_SCHEMA
+from tierload.specs import LOAD_LOG_SCHEMA, UTC
 
 
 def watermark_read(spark: SparkSession, path: str) -> DataFrame:
@@ -32,3 +32,11 @@ def watermark_append(
 def seed_log(log: DataFrame, path: str) -> None:
     """Start a log at ``path`` from existing rows (for example a log carried over from another store)."""
     log.select(*LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+
+
+def append_log_rows(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    """Append several ``(dataset, max_value, records, processing_time)`` rows in one write, in order."""
+    if not rows:
+        return
+    naive = [(d, v, int(n), t.astimezone(UTC).replace(tzinfo=None) if t.tzinfo else t) for d, v, n, t in rows]
+    spark.createDataFrame(naive, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)

@@ -16,14 +16,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tierload.functions.time import month_key
-from tierload.operators.quality import check_batch
-from tierload.operators.watermark import latest_mark, watermark_filter
-from tierload.plans.silver import batch_stats, clean_ratings, clean_users, mark_string
-from tierload.plans.warehouse import Warehouse, ensure_tables, load_gold_users, new_run_id, upsert_months
+from tierload.operators.watermark import latest_mark
+from tierload.plans.replay import accepted_user_batches, user_history
+from tierload.plans.silver import clean_users, mark_string, typed_ratings
+from tierload.plans.warehouse import (
+    USER_STORE_SCHEMA,
+    Warehouse,
+    closed_on,
+    ensure_tables,
+    new_run_id,
+    read_gold_users,
+    upsert_months,
+)
 from tierload.session import use_utc
-from tierload.sources.load_log import watermark_append, watermark_read
+from tierload.sources.load_log import append_log_rows, watermark_read
+from tierload.sources.sinks import write_months
 from tierload.sources.storage import delete_own_path
-from tierload.specs import DROP_COLUMN, GOLD_RATING_SCHEMA, RATING_KEY, UTC, as_utc
+from tierload.specs import DROP_COLUMN, RATING_COLUMNS, RATING_KEY, UTC, as_utc
 
 
 def drop_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -31,43 +40,73 @@ def drop_stream(spark: SparkSession, landing: str, schema: T.StructType, files_p
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/*")
 
 
-def _drops(batch: DataFrame) -> list:
-    return sorted(r[0] for r in batch.select(DROP_COLUMN).distinct().collect())
-
-
-def load_rating_drop(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_time: datetime) -> str:
-    """Load one drop's ratings: clean, keep rows newer than the running mark, refuse repeated keys,
-    upsert the touched months, log. Returns ``loaded``, ``empty`` or ``rejected``."""
-    mark = latest_mark(watermark_read(spark, wh.silver_log), "ratings")
-    batch = watermark_filter(clean_ratings(rows), "timestamp", mark).withColumn("month", month_key("timestamp"))
-    stage = wh.staging(new_run_id(), "ratings")
-    batch.write.parquet(f"{stage}/batch")
-    staged = spark.read.schema(GOLD_RATING_SCHEMA).parquet(f"{stage}/batch")
-    n, top = batch_stats(staged)
-    if n == 0:
-        delete_own_path(spark, stage)
-        return "empty"
-    if check_batch(staged, RATING_KEY):
+def load_rating_drops(
+    spark: SparkSession, wh: Warehouse, rows: DataFrame, mark: datetime | None, load_time: datetime
+) -> tuple[dict, datetime | None]:
+    """Load the drops of one micro-batch in drop order; returns each drop's status and the new mark.
+
+    Per drop: rows distinct over the four source columns, complete rows only, rows newer than the
+    running mark; a drop whose surviving rows repeat a (user, movie, instant) key is refused and
+    moves no mark. One aggregate gives every drop's greatest instant and greatest repeated-key
+    instant, from which the marks and refusals follow in order on the driver (one value per drop).
+    The accepted rows then upsert the touched months in one merge, a later drop winning a key, and
+    the log gains one row per accepted drop, last of all, so a replay re-upserts the same values.
+    """
+    clean = typed_ratings(rows).dropna(subset=RATING_COLUMNS).distinct().persist()
+    per_key = clean.groupBy(DROP_COLUMN, *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_drop = per_key.groupBy(DROP_COLUMN).agg(
+        F.max("timestamp").alias("top"), F.max(F.when(F.col("n") > 1, F.col("timestamp"))).alias("dup_top")
+    )
+    status, accepted = {}, []
+    for r in sorted(per_drop.collect(), key=lambda r: r[DROP_COLUMN]):
+        top, dup = as_utc(r["top"]), (as_utc(r["dup_top"]) if r["dup_top"] is not None else None)
+        if mark is not None and top <= mark:
+            status[r[DROP_COLUMN]] = "empty"
+        elif dup is not None and (mark is None or dup > mark):
+            status[r[DROP_COLUMN]] = "rejected"
+        else:
+            status[r[DROP_COLUMN]] = "loaded"
+            accepted.append((r[DROP_COLUMN], mark))
+            mark = top
+    if accepted:
+        marks = spark.createDataFrame(accepted, f"{DROP_COLUMN} date, mark timestamp")
+        kept = clean.join(F.broadcast(marks), DROP_COLUMN).where(
+            F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
+        )
+        counts = kept.groupBy(DROP_COLUMN).agg(
+            F.count(F.lit(1)).alias("records_loaded"),
+            F.max("timestamp").alias("top"),
+            F.collect_set(month_key("timestamp")).alias("months"),
+        ).collect()
+        source = (
+            kept.groupBy(*RATING_KEY)
+            .agg(F.max_by("rating", DROP_COLUMN).alias("rating"))
+            .withColumn("month", month_key("timestamp"))
+        )
+        months = sorted({m for r in counts for m in r["months"]})
+        stage = wh.staging(new_run_id(), "ratings")
+        upsert_months(spark, source, wh.gold("ratings"), f"{stage}/merged", months)
+        log = [("ratings", mark_string(r["top"]), int(r["records_loaded"]), load_time) for r in counts]
+        append_log_rows(spark, wh.silver_log, sorted(log, key=lambda x: x[1]))
         delete_own_path(spark, stage)
-        return "rejected"
-    upsert_months(spark, staged, wh.gold("ratings"), f"{stage}/merged")
-    watermark_append(spark, wh.silver_log, "ratings", mark_string(top), n, load_time)
-    delete_own_path(spark, stage)
-    return "loaded"
+    clean.unpersist()
+    return status, mark
 
 
 def incremental_ratings(
     spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, files_per_batch: int = 1
 ):
-    """Start the rating stream: each micro-batch's drops are loaded in drop order. Returns the query."""
+    """Start the rating stream; each micro-batch's drops are loaded in drop order. Returns the query.
+
+    The running mark is read once from the warehouse log when the stream starts and then carried
+    from batch to batch; the log stays the durable copy a restart reads.
+    """
     use_utc(spark)
     ensure_tables(spark, wh)
+    state = {"mark": latest_mark(watermark_read(spark, wh.silver_log), "ratings")}
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        for drop in _drops(batch):
-            load_rating_drop(spark, wh, batch.where(F.col(DROP_COLUMN) == F.lit(drop)), datetime.now(UTC))
-        batch.unpersist()
+        _, state["mark"] = load_rating_drops(spark, wh, batch, state["mark"], datetime.now(UTC))
 
     stream = drop_stream(spark, landing, schema, files_per_batch)
     return (
@@ -78,6 +117,39 @@ def incremental_ratings(
     )
 
 
+def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_time: datetime) -> datetime | None:
+    """Type 2 merge of the drops of one micro-batch, in drop order, each at midnight UTC of its date.
+
+    Drops at or before the start of the newest current version are already applied and are skipped,
+    so a replayed micro-batch changes nothing. The open versions and the drops go through the same
+    set-based history builder as a full replay; only the ``open`` partition and the partitions of
+    versions closed now are rewritten. Returns the newest version start afterwards.
+    """
+    current = read_gold_users(spark, wh, current_only=True).persist()
+    latest = current.agg(F.max("valid_from")).first()[0]
+    silver = clean_users(rows)
+    if latest is not None:
+        silver = silver.where(F.col(DROP_COLUMN).cast("timestamp") > F.lit(as_utc(latest)))
+    silver = silver.persist()
+    accepted = accepted_user_batches(silver)
+    loaded = accepted.groupBy(DROP_COLUMN).agg(
+        F.count(F.lit(1)).alias("n"), F.max("user_id").alias("top")
+    ).collect()
+    if loaded:
+        stage = wh.staging(new_run_id(), "users")
+        history = user_history(silver, current=current)
+        history.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
+        merged = spark.read.schema(USER_STORE_SCHEMA).parquet(f"{stage}/merged")
+        write_months(merged, wh.gold("users"), "closed_on")
+        log = [("users", str(r["top"]), int(r["n"]), load_time, r[DROP_COLUMN]) for r in loaded]
+        append_log_rows(spark, wh.silver_log, [x[:4] for x in sorted(log, key=lambda x: x[4])])
+        delete_own_path(spark, stage)
+        latest = max(as_utc(r[DROP_COLUMN]) for r in loaded)
+    silver.unpersist()
+    current.unpersist()
+    return latest
+
+
 def users_scd2(
     spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, files_per_batch: int = 1
 ):
@@ -86,11 +158,7 @@ def users_scd2(
     ensure_tables(spark, wh)
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        for drop in _drops(batch):
-            rows = clean_users(batch.where(F.col(DROP_COLUMN) == F.lit(drop))).drop(DROP_COLUMN)
-            load_gold_users(spark, wh, rows, as_utc(drop), datetime.now(UTC))
-        batch.unpersist()
+        load_user_drops(spark, wh, batch, datetime.now(UTC))
 
     stream = drop_stream(spark, landing, schema, files_per_batch)
     return (
