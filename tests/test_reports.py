@@ -28,6 +28,7 @@ CASES = [
     (R.latest_marks_job, R.LATEST_MARKS_SQL),
     (R.newer_than_mark_job, R.NEWER_THAN_MARK_SQL),
     (R.source_freshness_job, R.SOURCE_FRESHNESS_SQL),
+    (R.union_distinct_drops_job, R.UNION_DISTINCT_DROPS_SQL),
 ]
 
 

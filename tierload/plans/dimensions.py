@@ -14,7 +14,6 @@ from tierload.plans.replay import accepted_movie_batches, accepted_user_batches,
 from tierload.plans.reports import PREVIOUS_RUN_DATE, RUN_DATE
 from tierload.plans.silver import clean_movies, clean_users, movies_for_run, read_feed, users_for_run
 from tierload.plans.warehouse import (
-    USER_STORE_SCHEMA,
     Warehouse,
     closed_on,
     read_gold_movies,
@@ -22,10 +21,10 @@ from tierload.plans.warehouse import (
 )
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.load_log import seed_log
+from tierload.sources.storage import delete_own_path
 from tierload.specs import (
     DROP_COLUMN,
     GOLD_USER_SCHEMA,
-    LOAD_LOG_SCHEMA,
     MOVIE_KEY,
     USER_KEY,
     USER_TRACKED,
@@ -62,6 +61,13 @@ def _loaded_log_rows(batches: DataFrame, dataset: str, cursor: str, as_text) ->
     )
 
 
+def _staged(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
+    """Write the cleaned drops once and read them back: the replay and its log both read them."""
+    path = wh.staging("replay", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 1 movie dimension after every movie drop in order, refused drops skipped.
 
@@ -70,7 +76,7 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     wh = Warehouse(new_work_dir(spark, "gold-movies"))
-    silver = clean_movies(read_feed(spark, data_dir, "movies"))
+    silver = _staged(spark, wh, clean_movies(read_feed(spark, data_dir, "movies")), "silver_movies")
     stage = wh.staging("replay", "movies")
     movie_dimension(silver).write.parquet(stage)
     staged = spark.read.parquet(stage)
@@ -80,6 +86,7 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged.write.mode("overwrite").parquet(wh.gold("movies"))
     rows = _loaded_log_rows(accepted_movie_batches(silver), "movies", "release_date", mark_text)
     seed_log(rows, wh.silver_log)
+    delete_own_path(spark, wh.path("staging"))
     return read_gold_movies(spark, wh)
 
 
@@ -91,11 +98,12 @@ def gold_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     wh = Warehouse(new_work_dir(spark, "gold-users"))
-    silver = clean_users(read_feed(spark, data_dir, "users"))
+    silver = _staged(spark, wh, clean_users(read_feed(spark, data_dir, "users")), "silver_users")
     history = user_history(silver).withColumn("closed_on", closed_on(F.col("valid_to")))
     history.write.partitionBy("closed_on").parquet(wh.gold("users"))
     rows = _loaded_log_rows(accepted_user_batches(silver), "users", "user_id", lambda c: c.cast("string"))
     seed_log(rows, wh.silver_log)
+    delete_own_path(spark, wh.path("staging"))
     return read_gold_users(spark, wh)
 
 

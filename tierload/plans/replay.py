@@ -147,8 +147,8 @@ def _initial_mark(rows: DataFrame, schedule: Schedule, check_keys: bool) -> tupl
     return stats["m"], True
 
 
-def ratings_replay(feed: DataFrame, schedule: Schedule, refuse_repeated_keys: bool) -> DataFrame:
-    """Rows loaded by each run of a replay, with ``run_start``.
+def ratings_replay(assigned: DataFrame, schedule: Schedule, refuse_repeated_keys: bool) -> DataFrame:
+    """Rows loaded by each run of a replay, with ``run_start``, from the output of ``assign_runs``.
 
     The running mark is the greatest instant of the earlier loaded batches. Weekly windows are
     consecutive, disjoint and lie at or after pipeline start, so the mark before a weekly run is
@@ -157,7 +157,7 @@ def ratings_replay(feed: DataFrame, schedule: Schedule, refuse_repeated_keys: bo
     With ``refuse_repeated_keys`` (gold), a run whose batch repeats a (user, movie, instant) key is
     refused whole and moves no mark.
     """
-    rows = assign_runs(feed, schedule)
+    rows = assigned
     mark, _ = _initial_mark(rows, schedule, refuse_repeated_keys)
     if mark is not None:
         tied = (F.col("run_start") == F.lit(schedule.first_week_start)) & (F.col("timestamp") <= F.lit(as_utc(mark)))

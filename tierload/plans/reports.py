@@ -343,18 +343,20 @@ FROM rating_feed r WHERE r.user_id IS NOT NULL AND r.user_id NOT IN (SELECT user
 def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings whose movie or user never appears in its source (references are not enforced).
 
-    Anti-joins against the distinct key sets; AQE broadcasts a key set only when its measured size is
-    under the broadcast threshold, otherwise both sides shuffle on the key.
+    Ratings are first counted per id (partial aggregation, so a hot id is one row per task), and only
+    the per-id counts meet the anti-join against the distinct source ids. The join input is therefore
+    bounded by the number of distinct ids, not ratings, and a skewed id cannot overload a task.
     """
     ratings = _ratings(spark, data_dir)
     out = None
     for kind, col, dataset in (("item", "item_id", "movies"), ("user", "user_id", "users")):
         keys = read_feed(spark, data_dir, dataset).where(F.col(col).isNotNull()).select(col).distinct()
-        orphans = ratings.where(F.col(col).isNotNull()).select(col).join(keys, col, "left_anti")
+        per_id = ratings.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_id.join(keys, col, "left_anti")
         part = orphans.agg(
             F.lit(kind).alias("kind"),
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.countDistinct(col).alias("orphan_ids"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_ids"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -160,12 +160,29 @@ def rating_batch(
     The window is a literal range on ``timestamp``, which Catalyst pushes below the distinct.
     """
     end_date = as_utc(interval_end).date()
-    rows = feed.where(F.col(DROP_COLUMN) <= _drop_lit(end_date))
+    rows = feed.where(F.col(DROP_COLUMN) <= _drop_lit(end_date)).where(
+        _epoch_window(interval_start, interval_end, pipeline_start)
+    )
     cleaned = drop_null_required(typed_ratings(rows).select(*RATING_COLUMNS).distinct(), RATING_REQUIRED)
     windowed = filter_run_window(cleaned, "timestamp", interval_start, interval_end, pipeline_start)
     return watermark_filter(windowed, "timestamp", mark)
 
 
+def _epoch_window(
+    interval_start: date | datetime, interval_end: date | datetime, pipeline_start: datetime
+) -> F.Column:
+    """The run window on the raw epoch-seconds column, so Parquet statistics can skip row groups.
+
+    It is implied by the window on the converted instant, which still applies afterwards.
+    """
+    epoch = F.col("timestamp")
+    start = int(as_utc(pipeline_start).timestamp())
+    if as_utc(interval_end) <= as_utc(pipeline_start):
+        return epoch <= F.lit(start)
+    lo, hi = int(as_utc(interval_start).timestamp()), int(as_utc(interval_end).timestamp())
+    return (epoch >= F.lit(lo)) & (epoch < F.lit(hi))
+
+
 def file_batch(batch: DataFrame, interval_end: date | datetime, pipeline_start: datetime = PIPELINE_START) -> DataFrame:
     """Add the silver partition: the start month for the initial run, otherwise the event month."""
     if as_utc(interval_end) <= as_utc(pipeline_start):

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from tierload.functions.time import month_key, months_for_window
 from tierload.operators.filters import filter_run_window
@@ -36,7 +37,7 @@ from tierload.plans.silver import batch_stats, file_batch, mark_string, rating_b
 from tierload.sources.files import scan_month_partitions, scan_or_empty
 from tierload.sources.load_log import watermark_append, watermark_read
 from tierload.sources.sinks import sink_month_append, sink_snapshot, write_months
-from tierload.sources.storage import delete_own_path, list_partition_values, path_exists
+from tierload.sources.storage import delete_own_path, path_exists
 from tierload.specs import (
     GOLD_MOVIE_SCHEMA,
     GOLD_RATING_SCHEMA,
@@ -49,7 +50,6 @@ from tierload.specs import (
     USER_TRACKED,
     as_utc,
 )
-from pyspark.sql import types as T
 
 OPEN = "open"
 USER_STORE_SCHEMA = T.StructType(GOLD_USER_SCHEMA.fields + [T.StructField("closed_on", T.StringType())])
