@@ -202,5 +202,6 @@ def test_fact_upsert_updates_rating_only(spark):
     schema = "user_id bigint, item_id bigint, rating double, timestamp timestamp, month string"
     target = spark.createDataFrame([(1, 1, 3.0, T0, "1998-03"), (1, 1, 4.0, T1, "1998-04")], schema)
     source = spark.createDataFrame([(1, 1, None, T0, "1998-03"), (2, 2, 5.0, T1, "1998-04")], schema)
-    out = sorted((r.user_id, r.rating, naive(r.timestamp)) for r in M.merge_fact(target, source, ["user_id", "item_id", "timestamp"], ["rating"]).collect())
-    assert out == [(1, None, naive(T0)), (1, 4.0, naive(T1)), (2, 5.0, naive(T1))]
+    merged = M.merge_fact(target, source, ["user_id", "item_id", "timestamp"], ["rating"]).collect()
+    out = sorted(((r.user_id, r.rating, naive(r.timestamp)) for r in merged), key=str)
+    assert out == sorted([(1, None, naive(T0)), (1, 4.0, naive(T1)), (2, 5.0, naive(T1))], key=str)
