@@ -241,3 +241,18 @@ def test_profile_nulls_counts_tokens_exactly(spark, odd_dir):
     occ = int(users.occupation.isna().sum() + users.occupation.isin(tokens).sum())
     assert got[("users", "occupation")] == (occ, len(users))
     assert got[("users", "drop_date")] == (0, len(users))
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_silver_step_counts(spark, request, data):
+    path = request.getfixturevalue(data)
+    feed, log = _feed(path, "rating_feed"), _feed(path, "load_log")
+    read = feed[feed.drop_date <= RUN]
+    distinct = read[["user_id", "item_id", "rating", "timestamp"]].drop_duplicates()
+    required = distinct.dropna(subset=["user_id", "item_id", "rating"])
+    ts = pd.to_datetime(required["timestamp"], unit="s")
+    in_window = required[(ts >= pd.Timestamp(PREV)) & (ts < pd.Timestamp(RUN))]
+    after = _week(feed, log)
+    got = tuple(reports.silver_step_counts_job(spark, path).first())
+    assert got == (len(read), len(distinct), len(required), len(in_window), len(after))
+    assert got[-1] == loads.silver_ratings_week_job(spark, path).count()

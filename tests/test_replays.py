@@ -99,3 +99,20 @@ def test_gold_ratings_equals_week_by_week(spark, request, data):
             facts[(int(r.user_id), int(r.item_id), r.ts)] = float(r.rating)
     want = _sorted((u, i, rt, ts, ts.strftime("%Y-%m")) for (u, i, ts), rt in facts.items())
     assert got == want
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_user_changes_per_load(spark, request, data):
+    path = request.getfixturevalue(data)
+    history = brute.gold_users(_feed(path, "user_feed"))
+    first = {}
+    for h in history:
+        first[h[0]] = min(first.get(h[0], h[5]), h[5])
+    want = {}
+    for h in history:
+        row = want.setdefault(h[5], [0, 0, 0])
+        row[0 if h[5] == first[h[0]] else 1] += 1
+        if h[6] is not None:
+            want.setdefault(h[6], [0, 0, 0])[2] += 1
+    got = {_ts(r.loaded_at): [r.new_users, r.changed_users, r.closed_versions] for r in dimensions.user_changes_job(spark, path).collect()}
+    assert got == want

@@ -29,6 +29,7 @@ CASES = [
     (R.newer_than_mark_job, R.NEWER_THAN_MARK_SQL),
     (R.source_freshness_job, R.SOURCE_FRESHNESS_SQL),
     (R.union_distinct_drops_job, R.UNION_DISTINCT_DROPS_SQL),
+    (R.rating_value_audit_job, R.RATING_VALUE_AUDIT_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tierload.functions.time import mark_text
 from tierload.operators import merge as M
@@ -21,6 +21,7 @@ from tierload.plans.warehouse import (
 )
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.load_log import seed_log
+from tierload.sources.sinks import write_months
 from tierload.sources.storage import delete_own_path
 from tierload.specs import (
     DROP_COLUMN,
@@ -100,7 +101,7 @@ def gold_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(new_work_dir(spark, "gold-users"))
     silver = _staged(spark, wh, clean_users(read_feed(spark, data_dir, "users")), "silver_users")
     history = user_history(silver).withColumn("closed_on", closed_on(F.col("valid_to")))
-    history.write.partitionBy("closed_on").parquet(wh.gold("users"))
+    write_months(history, wh.gold("users"), "closed_on")
     rows = _loaded_log_rows(accepted_user_batches(silver), "users", "user_id", lambda c: c.cast("string"))
     seed_log(rows, wh.silver_log)
     delete_own_path(spark, wh.path("staging"))
@@ -202,3 +203,25 @@ def user_version_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def user_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load instant of the user history: users first loaded, users given a new version, versions closed.
+
+    One aggregate over the history; a version that is not its user's first is a change.
+    """
+    history = user_history_until(spark, data_dir)
+    first = F.min("valid_from").over(Window.partitionBy("user_id"))
+    versions = history.withColumn("is_first", F.col("valid_from") == first)
+    opened = versions.groupBy(F.col("valid_from").alias("loaded_at")).agg(
+        F.count_if("is_first").alias("new_users"), F.count_if(~F.col("is_first")).alias("changed_users")
+    )
+    closed = history.where(F.col("valid_to").isNotNull()).groupBy(F.col("valid_to").alias("loaded_at")).agg(
+        F.count(F.lit(1)).alias("closed_versions")
+    )
+    return opened.join(closed, "loaded_at", "full_outer").select(
+        "loaded_at",
+        F.coalesce("new_users", F.lit(0)).alias("new_users"),
+        F.coalesce("changed_users", F.lit(0)).alias("changed_users"),
+        F.coalesce("closed_versions", F.lit(0)).alias("closed_versions"),
+    )

@@ -530,3 +530,26 @@ def union_distinct_drops_job(
     first = users.where(F.col(DROP_COLUMN) == F.lit(stored)).select(*cols)
     second = users.where(F.col(DROP_COLUMN) == F.lit(new)).select(*cols)
     return union_distinct(first, second)
+
+
+RATING_VALUE_AUDIT_SQL = """
+SELECT drop_date, count(*) AS rows,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE rating < 1 OR rating > 5) AS out_of_range,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating * 2 <> floor(rating * 2)) AS off_step
+FROM rating_feed GROUP BY drop_date
+"""
+
+
+def rating_value_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating drop: rows, missing ratings, ratings outside 1 to 5 and ratings off the half-star step.
+
+    The fact table stores any rating, so this report is where out-of-scale values show up.
+    """
+    r = F.col("rating")
+    return _ratings(spark, data_dir).groupBy(DROP_COLUMN).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(r.isNull()).alias("null_rating"),
+        F.count_if((r < 1) | (r > 5)).alias("out_of_range"),
+        F.count_if(r.isNotNull() & (r * 2 != F.floor(r * 2))).alias("off_step"),
+    )

@@ -47,9 +47,10 @@ def sink_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_months(df: DataFrame, root: str, column: str = "month") -> None:
-    """Dynamic partition overwrite: only the months present in ``df`` are replaced.
+    """Dynamic partition overwrite: only the partitions (months by default) present in ``df`` are replaced.
 
-    The ``rebalance`` hint lets AQE split a large month over several tasks and files instead of one.
+    The ``rebalance`` hint groups each partition value into few tasks, so a partition gets few files
+    rather than one per task, while AQE still splits a large partition over several tasks.
     """
     (
         df.hint("rebalance", column)
