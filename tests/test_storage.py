@@ -99,3 +99,16 @@ def test_window_reaches_the_scan(spark, sf_small):
     plan = _plan(batch)
     assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
     assert "LessThanOrEqual(drop_date," in plan
+
+
+def test_first_week_keeps_initial_files(spark, sf_mid):
+    wh = Warehouse(new_work_dir(spark, "test-first-week"))
+    feed = read_feed(spark, sf_mid, "ratings")
+    load_silver_ratings(spark, wh, feed, PIPELINE_START - WEEK, PIPELINE_START, NOW)
+    before = partition_files(spark, wh.silver("ratings"), "month", "1997-09")
+    rows = read_silver_ratings(spark, wh).count()
+    week = load_silver_ratings(spark, wh, feed, date(1997, 9, 28), date(1997, 10, 5), NOW)
+    after = partition_files(spark, wh.silver("ratings"), "month", "1997-09")
+    assert set(before) <= set(after)
+    assert read_silver_ratings(spark, wh).count() == rows + week.rows
+    assert read_silver_ratings(spark, wh).distinct().count() == rows + week.rows

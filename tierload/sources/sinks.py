@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tierload.functions.time import month_key
@@ -67,24 +67,41 @@ def touched_months(batch: DataFrame, column: str = "month") -> list[str]:
 
 
 def sink_month_append(
-    spark: SparkSession, batch: DataFrame, root: str, schema: T.StructType, column: str = "month"
+    spark: SparkSession,
+    batch: DataFrame,
+    root: str,
+    schema: T.StructType,
+    column: str = "month",
+    ts_col: str = "timestamp",
 ) -> list[str]:
-    """Union a batch with the stored rows of each month it touches, drop repeats, rewrite those months.
-
-    Untouched months keep their files. Typed rows are compared, so a replayed batch adds nothing.
-    Returns the rewritten months.
+    """Add a batch to the months it touches so that every stored row appears once.
+
+    The stored rows of the touched months, restricted to the batch's time range (a literal range
+    that reaches the Parquet scan), are anti-joined out of the batch; only the remaining rows are
+    appended as new files. The result equals rewriting each touched month as the union of stored
+    and new rows without duplicates, but no stored file is rewritten, which matters when one month
+    (the initial one) holds a large share of all rows. A replayed batch appends nothing.
+    Returns the touched months.
     """
     from tierload.sources.files import scan_month_partitions
     from tierload.sources.storage import path_exists
 
-    months = touched_months(batch, column)
+    cols = schema.fieldNames()
+    new = batch.select(*cols).distinct()
+    info = new.agg(
+        F.collect_set(column).alias("months"), F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")
+    ).first()
+    months = sorted(info["months"] or [])
     if not months:
         return []
-    new = batch.select(*schema.fieldNames())
-    if any(path_exists(spark, f"{root}/{column}={m}") for m in months):
-        stored = scan_month_partitions(spark, root, months, schema, column)
-        new = stored.unionByName(new)
-    write_months(new.distinct(), root, column)
+    present = [m for m in months if path_exists(spark, f"{root}/{column}={m}")]
+    if present:
+        stored = scan_month_partitions(spark, root, present, schema, column).where(
+            F.col(ts_col).between(F.lit(info["lo"]), F.lit(info["hi"]))
+        )
+        same = [new[c].eqNullSafe(stored[c]) for c in cols]
+        new = new.join(stored, same, "left_anti")
+    new.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(root)
     return months
 
 
