@@ -134,44 +134,48 @@ def assign_runs(feed: DataFrame, schedule: Schedule) -> DataFrame:
     return clean.select("user_id", "item_id", "rating", "timestamp", F.explode(runs).alias("run_start"))
 
 
-def _initial_mark(rows: DataFrame, schedule: Schedule, check_keys: bool) -> tuple[datetime | None, bool]:
-    """Greatest instant of the initial batch and whether that batch is accepted (one small job)."""
-    init = rows.where(F.col("run_start") == F.lit(schedule.initial_run_start))
-    stats = init.agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("m")).first()
-    if not stats["n"]:
-        return None, False
-    if check_keys:
-        dup = init.groupBy(*RATING_KEY).count().where("count > 1").limit(1).count()
-        if dup:
-            return None, False
-    return stats["m"], True
-
-
-def ratings_replay(assigned: DataFrame, schedule: Schedule, refuse_repeated_keys: bool) -> DataFrame:
+def run_bounds(assigned: DataFrame, refuse_repeated_keys: bool) -> list[tuple[date, datetime | None]]:
+    """The runs a replay loads, in order, each with the mark its rows must exceed.
+
+    One aggregate gives, per run, the greatest instant and the greatest instant of a repeated
+    (user, movie, instant) key; it has one row per run, so it is bounded by the schedule, not the
+    data. Walking the runs in order on the driver then applies the running mark exactly: a run whose
+    rows all lie at or below the mark loads nothing; with ``refuse_repeated_keys`` a run with a
+    repeated key above the mark is refused whole and moves no mark.
+    """
+    per_key = assigned.groupBy("run_start", *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_run = per_key.groupBy("run_start").agg(
+        F.max("timestamp").alias("top"), F.max(F.when(F.col("n") > 1, F.col("timestamp"))).alias("dup_top")
+    )
+    mark, loaded = None, []
+    for r in sorted(per_run.collect(), key=lambda r: r["run_start"]):
+        top = as_utc(r["top"])
+        dup = as_utc(r["dup_top"]) if r["dup_top"] is not None else None
+        if mark is not None and top <= mark:
+            continue
+        if refuse_repeated_keys and dup is not None and (mark is None or dup > mark):
+            continue
+        loaded.append((r["run_start"], mark))
+        mark = top
+    return loaded
+
+
+def ratings_replay(assigned: DataFrame, refuse_repeated_keys: bool) -> DataFrame:
     """Rows loaded by each run of a replay, with ``run_start``, from the output of ``assign_runs``.
 
-    The running mark is the greatest instant of the earlier loaded batches. Weekly windows are
-    consecutive, disjoint and lie at or after pipeline start, so the mark before a weekly run is
-    below that run's window start, except that the initial batch can end exactly on the first week's
-    start: the only rows a mark removes are first-week rows tied with the initial batch's mark.
-    With ``refuse_repeated_keys`` (gold), a run whose batch repeats a (user, movie, instant) key is
-    refused whole and moves no mark.
+    The running mark is the greatest instant of the earlier loaded batches and a row loads only when
+    strictly newer than the mark of its run. Weekly windows are consecutive and disjoint, so in
+    practice only first-week rows tied with the initial batch's mark drop, but the marks are applied
+    to every run as stated. With ``refuse_repeated_keys`` (gold), a run whose batch repeats a (user,
+    movie, instant) key is refused whole. The per-run table is broadcast: it has one row per
+    scheduled run.
     """
-    rows = assigned
-    mark, _ = _initial_mark(rows, schedule, refuse_repeated_keys)
-    if mark is not None:
-        tied = (F.col("run_start") == F.lit(schedule.first_week_start)) & (F.col("timestamp") <= F.lit(as_utc(mark)))
-        rows = rows.where(~tied)
-    if refuse_repeated_keys:
-        bad = (
-            rows.groupBy("run_start", *RATING_KEY)
-            .count()
-            .where("count > 1")
-            .select("run_start")
-            .distinct()
-        )
-        rows = rows.join(bad, "run_start", "left_anti")
-    return rows
+    bounds = run_bounds(assigned, refuse_repeated_keys)
+    if not bounds:
+        return assigned.limit(0)
+    table = assigned.sparkSession.createDataFrame(bounds, "run_start date, mark timestamp")
+    rows = assigned.join(F.broadcast(table), "run_start")
+    return rows.where(F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))).drop("mark")
 
 
 def silver_months(rows: DataFrame, schedule: Schedule) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tierload.functions.text import cast_zip_text, null_tokens_to_null, str_strip, str_title, str_upper
-from tierload.functions.time import epoch_to_timestamp, month_key, mark_text, parse_release_date
+from tierload.functions.time import epoch_to_timestamp, month_key, parse_release_date
 from tierload.operators.clean import drop_null_required, normalize_columns
 from tierload.operators.filters import filter_run_window
 from tierload.operators.watermark import watermark_filter
@@ -28,9 +28,6 @@ from tierload.specs import (
     as_utc,
 )
 
-MOVIE_COLUMNS = ["item_id", "movie_title", "release_date", "imdb_url", "primary_genre"]
-USER_COLUMNS = ["user_id", "age", "gender", "occupation", "zip_code"]
-
 
 def read_feed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The raw feed of ``movies``, ``users`` or ``ratings`` (all drops)."""
@@ -203,20 +200,3 @@ def mark_string(value: datetime | None) -> str | None:
     return as_utc(value).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-__all__ = [
-    "MOVIE_COLUMNS",
-    "USER_COLUMNS",
-    "batch_stats",
-    "clean_movies",
-    "clean_ratings",
-    "clean_ratings_first_drop",
-    "clean_users",
-    "file_batch",
-    "mark_string",
-    "mark_text",
-    "movies_for_run",
-    "rating_batch",
-    "read_feed",
-    "typed_ratings",
-    "users_for_run",
-]
