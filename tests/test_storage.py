@@ -112,3 +112,12 @@ def test_first_week_keeps_initial_files(spark, sf_mid):
     assert set(before) <= set(after)
     assert read_silver_ratings(spark, wh).count() == rows + week.rows
     assert read_silver_ratings(spark, wh).distinct().count() == rows + week.rows
+
+
+def test_listed_months_read_only_their_folders(spark, sf_small):
+    from tierload.plans import backfill
+
+    df = backfill.listed_months_job(spark, sf_small)
+    files = df.inputFiles()
+    assert files
+    assert all(any(f"month={m}/" in f for m in ("1998-02", "1998-03", "1998-04")) for f in files)

@@ -48,6 +48,15 @@ def utc_to_naive(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def wall_clock(c: Column | str) -> Column:
+    """The UTC wall clock of an instant as a zone-free value (session zone is UTC).
+
+    Collected ``timestamp`` values become datetimes in the Python process's own zone; collecting
+    this instead keeps driver-side mark arithmetic independent of where the driver runs.
+    """
+    return _col(c).cast("timestamp_ntz")
+
+
 def month_key(c: Column | str) -> Column:
     """Calendar month of an instant as ``yyyy-MM``."""
     return F.date_format(_col(c), "yyyy-MM")

@@ -62,29 +62,34 @@ def bronze_copies_job(
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
 
-def source_to_bronze(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame]) -> tuple[DataFrame, dict]:
+def source_to_bronze(
+    spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame]
+) -> tuple[DataFrame, dict, dict[str, int]]:
     """Check required columns (fails before any write), count nulls per column, write bronze copies.
 
-    Returns the null counts (dataset, column_name, null_count) and the write status per source; a
-    failed copy is reported and does not stop the others.
+    Returns the null counts (dataset, column_name, null_count), the write status per source (a
+    failed copy is reported and does not stop the others) and the rows of each source, all counted
+    in one aggregate per source.
     """
     validate_columns(spark, sources, REQUIRED_COLUMNS)
-    counts = None
+    rows, totals = [], {}
     for dataset, df in sources.items():
         fields = df.schema.fields
-        agg = df.agg(*[F.count_if(is_missing(f.name, f.dataType)).alias(f"c{i}") for i, f in enumerate(fields)])
-        pairs = ", ".join(f"'{f.name}', c{i}" for i, f in enumerate(fields))
-        part = agg.select(F.lit(dataset).alias("dataset"), F.expr(f"stack({len(fields)}, {pairs}) as (column_name, null_count)"))
-        counts = part if counts is None else counts.unionByName(part)
-    counts = spark.createDataFrame(counts.collect(), "dataset string, column_name string, null_count bigint")
+        agg = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(is_missing(f.name, f.dataType)).alias(f"c{i}") for i, f in enumerate(fields)],
+        ).first()
+        totals[dataset] = int(agg["rows"])
+        rows += [(dataset, f.name, int(agg[f"c{i}"])) for i, f in enumerate(fields)]
+    counts = spark.createDataFrame(rows, "dataset string, column_name string, null_count bigint")
     status = sink_bronze(sources, wh.path("bronze"))
-    return counts, status
+    return counts, status, totals
 
 
 def source_to_bronze_job(spark: SparkSession, data_dir: str, drop: date = RUN_DATE) -> DataFrame:
     """Land one drop of the three sources as bronze copies; report per-column null counts."""
     wh = fresh_warehouse(spark, "source-to-bronze")
-    counts, _ = source_to_bronze(spark, wh, drop_sources(spark, data_dir, drop))
+    counts, _, _ = source_to_bronze(spark, wh, drop_sources(spark, data_dir, drop))
     return counts
 
 

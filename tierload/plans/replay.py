@@ -25,7 +25,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tierload.functions.time import month_key, week_start
+from tierload.functions.time import month_key, wall_clock, week_start
 from tierload.plans.silver import clean_ratings_first_drop
 from tierload.specs import DROP_COLUMN, GOLD_USER_SCHEMA, PIPELINE_START, RATING_KEY, WEEK, as_utc
 
@@ -145,7 +145,8 @@ def run_bounds(assigned: DataFrame, refuse_repeated_keys: bool) -> list[tuple[da
     """
     per_key = assigned.groupBy("run_start", *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
     per_run = per_key.groupBy("run_start").agg(
-        F.max("timestamp").alias("top"), F.max(F.when(F.col("n") > 1, F.col("timestamp"))).alias("dup_top")
+        wall_clock(F.max("timestamp")).alias("top"),
+        wall_clock(F.max(F.when(F.col("n") > 1, F.col("timestamp")))).alias("dup_top"),
     )
     mark, loaded = None, []
     for r in sorted(per_run.collect(), key=lambda r: r["run_start"]):

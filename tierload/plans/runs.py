@@ -62,10 +62,10 @@ def run_once(
     ensure_tables(spark, wh)
 
     sources = drop_sources(spark, data_dir, drop)
-    counts, written = source_to_bronze(spark, wh, sources)
+    _, written, totals = source_to_bronze(spark, wh, sources)
     for dataset in DATASETS:
         ok = written.get(dataset) is None
-        status.append((dataset, "bronze", "loaded" if ok else "failed", sources[dataset].count() if ok else 0))
+        status.append((dataset, "bronze", "loaded" if ok else "failed", totals[dataset] if ok else 0))
 
     files = read_table(spark, data_dir, SOURCE_FILES_TABLE)
     fresh = {r["dataset"]: bool(r["fresh"]) for r in source_freshness(files, as_of, fresh_days).collect()}

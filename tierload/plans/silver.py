@@ -10,9 +10,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from tierload.functions.text import cast_zip_text, null_tokens_to_null, str_strip, str_title, str_upper
-from tierload.functions.time import epoch_to_timestamp, month_key, parse_release_date
+from tierload.functions.time import epoch_to_timestamp, month_key, parse_release_date, wall_clock
 from tierload.operators.clean import drop_null_required, normalize_columns
 from tierload.operators.filters import filter_run_window
 from tierload.operators.watermark import watermark_filter
@@ -189,7 +190,10 @@ def file_batch(batch: DataFrame, interval_end: date | datetime, pipeline_start:
 
 def batch_stats(batch: DataFrame, cursor: str = "timestamp") -> tuple[int, datetime | None]:
     """Row count and greatest cursor value of a batch, in one aggregate job."""
-    row = batch.agg(F.count(F.lit(1)).alias("n"), F.max(cursor).alias("m")).first()
+    top = F.max(cursor)
+    if isinstance(batch.schema[cursor].dataType, T.TimestampType):
+        top = wall_clock(top)
+    row = batch.agg(F.count(F.lit(1)).alias("n"), top.alias("m")).first()
     return int(row["n"]), row["m"]
 
 

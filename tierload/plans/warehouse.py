@@ -28,7 +28,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tierload.functions.time import month_key, months_for_window
+from tierload.functions.time import month_key, months_for_window, wall_clock
 from tierload.operators.filters import filter_run_window
 from tierload.operators.merge import merge_fact, merge_scd1, merge_scd2
 from tierload.operators.quality import check_batch
@@ -265,7 +265,7 @@ def load_gold_users(
         broken = stats["repeated"] or stats["long"]
         return LoadResult("rejected" if broken else "empty", 0, str(stats) if broken else "")
     current = read_gold_users(spark, wh, current_only=True)
-    latest = current_start if current_start is not None else current.agg(F.max("valid_from")).first()[0]
+    latest = current_start if current_start is not None else current.agg(wall_clock(F.max("valid_from"))).first()[0]
     if latest is not None and as_utc(latest) >= as_utc(as_of):
         delete_own_path(spark, stage)
         return LoadResult("rejected", 0, f"load instant {as_of} is not after the current versions")
@@ -354,7 +354,7 @@ def fact_batch_stats(batch: DataFrame) -> dict:
     per_key = batch.groupBy(*RATING_KEY).agg(F.count(F.lit(1)).alias("n"), F.first("month").alias("month"))
     row = per_key.agg(
         F.sum("n").alias("rows"),
-        F.max("timestamp").alias("top"),
+        wall_clock(F.max("timestamp")).alias("top"),
         F.count_if(F.col("n") > 1).alias("repeated"),
         F.collect_set("month").alias("months"),
     ).first()

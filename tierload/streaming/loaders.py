@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tierload.functions.time import month_key
+from tierload.functions.time import month_key, wall_clock
 from tierload.operators.watermark import latest_mark
 from tierload.plans.replay import accepted_user_batches, user_history
 from tierload.plans.silver import clean_users, mark_string, typed_ratings
@@ -55,7 +55,8 @@ def load_rating_drops(
     clean = typed_ratings(rows).dropna(subset=RATING_COLUMNS).distinct().persist()
     per_key = clean.groupBy(DROP_COLUMN, *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
     per_drop = per_key.groupBy(DROP_COLUMN).agg(
-        F.max("timestamp").alias("top"), F.max(F.when(F.col("n") > 1, F.col("timestamp"))).alias("dup_top")
+        wall_clock(F.max("timestamp")).alias("top"),
+        wall_clock(F.max(F.when(F.col("n") > 1, F.col("timestamp")))).alias("dup_top"),
     )
     status, accepted = {}, []
     for r in sorted(per_drop.collect(), key=lambda r: r[DROP_COLUMN]):
@@ -75,7 +76,7 @@ def load_rating_drops(
         )
         counts = kept.groupBy(DROP_COLUMN).agg(
             F.count(F.lit(1)).alias("records_loaded"),
-            F.max("timestamp").alias("top"),
+            wall_clock(F.max("timestamp")).alias("top"),
             F.collect_set(month_key("timestamp")).alias("months"),
         ).collect()
         source = (
@@ -126,7 +127,7 @@ def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_ti
     versions closed now are rewritten. Returns the newest version start afterwards.
     """
     current = read_gold_users(spark, wh, current_only=True).persist()
-    latest = current.agg(F.max("valid_from")).first()[0]
+    latest = current.agg(wall_clock(F.max("valid_from"))).first()[0]
     silver = clean_users(rows)
     if latest is not None:
         silver = silver.where(F.col(DROP_COLUMN).cast("timestamp") > F.lit(as_utc(latest)))
