@@ -121,3 +121,25 @@ def test_listed_months_read_only_their_folders(spark, sf_small):
     files = df.inputFiles()
     assert files
     assert all(any(f"month={m}/" in f for m in ("1998-02", "1998-03", "1998-04")) for f in files)
+
+
+def test_per_run_loads_agree_with_backfill(spark, sf_small):
+    from tierload.plans import backfill
+    from tierload.plans.warehouse import read_gold_ratings
+
+    wh = Warehouse(new_work_dir(spark, "test-per-run"))
+    ensure_tables(spark, wh)
+    feed = read_feed(spark, sf_small, "ratings")
+    runs = [(PIPELINE_START - WEEK, PIPELINE_START)] + [
+        (PIPELINE_START + i * WEEK, PIPELINE_START + (i + 1) * WEEK) for i in range(4)
+    ]
+    for lo, hi in runs:
+        load_silver_ratings(spark, wh, feed, lo, hi, NOW)
+        load_gold_ratings(spark, wh, gold_ratings_batch(spark, wh, lo, hi), NOW)
+    last = runs[-1][1].date()
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(read_silver_ratings(spark, wh)) == rows(backfill.silver_history_job(spark, sf_small, last_drop=last))
+    assert rows(read_gold_ratings(spark, wh)) == rows(backfill.gold_ratings_job(spark, sf_small, last_drop=last))
