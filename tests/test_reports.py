@@ -2,6 +2,8 @@
 
 import pytest
 
+from tierload.plans import dimensions as D
+from tierload.plans import loads as L
 from tierload.plans import reports as R
 from tests.conftest import assert_same_rows
 
@@ -30,6 +32,14 @@ CASES = [
     (R.source_freshness_job, R.SOURCE_FRESHNESS_SQL),
     (R.union_distinct_drops_job, R.UNION_DISTINCT_DROPS_SQL),
     (R.rating_value_audit_job, R.RATING_VALUE_AUDIT_SQL),
+    (R.load_log_job, R.LOAD_LOG_SQL),
+    (R.silver_step_counts_job, R.SILVER_STEP_COUNTS_SQL),
+    (L.silver_ratings_initial_job, L.SILVER_RATINGS_INITIAL_SQL),
+    (L.silver_ratings_week_job, L.SILVER_RATINGS_WEEK_SQL),
+    (D.gold_users_job, D.GOLD_USERS_SQL),
+    (D.gold_movies_job, D.GOLD_MOVIES_SQL),
+    (D.users_as_of_job, D.USERS_AS_OF_SQL),
+    (D.user_version_counts_job, D.USER_VERSION_COUNTS_SQL),
 ]
 
 

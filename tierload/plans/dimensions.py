@@ -225,3 +225,98 @@ def user_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("changed_users", F.lit(0)).alias("changed_users"),
         F.coalesce("closed_versions", F.lit(0)).alias("closed_versions"),
     )
+
+
+# DuckDB statements for the dimension jobs. __TOK(x)__ maps null tokens to NULL, __STRIP(x)__ removes
+# edge Unicode white space, __TITLE(x)__ title-cases runs of letters.
+_SQL_WS = r"'^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$'"
+
+
+def _sql(text: str) -> str:
+    import re
+
+    def tok(m):
+        return f"(CASE WHEN {m.group(1)} IN ('NaN','NA','N/A','null','None','') THEN NULL ELSE {m.group(1)} END)"
+
+    def strip(m):
+        return f"regexp_replace({m.group(1)}, {_SQL_WS}, '', 'g')"
+
+    def title(m):
+        return (
+            f"array_to_string(list_transform(regexp_extract_all(regexp_replace({m.group(1)}, {_SQL_WS}, '', 'g'), "
+            r"'(\pL+|\PL+)'), lambda r: CASE WHEN regexp_matches(r, '^\pL') THEN upper(r[1]) || lower(r[2:]) "
+            "ELSE r END), '')"
+        )
+
+    text = re.sub(r"__TOK\((\w+)\)__", tok, text)
+    text = re.sub(r"__STRIP\((\w+)\)__", strip, text)
+    return re.sub(r"__TITLE\((\w+)\)__", title, text)
+
+
+_GOLD_USERS_CTE = _sql(
+    """
+raw AS (
+  SELECT DISTINCT drop_date, user_id, age, __TOK(gender)__ AS g, __TOK(occupation)__ AS o, __TOK(zip_code)__ AS z
+  FROM user_feed WHERE user_id IS NOT NULL),
+silver AS (
+  SELECT drop_date, user_id, age, upper(__STRIP(g)__) AS gender, __TITLE(o)__ AS occupation, __STRIP(z)__ AS zip_code
+  FROM raw),
+refused AS (
+  SELECT DISTINCT drop_date FROM silver GROUP BY drop_date, user_id
+  HAVING count(*) > 1 OR count(*) FILTER (WHERE length(gender) > 1) > 0),
+accepted AS (SELECT * FROM silver WHERE drop_date NOT IN (SELECT drop_date FROM refused)),
+steps AS (
+  SELECT *, row_number() OVER w AS step,
+         lag(coalesce(occupation, '')) OVER w AS prev_o, lag(coalesce(zip_code, '')) OVER w AS prev_z
+  FROM accepted WINDOW w AS (PARTITION BY user_id ORDER BY drop_date)),
+opened AS (
+  SELECT user_id, gender, age, occupation, zip_code, CAST(drop_date AS TIMESTAMP) AS valid_from FROM steps
+  WHERE step = 1 OR prev_o <> coalesce(occupation, '') OR prev_z <> coalesce(zip_code, '')),
+history AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to FROM opened)
+"""
+)
+
+GOLD_USERS_SQL = (
+    "WITH "
+    + _GOLD_USERS_CTE
+    + "SELECT user_id, gender, age, occupation, zip_code, valid_from, valid_to, valid_to IS NULL AS is_current FROM history"
+)
+
+USERS_AS_OF_SQL = (
+    "WITH "
+    + _GOLD_USERS_CTE
+    + """SELECT user_id, gender, age, occupation, zip_code, valid_from FROM history
+WHERE valid_from <= TIMESTAMP '1999-01-01' AND (valid_to IS NULL OR TIMESTAMP '1999-01-01' < valid_to)"""
+)
+
+USER_VERSION_COUNTS_SQL = (
+    "WITH "
+    + _GOLD_USERS_CTE
+    + """SELECT user_id, count(*) AS versions, max(valid_from) FILTER (WHERE valid_to IS NULL) AS current_from,
+       min(valid_from) AS first_from FROM history GROUP BY user_id"""
+)
+
+GOLD_MOVIES_SQL = _sql(
+    """
+WITH raw AS (
+  SELECT DISTINCT drop_date, item_id, __TOK(movie_title)__ AS t, __TOK(release_date)__ AS rd_text,
+         __TOK(IMDb_URL)__ AS u, __TOK(primary_genre)__ AS g
+  FROM movie_feed),
+parsed AS (
+  SELECT DISTINCT drop_date, item_id, t, u, g, CASE
+    WHEN regexp_full_match(rd_text, '\\d{1,2}-[A-Za-z]{3}-\\d{4}') THEN CAST(try_strptime(lower(rd_text), '%d-%b-%Y') AS TIMESTAMP)
+    WHEN regexp_full_match(rd_text, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(rd_text, '%Y-%m-%d') AS TIMESTAMP)
+    END AS rd
+  FROM raw),
+silver AS (
+  SELECT drop_date, item_id, __STRIP(t)__ AS movie_title, rd AS release_date, __STRIP(u)__ AS imdb_url,
+         __TITLE(g)__ AS primary_genre
+  FROM parsed
+  WHERE rd <= least(CAST(drop_date AS TIMESTAMP), TIMESTAMP '1997-09-28') AND item_id IS NOT NULL AND t IS NOT NULL),
+refused AS (SELECT DISTINCT drop_date FROM silver GROUP BY drop_date, item_id HAVING count(*) > 1),
+accepted AS (SELECT * FROM silver WHERE drop_date NOT IN (SELECT drop_date FROM refused))
+SELECT item_id, movie_title, release_date, imdb_url, primary_genre FROM accepted
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY drop_date DESC) = 1
+"""
+)

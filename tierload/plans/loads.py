@@ -134,6 +134,27 @@ def _initial(spark: SparkSession, data_dir: str, wh: Warehouse, pipeline_start:
     load_silver_ratings(spark, wh, feed, start - WEEK, start, datetime.now(UTC), pipeline_start)
 
 
+_TS = "make_timestamp(CAST(timestamp AS BIGINT) * 1000000)"
+_MARK = """(SELECT max(CAST(replace(max_value, 'T', ' ') AS TIMESTAMP)) FROM load_log
+  WHERE dataset_name = 'ratings'
+    AND regexp_full_match(max_value, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?'))"""
+
+SILVER_RATINGS_INITIAL_SQL = f"""
+SELECT user_id, item_id, rating, {_TS} AS timestamp, '1997-09' AS month
+FROM (SELECT DISTINCT user_id, item_id, rating, timestamp FROM rating_feed WHERE drop_date <= DATE '1997-09-28')
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+  AND {_TS} <= TIMESTAMP '1997-09-28 00:00:00'
+"""
+
+SILVER_RATINGS_WEEK_SQL = f"""
+SELECT user_id, item_id, rating, {_TS} AS timestamp, strftime({_TS}, '%Y-%m') AS month
+FROM (SELECT DISTINCT user_id, item_id, rating, timestamp FROM rating_feed WHERE drop_date <= DATE '1998-04-05')
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+  AND {_TS} >= TIMESTAMP '1998-03-29 00:00:00' AND {_TS} < TIMESTAMP '1998-04-05 00:00:00'
+  AND ({_MARK} IS NULL OR {_TS} > {_MARK})
+"""
+
+
 def silver_ratings_initial_job(
     spark: SparkSession, data_dir: str, pipeline_start: datetime = PIPELINE_START
 ) -> DataFrame:

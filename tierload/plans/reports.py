@@ -384,6 +384,9 @@ def late_rating_loss_job(spark: SparkSession, data_dir: str, pipeline_start: dat
 # ---------------------------------------------------------------- marks
 
 
+LOAD_LOG_SQL = "SELECT dataset_name, max_value, records_loaded, processing_time FROM load_log"
+
+
 def load_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored load log as it is, or an empty log with its four columns when there is none."""
     from tierload.sources.load_log import watermark_read
@@ -486,6 +489,22 @@ def batch_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.unionByName(users)
 
 
+SILVER_STEP_COUNTS_SQL = f"""
+WITH mark AS (
+  SELECT max(CAST(replace(max_value, 'T', ' ') AS TIMESTAMP)) AS m FROM load_log
+  WHERE dataset_name = 'ratings' AND regexp_full_match(max_value, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')),
+d AS (SELECT DISTINCT user_id, item_id, rating, timestamp FROM rating_feed WHERE drop_date <= DATE '1998-04-05'),
+r AS (SELECT *, {_TS.format(c='timestamp')} AS ts FROM d
+      WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL)
+SELECT (SELECT count(*) FROM rating_feed WHERE drop_date <= DATE '1998-04-05') AS rows_read,
+       (SELECT count(*) FROM d) AS rows_distinct,
+       (SELECT count(*) FROM r) AS rows_required,
+       (SELECT count(*) FROM r WHERE ts >= TIMESTAMP '1998-03-29' AND ts < TIMESTAMP '1998-04-05') AS rows_in_window,
+       (SELECT count(*) FROM r, mark WHERE ts >= TIMESTAMP '1998-03-29' AND ts < TIMESTAMP '1998-04-05'
+          AND (mark.m IS NULL OR ts > mark.m)) AS rows_after_mark
+"""
+
+
 def silver_step_counts_job(
     spark: SparkSession, data_dir: str, start: date = PREVIOUS_RUN_DATE, end: date = RUN_DATE
 ) -> DataFrame:
