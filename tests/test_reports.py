@@ -2,6 +2,7 @@
 
 import pytest
 
+from tierload.plans import backfill as B
 from tierload.plans import dimensions as D
 from tierload.plans import loads as L
 from tierload.plans import reports as R
@@ -40,6 +41,11 @@ CASES = [
     (D.gold_movies_job, D.GOLD_MOVIES_SQL),
     (D.users_as_of_job, D.USERS_AS_OF_SQL),
     (D.user_version_counts_job, D.USER_VERSION_COUNTS_SQL),
+    (B.weekly_backfill_job, B.WEEKLY_BACKFILL_SQL),
+    (B.silver_history_job, B.SILVER_HISTORY_SQL),
+    (B.gold_ratings_job, B.GOLD_RATINGS_SQL),
+    (B.fact_partitions_job, B.FACT_PARTITIONS_SQL),
+    (B.listed_months_job, B.LISTED_MONTHS_SQL),
 ]
 
 
