@@ -41,6 +41,14 @@ CASES = [
     (D.gold_movies_job, D.GOLD_MOVIES_SQL),
     (D.users_as_of_job, D.USERS_AS_OF_SQL),
     (D.user_version_counts_job, D.USER_VERSION_COUNTS_SQL),
+    (D.new_user_keys_job, D.NEW_USER_KEYS_SQL),
+    (D.changed_user_keys_job, D.CHANGED_USER_KEYS_SQL),
+    (D.attributes_changed_job, D.ATTRIBUTES_CHANGED_SQL),
+    (D.expire_versions_job, D.EXPIRE_VERSIONS_SQL),
+    (D.open_versions_job, D.OPEN_VERSIONS_SQL),
+    (D.merge_users_job, D.MERGE_USERS_SQL),
+    (D.conform_users_job, D.CONFORM_USERS_SQL),
+    (L.silver_users_job, D.SILVER_USERS_SQL),
     (B.weekly_backfill_job, B.WEEKLY_BACKFILL_SQL),
     (B.silver_history_job, B.SILVER_HISTORY_SQL),
     (B.gold_ratings_job, B.GOLD_RATINGS_SQL),

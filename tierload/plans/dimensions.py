@@ -253,11 +253,22 @@ def _sql(text: str) -> str:
     return re.sub(r"__TITLE\((\w+)\)__", title, text)
 
 
-_GOLD_USERS_CTE = _sql(
+_SILVER_USERS_CTE = _sql(
     """
 raw AS (
   SELECT DISTINCT drop_date, user_id, age, __TOK(gender)__ AS g, __TOK(occupation)__ AS o, __TOK(zip_code)__ AS z
   FROM user_feed WHERE user_id IS NOT NULL),
+silver AS (
+  SELECT drop_date, user_id, age, upper(__STRIP(g)__) AS gender, __TITLE(o)__ AS occupation, __STRIP(z)__ AS zip_code
+  FROM raw)
+"""
+)
+
+_GOLD_USERS_CTE = _sql(
+    """
+raw AS (
+  SELECT DISTINCT drop_date, user_id, age, __TOK(gender)__ AS g, __TOK(occupation)__ AS o, __TOK(zip_code)__ AS z
+  FROM user_feed WHERE user_id IS NOT NULL AND drop_date <= __UNTIL__),
 silver AS (
   SELECT drop_date, user_id, age, upper(__STRIP(g)__) AS gender, __TITLE(o)__ AS occupation, __STRIP(z)__ AS zip_code
   FROM raw),
@@ -277,6 +288,71 @@ history AS (
 """
 )
 
+_HISTORY_BEFORE = _GOLD_USERS_CTE.replace("__UNTIL__", "DATE '1998-03-29'")
+_GOLD_USERS_CTE = _GOLD_USERS_CTE.replace("__UNTIL__", "DATE '2999-12-31'")
+
+# One merge: the history after the drops up to 1998-03-29 and the silver batch of 1998-04-05.
+_MERGE_CTE = (
+    "WITH "
+    + _HISTORY_BEFORE
+    + _sql(""",
+target AS (SELECT user_id, gender, age, occupation, zip_code, valid_from, valid_to, valid_to IS NULL AS is_current FROM history),
+braw AS (
+  SELECT DISTINCT user_id, age, __TOK(gender)__ AS g, __TOK(occupation)__ AS o, __TOK(zip_code)__ AS z
+  FROM user_feed WHERE user_id IS NOT NULL AND drop_date = DATE '1998-04-05'),
+batch AS (
+  SELECT user_id, age, upper(__STRIP(g)__) AS gender, __TITLE(o)__ AS occupation, __STRIP(z)__ AS zip_code FROM braw),
+cur AS (SELECT * FROM target WHERE is_current),
+cmp AS (
+  SELECT b.*, c.user_id IS NOT NULL AS has_current,
+         c.user_id IS NOT NULL AND (coalesce(b.occupation, '') <> coalesce(c.occupation, '')
+                                    OR coalesce(b.zip_code, '') <> coalesce(c.zip_code, '')) AS changed
+  FROM batch b LEFT JOIN cur c USING (user_id)),
+changed_keys AS (SELECT DISTINCT user_id FROM cmp WHERE changed),
+closing AS (
+  SELECT user_id, gender, age, occupation, zip_code, valid_from, TIMESTAMP '1998-04-05' AS valid_to, false AS is_current
+  FROM cur WHERE user_id IN (SELECT user_id FROM changed_keys)),
+opening AS (
+  SELECT user_id, gender, age, occupation, zip_code, TIMESTAMP '1998-04-05' AS valid_from,
+         CAST(NULL AS TIMESTAMP) AS valid_to, true AS is_current
+  FROM batch WHERE user_id IN (SELECT user_id FROM changed_keys)),
+new_keys AS (SELECT DISTINCT user_id FROM cmp WHERE NOT has_current),
+batch_refused AS (
+  SELECT count(*) > 0 AS r FROM (SELECT user_id FROM batch GROUP BY user_id
+  HAVING count(*) > 1 OR count(*) FILTER (WHERE length(gender) > 1) > 0))
+""")
+)
+
+NEW_USER_KEYS_SQL = _MERGE_CTE + "SELECT user_id FROM new_keys"
+CHANGED_USER_KEYS_SQL = _MERGE_CTE + "SELECT user_id FROM changed_keys"
+ATTRIBUTES_CHANGED_SQL = _MERGE_CTE + "SELECT user_id, bool_or(changed) AS changed FROM cmp WHERE has_current GROUP BY user_id"
+EXPIRE_VERSIONS_SQL = _MERGE_CTE + "SELECT * FROM closing"
+OPEN_VERSIONS_SQL = _MERGE_CTE + "SELECT * FROM opening"
+MERGE_USERS_SQL = (
+    _MERGE_CTE
+    + """SELECT * FROM target WHERE (SELECT r FROM batch_refused)
+UNION ALL
+SELECT * FROM (
+  SELECT * FROM target WHERE NOT (is_current AND user_id IN (SELECT user_id FROM changed_keys))
+  UNION ALL SELECT * FROM closing
+  UNION ALL SELECT * FROM opening
+  UNION ALL SELECT user_id, gender, age, occupation, zip_code, TIMESTAMP '1998-04-05', CAST(NULL AS TIMESTAMP), true
+            FROM batch WHERE user_id IN (SELECT user_id FROM new_keys)) WHERE NOT (SELECT r FROM batch_refused)"""
+)
+
+SILVER_USERS_SQL = (
+    "WITH "
+    + _SILVER_USERS_CTE
+    + "SELECT user_id, age, gender, occupation, zip_code FROM silver WHERE drop_date = DATE '1998-04-05'"
+)
+
+CONFORM_USERS_SQL = (
+    "WITH "
+    + _SILVER_USERS_CTE
+    + """SELECT user_id, gender, age, occupation, zip_code, TIMESTAMP '1998-04-05' AS valid_from,
+       CAST(NULL AS TIMESTAMP) AS valid_to, true AS is_current FROM silver WHERE drop_date = DATE '1998-04-05'"""
+)
+
 GOLD_USERS_SQL = (
     "WITH "
     + _GOLD_USERS_CTE
