@@ -49,6 +49,11 @@ CASES = [
     (D.merge_users_job, D.MERGE_USERS_SQL),
     (D.conform_users_job, D.CONFORM_USERS_SQL),
     (L.silver_users_job, D.SILVER_USERS_SQL),
+    (L.silver_movies_job, D.SILVER_MOVIES_SQL),
+    (D.merge_movies_job, D.MERGE_MOVIES_SQL),
+    (R.batch_constraints_job, D.BATCH_CONSTRAINTS_SQL),
+    (R.released_by_cutoff_job, R.RELEASED_BY_CUTOFF_SQL),
+    (R.null_profile_job, R.NULL_PROFILE_SQL),
     (B.weekly_backfill_job, B.WEEKLY_BACKFILL_SQL),
     (B.silver_history_job, B.SILVER_HISTORY_SQL),
     (B.gold_ratings_job, B.GOLD_RATINGS_SQL),

@@ -373,26 +373,66 @@ USER_VERSION_COUNTS_SQL = (
        min(valid_from) AS first_from FROM history GROUP BY user_id"""
 )
 
-GOLD_MOVIES_SQL = _sql(
+_SILVER_MOVIES_CTE = _sql(
     """
-WITH raw AS (
+mraw AS (
   SELECT DISTINCT drop_date, item_id, __TOK(movie_title)__ AS t, __TOK(release_date)__ AS rd_text,
          __TOK(IMDb_URL)__ AS u, __TOK(primary_genre)__ AS g
   FROM movie_feed),
-parsed AS (
+mparsed AS (
   SELECT DISTINCT drop_date, item_id, t, u, g, CASE
     WHEN regexp_full_match(rd_text, '\\d{1,2}-[A-Za-z]{3}-\\d{4}') THEN CAST(try_strptime(lower(rd_text), '%d-%b-%Y') AS TIMESTAMP)
     WHEN regexp_full_match(rd_text, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(rd_text, '%Y-%m-%d') AS TIMESTAMP)
     END AS rd
-  FROM raw),
-silver AS (
+  FROM mraw),
+msilver AS (
   SELECT drop_date, item_id, __STRIP(t)__ AS movie_title, rd AS release_date, __STRIP(u)__ AS imdb_url,
          __TITLE(g)__ AS primary_genre
-  FROM parsed
+  FROM mparsed
   WHERE rd <= least(CAST(drop_date AS TIMESTAMP), TIMESTAMP '1997-09-28') AND item_id IS NOT NULL AND t IS NOT NULL),
-refused AS (SELECT DISTINCT drop_date FROM silver GROUP BY drop_date, item_id HAVING count(*) > 1),
-accepted AS (SELECT * FROM silver WHERE drop_date NOT IN (SELECT drop_date FROM refused))
-SELECT item_id, movie_title, release_date, imdb_url, primary_genre FROM accepted
-QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY drop_date DESC) = 1
+mrefused AS (SELECT DISTINCT drop_date FROM msilver GROUP BY drop_date, item_id HAVING count(*) > 1),
+maccepted AS (SELECT * FROM msilver WHERE drop_date NOT IN (SELECT drop_date FROM mrefused))
 """
 )
+
+GOLD_MOVIES_SQL = (
+    "WITH "
+    + _SILVER_MOVIES_CTE
+    + """SELECT item_id, movie_title, release_date, imdb_url, primary_genre FROM maccepted
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY drop_date DESC) = 1"""
+)
+
+SILVER_MOVIES_SQL = (
+    "WITH "
+    + _SILVER_MOVIES_CTE
+    + "SELECT item_id, movie_title, release_date, imdb_url, primary_genre FROM msilver WHERE drop_date = DATE '1998-04-05'"
+)
+
+MERGE_MOVIES_SQL = (
+    "WITH "
+    + _SILVER_MOVIES_CTE
+    + """,
+target AS (
+  SELECT item_id, movie_title, release_date, imdb_url, primary_genre FROM maccepted WHERE drop_date <= DATE '1998-03-29'
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY drop_date DESC) = 1),
+source AS (SELECT item_id, movie_title, release_date, imdb_url, primary_genre FROM msilver WHERE drop_date = DATE '1998-04-05'),
+refused AS (SELECT count(*) > 0 AS r FROM (SELECT item_id FROM source GROUP BY item_id HAVING count(*) > 1))
+SELECT * FROM target WHERE (SELECT r FROM refused) OR item_id NOT IN (SELECT item_id FROM source)
+UNION ALL
+SELECT * FROM source WHERE NOT (SELECT r FROM refused)"""
+)
+
+BATCH_CONSTRAINTS_SQL = (
+    "WITH "
+    + _SILVER_MOVIES_CTE
+    + ", "
+    + _SILVER_USERS_CTE
+    + """
+SELECT 'movies' AS dataset, drop_date, 'duplicate_key' AS rule, count(*) AS violations
+FROM (SELECT drop_date, item_id FROM msilver GROUP BY drop_date, item_id HAVING count(*) > 1) GROUP BY drop_date
+UNION ALL
+SELECT 'users', drop_date, 'duplicate_key', count(*)
+FROM (SELECT drop_date, user_id FROM silver GROUP BY drop_date, user_id HAVING count(*) > 1) GROUP BY drop_date
+UNION ALL
+SELECT 'users', drop_date, 'long_gender', count(*) FROM silver WHERE length(gender) > 1 GROUP BY drop_date"""
+)

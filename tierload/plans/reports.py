@@ -120,6 +120,17 @@ def interval_ratings_job(
     return filter_interval(typed_ratings(_ratings(spark, data_dir)), "timestamp", start, end)
 
 
+RELEASED_BY_CUTOFF_SQL = """
+SELECT drop_date, item_id, release_date FROM (
+  SELECT drop_date, item_id, CASE
+    WHEN regexp_full_match(release_date, '\\d{1,2}-[A-Za-z]{3}-\\d{4}') THEN CAST(try_strptime(lower(release_date), '%d-%b-%Y') AS TIMESTAMP)
+    WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS TIMESTAMP)
+    END AS release_date
+  FROM movie_feed)
+WHERE release_date <= TIMESTAMP '1997-09-28'
+"""
+
+
 def released_by_cutoff_job(
     spark: SparkSession, data_dir: str, run_date: date = date(2000, 6, 4), pipeline_start: datetime = PIPELINE_START
 ) -> DataFrame:
@@ -446,6 +457,32 @@ def column_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_columns(spark, frames, REQUIRED_COLUMNS)
 
 
+def _null_profile_sql() -> str:
+    tokens = "('NaN','NA','N/A','null','None','')"
+    parts = []
+    feeds = {
+        "movies": ("movie_feed", {"drop_date": "d", "item_id": "n", "movie_title": "s", "release_date": "s", "IMDb_URL": "s", "primary_genre": "s"}),
+        "users": ("user_feed", {"drop_date": "d", "user_id": "n", "age": "n", "gender": "s", "occupation": "s", "zip_code": "s"}),
+        "ratings": ("rating_feed", {"drop_date": "d", "user_id": "n", "item_id": "n", "rating": "f", "timestamp": "n"}),
+    }
+    for dataset, (table, cols) in feeds.items():
+        for col, kind in cols.items():
+            cond = f'"{col}" IS NULL'
+            if kind == "s":
+                cond += f' OR "{col}" IN {tokens}'
+            if kind == "f":
+                cond += f' OR isnan("{col}")'
+            parts.append(
+                f"SELECT '{dataset}' AS dataset, '{col}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing, "
+                f"count(*) AS total FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Column lists are those of the feed tables.
+NULL_PROFILE_SQL = _null_profile_sql()
+
+
 def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of every feed, with the feed's row count; never fails."""
     out = None
