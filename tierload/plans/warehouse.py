@@ -184,10 +184,10 @@ def load_silver_ratings(
 ) -> LoadResult:
     """One silver ratings run: batch by window and stored mark, file it, then log it.
 
-    The initial run files every row under the start month; weekly runs rewrite only the event months
-    they touch, merged with the stored rows without duplicates, so rerunning a run whose log append
-    failed adds nothing. An empty batch writes nothing and logs nothing. ``after_write`` is called
-    between the partition write and the log append.
+    The initial run files every row under the start month; weekly runs file rows by event month. Only
+    rows not already stored in a touched month are appended, so no stored file is rewritten and
+    rerunning a run whose log append failed adds nothing. An empty batch writes nothing and logs
+    nothing. ``after_write`` is called between the partition write and the log append.
     """
     mark = silver_ratings_mark(spark, wh)
     batch = file_batch(rating_batch(feed, interval_start, interval_end, mark, pipeline_start), interval_end, pipeline_start)
@@ -209,10 +209,12 @@ def load_silver_ratings(
 # ---------------------------------------------------------------- gold steps
 
 
-def _publish_overwrite(spark: SparkSession, staged: str, target: str, schema: T.StructType, part: str | None) -> None:
+def _publish_overwrite(
+    spark: SparkSession, staged: str, target: str, schema: T.StructType, part: str | None, sort_by: str | None = None
+) -> None:
     df = spark.read.schema(schema).parquet(staged)
     if part:
-        write_months(df, target, part)
+        write_months(df, target, part, sort_by)
     else:
         df.write.mode("overwrite").parquet(target)
 
@@ -345,7 +347,7 @@ def upsert_months(
     else:
         target = spark.createDataFrame([], GOLD_RATING_SCHEMA)
     merge_fact(target, source, RATING_KEY, ["rating"]).write.parquet(staged_path)
-    _publish_overwrite(spark, staged_path, root, GOLD_RATING_SCHEMA, "month")
+    _publish_overwrite(spark, staged_path, root, GOLD_RATING_SCHEMA, "month", sort_by="timestamp")
     return months
 
 

@@ -46,15 +46,19 @@ def sink_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
-def write_months(df: DataFrame, root: str, column: str = "month") -> None:
+def write_months(df: DataFrame, root: str, column: str = "month", sort_by: str | None = None) -> None:
     """Dynamic partition overwrite: only the partitions (months by default) present in ``df`` are replaced.
 
     The ``rebalance`` hint groups each partition value into few tasks, so a partition gets few files
-    rather than one per task, while AQE still splits a large partition over several tasks.
+    rather than one per task, while AQE still splits a large partition over several tasks. With
+    ``sort_by``, rows are sorted within each task (no extra shuffle) so Parquet row-group statistics
+    on that column let later range reads skip most of a large partition.
     """
+    df = df.hint("rebalance", column)
+    if sort_by:
+        df = df.sortWithinPartitions(column, sort_by)
     (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(root)
@@ -101,7 +105,7 @@ def sink_month_append(
         )
         same = [new[c].eqNullSafe(stored[c]) for c in cols]
         new = new.join(stored, same, "left_anti")
-    new.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(root)
+    new.hint("rebalance", column).sortWithinPartitions(column, ts_col).write.mode("append").partitionBy(column).parquet(root)
     return months
 
 
@@ -112,7 +116,7 @@ def with_event_month(df: DataFrame, ts_col: str = "timestamp", column: str = "mo
 
 def sink_range_partitioned(df: DataFrame, root: str, ts_col: str = "timestamp", column: str = "month") -> None:
     """Route facts to calendar-month partitions by event instant; missing partitions are created."""
-    write_months(with_event_month(df, ts_col, column), root, column)
+    write_months(with_event_month(df, ts_col, column), root, column, sort_by=ts_col)
 
 
 def sink_jdbc(
