@@ -143,3 +143,12 @@ def test_per_run_loads_agree_with_backfill(spark, sf_small):
 
     assert rows(read_silver_ratings(spark, wh)) == rows(backfill.silver_history_job(spark, sf_small, last_drop=last))
     assert rows(read_gold_ratings(spark, wh)) == rows(backfill.gold_ratings_job(spark, sf_small, last_drop=last))
+
+
+def test_staged_load_leaves_no_staging(spark, sf_mid):
+    from tierload.plans import runs
+
+    rows = runs.staged_load_job(spark, sf_mid).collect()
+    assert rows and not any(r.staging_left for r in rows)
+    users = [r.target_rows for r in rows if r.dataset == "users"]
+    assert users == sorted(users)

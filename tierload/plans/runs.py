@@ -30,6 +30,7 @@ from tierload.plans.warehouse import (
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.files import read_table
 from tierload.sources.load_log import seed_log
+from tierload.sources.storage import delete_own_path, path_exists
 from tierload.specs import LOAD_LOG_TABLE, PIPELINE_START, SOURCE_FILES_TABLE, UTC, as_utc
 
 DATASETS = ("movies", "users", "ratings")
@@ -104,6 +105,7 @@ def run_once(
         else:
             gold[dataset] = _guard(lambda: gold_step(dataset))
     status += [(d, "gold", gold[d].status, gold[d].rows) for d in DATASETS]
+    delete_own_path(spark, wh.path("staging", run_id))
     return status
 
 
@@ -146,7 +148,6 @@ def staged_load_job(
     staging folder was left behind (it should not be once a load finished).
     """
     from tierload.plans.warehouse import read_gold_movies, read_gold_users
-    from tierload.sources.storage import path_exists
 
     use_utc(spark)
     wh = Warehouse(new_work_dir(spark, "staged-load"))
@@ -157,9 +158,10 @@ def staged_load_job(
         t = as_utc(drop)
         movies = load_gold_movies(spark, wh, movies_for_run(spark, data_dir, drop), t, run_id)
         users = load_gold_users(spark, wh, users_for_run(spark, data_dir, drop), t, t, run_id)
-        left = path_exists(spark, wh.path("staging", run_id))
-        out.append((drop, "movies", movies.status, movies.rows, read_gold_movies(spark, wh).count(), left))
-        out.append((drop, "users", users.status, users.rows, read_gold_users(spark, wh).count(), left))
+        for name, result, target in (("movies", movies, read_gold_movies), ("users", users, read_gold_users)):
+            left = path_exists(spark, wh.staging(run_id, name))
+            out.append((drop, name, result.status, result.rows, target(spark, wh).count(), left))
+        delete_own_path(spark, wh.path("staging", run_id))
     return spark.createDataFrame(
         out, "drop_date date, dataset string, status string, rows bigint, target_rows bigint, staging_left boolean"
     ).withColumn("drop_date", F.col("drop_date"))
