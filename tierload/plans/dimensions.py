@@ -15,6 +15,7 @@ from tierload.plans.reports import PREVIOUS_RUN_DATE, RUN_DATE
 from tierload.plans.silver import clean_movies, clean_users, movies_for_run, read_feed, users_for_run
 from tierload.plans.warehouse import (
     Warehouse,
+    new_run_id,
     closed_on,
     read_gold_movies,
     read_gold_users,
@@ -62,9 +63,9 @@ def _loaded_log_rows(batches: DataFrame, dataset: str, cursor: str, as_text) ->
     )
 
 
-def _staged(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
+def _staged(spark: SparkSession, wh: Warehouse, df: DataFrame, run_id: str, name: str) -> DataFrame:
     """Write the cleaned drops once and read them back: the replay and its log both read them."""
-    path = wh.staging("replay", name)
+    path = wh.staging(run_id, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -77,8 +78,9 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     wh = Warehouse(new_work_dir(spark, "gold-movies"))
-    silver = _staged(spark, wh, clean_movies(read_feed(spark, data_dir, "movies")), "silver_movies")
-    stage = wh.staging("replay", "movies")
+    run_id = new_run_id()
+    silver = _staged(spark, wh, clean_movies(read_feed(spark, data_dir, "movies")), run_id, "silver_movies")
+    stage = wh.staging(run_id, "movies")
     movie_dimension(silver).write.parquet(stage)
     staged = spark.read.parquet(stage)
     broken = check_batch(staged, MOVIE_KEY, not_null={"null_title": "movie_title"})
@@ -87,7 +89,7 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged.write.mode("overwrite").parquet(wh.gold("movies"))
     rows = _loaded_log_rows(accepted_movie_batches(silver), "movies", "release_date", mark_text)
     seed_log(rows, wh.silver_log)
-    delete_own_path(spark, wh.path("staging"))
+    delete_own_path(spark, wh.path("staging", run_id))
     return read_gold_movies(spark, wh)
 
 
@@ -99,12 +101,13 @@ def gold_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     wh = Warehouse(new_work_dir(spark, "gold-users"))
-    silver = _staged(spark, wh, clean_users(read_feed(spark, data_dir, "users")), "silver_users")
+    run_id = new_run_id()
+    silver = _staged(spark, wh, clean_users(read_feed(spark, data_dir, "users")), run_id, "silver_users")
     history = user_history(silver).withColumn("closed_on", closed_on(F.col("valid_to")))
     write_months(history, wh.gold("users"), "closed_on")
     rows = _loaded_log_rows(accepted_user_batches(silver), "users", "user_id", lambda c: c.cast("string"))
     seed_log(rows, wh.silver_log)
-    delete_own_path(spark, wh.path("staging"))
+    delete_own_path(spark, wh.path("staging", run_id))
     return read_gold_users(spark, wh)
 
 

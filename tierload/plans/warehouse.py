@@ -191,24 +191,30 @@ def load_silver_ratings(
     """
     mark = silver_ratings_mark(spark, wh)
     batch = file_batch(rating_batch(feed, interval_start, interval_end, mark, pipeline_start), interval_end, pipeline_start)
-    staged = wh.staging(new_run_id(), "silver_ratings")
+    run_id = new_run_id()
+    staged = wh.staging(run_id, "silver_ratings")
     batch.write.parquet(staged)
     batch = spark.read.schema(SILVER_RATING_SCHEMA).parquet(staged)
     n, top = batch_stats(batch)
     if n == 0:
-        delete_own_path(spark, staged)
+        delete_own_path(spark, wh.path("staging", run_id))
         return LoadResult("empty", 0)
     sink_month_append(spark, batch, wh.silver("ratings"), SILVER_RATING_SCHEMA)
     if after_write is not None:
         after_write()
     watermark_append(spark, wh.bronze_log, "ratings", mark_string(top), n, load_time)
-    delete_own_path(spark, staged)
+    delete_own_path(spark, wh.path("staging", run_id))
     return LoadResult("loaded", n)
 
 
 # ---------------------------------------------------------------- gold steps
 
 
+def _clear_stage(spark: SparkSession, wh: Warehouse, run_id: str, stage: str, own_run: bool) -> None:
+    """Remove this load's staging; the whole run folder when the load started the run itself."""
+    delete_own_path(spark, wh.path("staging", run_id) if own_run else stage)
+
+
 def _publish_overwrite(
     spark: SparkSession, staged: str, target: str, schema: T.StructType, part: str | None, sort_by: str | None = None
 ) -> None:
@@ -223,6 +229,7 @@ def load_gold_movies(
     spark: SparkSession, wh: Warehouse, batch: DataFrame, load_time: datetime, run_id: str | None = None
 ) -> LoadResult:
     """Stage a silver movie batch, refuse it on a repeated key or missing title, type 1 merge, publish."""
+    own_run = run_id is None
     run_id = run_id or new_run_id()
     stage = wh.staging(run_id, "movies")
     batch.select(*GOLD_MOVIE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{stage}/batch")
@@ -230,12 +237,12 @@ def load_gold_movies(
     broken = check_batch(staged, MOVIE_KEY, not_null={"null_title": "movie_title"})
     n, top = batch_stats(staged, "release_date")
     if broken or n == 0:
-        delete_own_path(spark, stage)
+        _clear_stage(spark, wh, run_id, stage, own_run)
         return LoadResult("rejected" if broken else "empty", 0, str(broken))
     merge_scd1(read_gold_movies(spark, wh), staged, MOVIE_KEY).write.parquet(f"{stage}/merged")
     _publish_overwrite(spark, f"{stage}/merged", wh.gold("movies"), GOLD_MOVIE_SCHEMA, None)
     watermark_append(spark, wh.silver_log, "movies", mark_string(top), n, load_time)
-    delete_own_path(spark, stage)
+    _clear_stage(spark, wh, run_id, stage, own_run)
     return LoadResult("loaded", n)
 
 
@@ -256,6 +263,7 @@ def load_gold_users(
     already published batch a no-op. ``current_start`` passes that latest start when the caller
     already knows it.
     """
+    own_run = run_id is None
     run_id = run_id or new_run_id()
     stage = wh.staging(run_id, "users")
     cols = ["user_id", "gender", "age", "occupation", "zip_code"]
@@ -263,19 +271,19 @@ def load_gold_users(
     staged = spark.read.parquet(f"{stage}/batch")
     stats = user_batch_stats(staged)
     if stats["repeated"] or stats["long"] or stats["rows"] == 0:
-        delete_own_path(spark, stage)
+        _clear_stage(spark, wh, run_id, stage, own_run)
         broken = stats["repeated"] or stats["long"]
         return LoadResult("rejected" if broken else "empty", 0, str(stats) if broken else "")
     current = read_gold_users(spark, wh, current_only=True)
     latest = current_start if current_start is not None else current.agg(wall_clock(F.max("valid_from"))).first()[0]
     if latest is not None and as_utc(latest) >= as_utc(as_of):
-        delete_own_path(spark, stage)
+        _clear_stage(spark, wh, run_id, stage, own_run)
         return LoadResult("rejected", 0, f"load instant {as_of} is not after the current versions")
     merged = merge_scd2(current, staged, USER_KEY, USER_TRACKED, as_of)
     merged.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
     _publish_overwrite(spark, f"{stage}/merged", wh.gold("users"), USER_STORE_SCHEMA, "closed_on")
     watermark_append(spark, wh.silver_log, "users", str(stats["top"]), stats["rows"], load_time)
-    delete_own_path(spark, stage)
+    _clear_stage(spark, wh, run_id, stage, own_run)
     return LoadResult("loaded", stats["rows"])
 
 
@@ -315,6 +323,7 @@ def load_gold_ratings(
     run_id: str | None = None,
 ) -> LoadResult:
     """Stage a rating batch, refuse it on a repeated key, upsert it into the touched months only."""
+    own_run = run_id is None
     run_id = run_id or new_run_id()
     stage = wh.staging(run_id, "ratings")
     batch.select("user_id", "item_id", "rating", "timestamp").withColumn("month", month_key("timestamp")).write.mode(
@@ -323,11 +332,11 @@ def load_gold_ratings(
     staged = spark.read.schema(GOLD_RATING_SCHEMA).parquet(f"{stage}/batch")
     stats = fact_batch_stats(staged)
     if stats["repeated"] or stats["rows"] == 0:
-        delete_own_path(spark, stage)
+        _clear_stage(spark, wh, run_id, stage, own_run)
         return LoadResult("rejected" if stats["repeated"] else "empty", 0, str(stats) if stats["repeated"] else "")
     upsert_months(spark, staged, wh.gold("ratings"), f"{stage}/merged", stats["months"])
     watermark_append(spark, wh.silver_log, "ratings", mark_string(stats["top"]), stats["rows"], load_time)
-    delete_own_path(spark, stage)
+    _clear_stage(spark, wh, run_id, stage, own_run)
     return LoadResult("loaded", stats["rows"])
 
 

@@ -85,11 +85,11 @@ def load_rating_drops(
             .withColumn("month", month_key("timestamp"))
         )
         months = sorted({m for r in counts for m in r["months"]})
-        stage = wh.staging(new_run_id(), "ratings")
-        upsert_months(spark, source, wh.gold("ratings"), f"{stage}/merged", months)
+        run_id = new_run_id()
+        upsert_months(spark, source, wh.gold("ratings"), f"{wh.staging(run_id, 'ratings')}/merged", months)
         log = [("ratings", mark_string(r["top"]), int(r["records_loaded"]), load_time) for r in counts]
         append_log_rows(spark, wh.silver_log, sorted(log, key=lambda x: x[1]))
-        delete_own_path(spark, stage)
+        delete_own_path(spark, wh.path("staging", run_id))
     clean.unpersist()
     return status, mark
 
@@ -137,14 +137,15 @@ def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_ti
         F.count(F.lit(1)).alias("n"), F.max("user_id").alias("top")
     ).collect()
     if loaded:
-        stage = wh.staging(new_run_id(), "users")
+        run_id = new_run_id()
+        stage = wh.staging(run_id, "users")
         history = user_history(silver, current=current)
         history.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
         merged = spark.read.schema(USER_STORE_SCHEMA).parquet(f"{stage}/merged")
         write_months(merged, wh.gold("users"), "closed_on")
         log = [("users", str(r["top"]), int(r["n"]), load_time, r[DROP_COLUMN]) for r in loaded]
         append_log_rows(spark, wh.silver_log, [x[:4] for x in sorted(log, key=lambda x: x[4])])
-        delete_own_path(spark, stage)
+        delete_own_path(spark, wh.path("staging", run_id))
         latest = max(as_utc(r[DROP_COLUMN]) for r in loaded)
     silver.unpersist()
     current.unpersist()
