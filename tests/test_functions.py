@@ -127,3 +127,18 @@ def test_months_for_window_reads_every_overlapping_month():
     assert months_for_window(datetime(1998, 3, 8), datetime(1998, 3, 15)) == ["1998-03"]
     assert months_for_window(datetime(1998, 3, 29), datetime(1998, 4, 5)) == ["1998-03", "1998-04"]
     assert months_for_window(datetime(1998, 3, 25), datetime(1998, 4, 1)) == ["1998-03"]
+
+
+def test_strip_and_title_match_plain_python_on_random_text(spark):
+    import random
+
+    from tests import brute
+
+    rng = random.Random(7)
+    alphabet = list("abcXYZ éÉßñ-'3 _/") + ["\t", "\n", " ", " ", "　", "ж", "Ж", "λ", "ﬁ"]
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(600)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select("v", str_strip("v").alias("s"), str_title("v").alias("t")).collect()
+    for r in got:
+        assert r.s == brute.strip(r.v), repr(r.v)
+        assert r.t == brute.title(r.v), repr(r.v)
