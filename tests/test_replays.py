@@ -116,3 +116,18 @@ def test_user_changes_per_load(spark, request, data):
             want.setdefault(h[6], [0, 0, 0])[2] += 1
     got = {_ts(r.loaded_at): [r.new_users, r.changed_users, r.closed_versions] for r in dimensions.user_changes_job(spark, path).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("split", [date(1997, 9, 28), date(1998, 3, 29), date(2000, 1, 2)])
+def test_history_continues_from_open_versions(spark, odd_dir, split):
+    from pyspark.sql import functions as F
+
+    from tierload.plans.replay import user_history
+    from tierload.plans.silver import clean_users, read_feed
+
+    silver = clean_users(read_feed(spark, odd_dir, "users"))
+    full = user_history(silver)
+    before = user_history(silver, until=split)
+    after = user_history(silver.where(F.col("drop_date") > F.lit(split)), current=before.where("is_current"))
+    combined = before.where(~F.col("is_current")).unionByName(after)
+    assert _sorted(map(tuple, combined.collect())) == _sorted(map(tuple, full.collect()))
