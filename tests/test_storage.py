@@ -152,3 +152,26 @@ def test_staged_load_leaves_no_staging(spark, sf_mid):
     assert rows and not any(r.staging_left for r in rows)
     users = [r.target_rows for r in rows if r.dataset == "users"]
     assert users == sorted(users)
+
+
+def test_gold_user_loads_refuse_bad_batches(spark):
+    from tierload.plans.warehouse import load_gold_users, read_gold_users
+
+    wh = Warehouse(new_work_dir(spark, "test-refuse"))
+    ensure_tables(spark, wh)
+    cols = "user_id bigint, age int, gender string, occupation string, zip_code string"
+    good = spark.createDataFrame([(1, 30, "M", "Doctor", "02139"), (2, 40, "F", "Artist", None)], cols)
+    t1 = datetime(1998, 3, 29, tzinfo=UTC)
+    assert load_gold_users(spark, wh, good, t1, NOW).status == "loaded"
+    before = sorted(map(tuple, read_gold_users(spark, wh).collect()), key=str)
+    repeated = spark.createDataFrame([(1, 30, "M", "Doctor", "1"), (1, 30, "M", "Doctor", "2")], cols)
+    long_gender = spark.createDataFrame([(3, 20, "MM", "Cook", "3")], cols)
+    t2 = datetime(1998, 4, 5, tzinfo=UTC)
+    assert load_gold_users(spark, wh, repeated, t2, NOW).status == "rejected"
+    assert load_gold_users(spark, wh, long_gender, t2, NOW).status == "rejected"
+    changed = spark.createDataFrame([(1, 31, "M", "Doctor", "99999")], cols)
+    assert load_gold_users(spark, wh, changed, t1, NOW).status == "rejected"  # not after the current versions
+    assert sorted(map(tuple, read_gold_users(spark, wh).collect()), key=str) == before
+    assert load_gold_users(spark, wh, changed, t2, NOW).status == "loaded"
+    rows = sorted((r.user_id, r.zip_code, r.is_current) for r in read_gold_users(spark, wh).collect())
+    assert rows == [(1, "02139", False), (1, "99999", True), (2, None, True)]
