@@ -175,3 +175,30 @@ def test_gold_user_loads_refuse_bad_batches(spark):
     assert load_gold_users(spark, wh, changed, t2, NOW).status == "loaded"
     rows = sorted((r.user_id, r.zip_code, r.is_current) for r in read_gold_users(spark, wh).collect())
     assert rows == [(1, "02139", False), (1, "99999", True), (2, None, True)]
+
+
+def test_gold_movie_and_fact_loads_refuse_repeated_keys(spark):
+    from tierload.plans.warehouse import load_gold_movies, load_gold_ratings, read_gold_movies, read_gold_ratings
+
+    wh = Warehouse(new_work_dir(spark, "test-refuse-facts"))
+    ensure_tables(spark, wh)
+    mcols = "item_id bigint, movie_title string, release_date timestamp, imdb_url string, primary_genre string"
+    d = datetime(1995, 1, 1, tzinfo=UTC)
+    ok = spark.createDataFrame([(1, "A", d, None, "Drama")], mcols)
+    assert load_gold_movies(spark, wh, ok, NOW).status == "loaded"
+    dup = spark.createDataFrame([(2, "B", d, None, "War"), (2, "B ", d, None, "War")], mcols)
+    assert load_gold_movies(spark, wh, dup, NOW).status == "rejected"
+    assert [r.item_id for r in read_gold_movies(spark, wh).collect()] == [1]
+
+    rcols = "user_id bigint, item_id bigint, rating double, timestamp timestamp"
+    t = datetime(1998, 4, 1, tzinfo=UTC)
+    facts = spark.createDataFrame([(1, 1, 4.0, t), (1, 2, 3.0, t)], rcols)
+    assert load_gold_ratings(spark, wh, facts, NOW).status == "loaded"
+    clash = spark.createDataFrame([(1, 1, 5.0, t), (1, 1, 2.0, t)], rcols)
+    assert load_gold_ratings(spark, wh, clash, NOW).status == "rejected"
+    update = spark.createDataFrame([(1, 1, 5.0, t)], rcols)
+    assert load_gold_ratings(spark, wh, update, NOW).status == "loaded"
+    assert sorted((r.item_id, r.rating, r.month) for r in read_gold_ratings(spark, wh).collect()) == [
+        (1, 5.0, "1998-04"),
+        (2, 3.0, "1998-04"),
+    ]
