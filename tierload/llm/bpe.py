@@ -52,9 +52,12 @@ def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list
 
 
 class Codec:
-    """Encoder and decoder of one vocabulary file whose words end in a marker and whose texts lose their white space."""
+    """Encoder and decoder of one vocabulary file whose words end in a marker and whose texts lose their white space.
 
-    def __init__(self, path: str, memo: int = 300_000):
+    With ``library`` the tokenizers library merges the words; the ids are the same, and it is faster.
+    """
+
+    def __init__(self, path: str, memo: int = 600_000, library: bool = False):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
@@ -68,8 +71,8 @@ class Codec:
         self.text_of = {i: s for s, i in (self.ids | self.special).items()}
         self.mark = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.marks = tuple(s.encode() for s in self.special)
-        library = Tokenizer.from_file(path)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        tokenizer = Tokenizer.from_file(path)
+        self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model if library else None
         # The file's own split pattern, for words of printable ASCII; those need no byte mapping either.
         self.printable = re.compile(rb"[!-~]*").fullmatch
         self.ascii_words = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -78,12 +81,17 @@ class Codec:
 
     def _word(self, word: str) -> tuple[bytes, bytes]:
         """Ids of one word as little-endian 32-bit integers, and its decoded text."""
+        if self.model:
+            tokens = self.model.tokenize(word)
+            return b"".join([self.packed[t.value] for t in tokens]), " ".join([t.value for t in tokens]).encode()
         symbols = merge_symbols([*word[:-1], word[-1] + self.end], self.ranks)
         known = [s for s in symbols if s in self.ids]
         return b"".join([self.packed[s] for s in known]), " ".join(known).encode()
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes]:
         """As ``_word`` for a stretch of text without ASCII white space."""
+        if chunk.isalpha():
+            return self.words[chunk.decode().lower()]
         if self.printable(chunk):
             found = self.ascii_words.findall(chunk.decode().lower())
         else:
@@ -114,9 +122,9 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def codec(path: str) -> Codec:
+def codec(path: str, library: bool = False) -> Codec:
     """One codec per worker process."""
-    return Codec(path)
+    return Codec(path, library=library)
 
 
 def encode_texts(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:

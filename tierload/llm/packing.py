@@ -120,7 +120,7 @@ def cut_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_LENGTH, with
     """
 
     def run(doc_ids, texts):
-        coder, rows = codec(path), []
+        coder, rows = codec(path, library=True), []
         for doc_id, text in zip(doc_ids, texts):
             ids = coder.encode(text) + bytes(4)
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
