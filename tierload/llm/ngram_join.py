@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from tierload.llm.common import WordTable, map_rows, read_table, store
 from tierload.llm.components import connected_components
 
-#: An n-gram is widely shared if it stands in this share of a batch's documents; there are at most 1/share times the mean set size of them.
-COMMON_SHARE = 0.005
+#: An n-gram is widely shared if so many documents are seen to hold it. Only the most shared ones are told to every task; which ones
+#: they are changes the work to be done, never the result.
+COMMON_DOCUMENTS = 16
+COMMON_LIMIT = 500_000
 #: Small sets never have more n-grams than this: the number of front pairs grows with the square of the size.
 SMALL_LIMIT = 64
 LEADER_ROUNDS = 6
+PAIRS_PER_ENTRY = 8
 
 
 def hash_word(word: bytes) -> int:
@@ -70,6 +73,13 @@ class Similarity:
         """How many n-grams of a set of ``n`` must be looked at to meet one that a similar set has at its front too."""
         return n + (-self.percent * n // 100) + 1
 
+    def may_hold(self, a: bytes, b: bytes, sizes: int) -> bool:
+        """False only if the parities show that the sets, of ``sizes`` n-grams together, differ too much."""
+        x, y = sorted((np.frombuffer(a, "u1"), np.frombuffer(b, "u1")), key=len)
+        while len(y) > len(x):
+            y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+        return int(np.bitwise_count(x ^ y).sum()) * (100 + self.percent) <= (100 - self.percent) * sizes
+
     def sizes_fit(self, a: str, b: str) -> str:
         return f"100 * least({a}, {b}) >= {self.percent} * greatest({a}, {b})"
 
@@ -78,6 +88,15 @@ class Similarity:
         return 100 * both >= self.percent * (len(a) + len(b) - both)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of n-grams falls in each bin; there are half to one times as many bins as n-grams.
+
+    Two sets differ in at least as many n-grams as they have bins of different parity.
+    """
+    bins = 1 << max(6, (len(shingles) - 1).bit_length() - 1)
+    return np.packbits((np.bincount(shingles & (bins - 1), minlength=bins) & 1).astype(bool)).tobytes()
+
+
 def survey(docs: DataFrame, size: int, similar: Similarity) -> DataFrame:
     """Rows (kind, a, b, c): ``doc`` = doc_id, set id, set size; ``common`` = n-gram, documents; ``cost`` = set size, documents, list entries."""
 
@@ -87,8 +106,8 @@ def survey(docs: DataFrame, size: int, similar: Similarity) -> DataFrame:
         distinct = {r[2]: s for r, s in zip(rows, sets) if len(s)}
         if distinct:
             values, counts = np.unique(np.concatenate([*distinct.values()]), return_counts=True)
-            wide = counts >= max(4, COMMON_SHARE * len(texts))
-            rows += [("common", int(v), int(n), 0) for v, n in zip(values[wide], counts[wide])]
+            wide = counts >= 2
+            rows += [("common", v, n, 0) for v, n in zip(values[wide].tolist(), counts[wide].tolist())]
             costs: dict[int, list[int]] = {}
             for s in distinct.values():
                 if 1 < len(s) <= SMALL_LIMIT:
@@ -147,21 +166,29 @@ def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarr
 
 
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """Rows (node, shingles) with the set itself in binary form, for documents (node, text)."""
+    """Rows (node, size, parities, shingles) with the set itself in binary form, for documents (node, text)."""
 
     def run(nodes, texts):
-        yield nodes, [shingle_set(t, size).tobytes() for t in texts]
+        sets = [shingle_set(t, size) for t in texts]
+        yield nodes, [*map(len, sets)], [*map(parities, sets)], [s.tobytes() for s in sets]
 
-    return map_rows(docs.select("node", "text"), run, "node long, shingles binary")
+    return map_rows(docs.select("node", "text"), run, "node long, size int, parities binary, shingles binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """Those (a, b) pairs whose sets are similar."""
+    """Those (a, b) pairs whose sets are similar. Parities sort out most others before whole sets are moved."""
+
+    def sift(a, b, size_a, size_b, first, second):
+        keep = [i for i in range(len(a)) if similar.may_hold(first[i], second[i], size_a[i] + size_b[i])]
+        yield [a[i] for i in keep], [b[i] for i in keep]
 
     def run(a, b, first, second):
         keep = [similar.holds(np.frombuffer(x, "i8"), np.frombuffer(y, "i8")) for x, y in zip(first, second)]
         yield [x for x, k in zip(a, keep) if k], [x for x, k in zip(b, keep) if k]
 
+    first = sets.select(F.col("node").alias("a"), F.col("size").alias("n_a"), F.col("parities").alias("x"))
+    second = sets.select(F.col("node").alias("b"), F.col("size").alias("n_b"), F.col("parities").alias("y"))
+    pairs = map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "n_a", "n_b", "x", "y"), sift, "a long, b long")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y"), run, "a long, b long")
@@ -170,6 +197,7 @@ def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFram
 def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Components (node, component) of the similar sets among the members of ``lists``."""
     links = components = None
+    before = float("inf")
     for turn in range(LEADER_ROUNDS + 1):
         open_ = lists.withColumn("component", F.col("node"))
         if components is not None:
@@ -181,7 +209,8 @@ def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame
         entries, promised = parts.agg(F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("k2")) / 2), F.lit(0))).first()
         if not entries:
             break
-        last = promised <= 2 * entries or turn == LEADER_ROUNDS
+        last = promised <= PAIRS_PER_ENTRY * entries or promised > before / 2 or turn == LEADER_ROUNDS
+        before = promised
         if last:
             other = left.select("sig", *(F.col(c).alias(f"{c}2") for c in ("node", "n", "component")))
             pairs = left.join(other, "sig").where("component < component2")
@@ -207,10 +236,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     similar = Similarity(percent)
     seen = store(survey(docs, size, similar), "set-survey", "kind")
     rows = seen.where("kind = 'doc'").select(F.col("a").alias("doc_id"), F.col("b").alias("node"), F.col("c").alias("n_shingles"))
-    batches = max(1.0, rows.count() * COMMON_SHARE / 2)
-    # At most 2 / COMMON_SHARE times the mean set size, whatever the number of documents.
-    common = seen.where("kind = 'common'").groupBy("a").agg(F.sum("b").alias("docs")).where(F.col("docs") >= batches)
-    common = np.array([r["a"] for r in common.select("a").collect()], "i8")
+    common = seen.where("kind = 'common'").groupBy("a").agg(F.sum("b").alias("docs")).where(F.col("docs") >= COMMON_DOCUMENTS)
+    common = common.orderBy(F.desc("docs"), "a").limit(COMMON_LIMIT).select("a").toPandas()["a"].to_numpy("i8")
     costs = {r["a"]: (r["d"], r["e"]) for r in seen.where("kind = 'cost'").groupBy("a").agg(F.sum("b").alias("d"), F.sum("c").alias("e")).collect()}
 
     entries = signatures(docs, size, similar, common, cheapest_boundary(costs, similar)).repartition("sig")
