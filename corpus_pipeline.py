@@ -3,18 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierload.llm.bpe import vocabulary_path
-from tierload.llm.common import read_table, store
+from tierload.llm.common import read_table, small_batches, store
+from tierload.llm.language import document_evidence, fit_text_model, identify_languages
+from tierload.llm.lines import drop_repeated_lines
+from tierload.llm.ngram_join import similar_groups
 from tierload.llm.packing import pack_documents
+from tierload.llm.quality import fit_quality, with_quality
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality scorer rejects, those without words among them."""
+    small_batches(spark)
+    return with_quality(docs, fit_quality(docs)).where("quality_score >= 0.5").select(*docs.columns)
+
+
+def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are probably in none of the collection's languages, and set ``lang`` to the language found."""
+    small_batches(spark)
+    model = fit_text_model(docs)
+    found = identify_languages(document_evidence(docs, model), model.languages).where("kept")
+    return found.select(*(F.col("language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+
+
+def drop_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take repeated lines out of the texts; documents of which nothing is left go."""
+    small_batches(spark)
+    kept = drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near copies (5-word n-grams, similarity of 0.8 or more)."""
+    small_batches(spark)
+    copies = similar_groups(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every remaining document into token pieces and place them in 2048-token sequences, ids included."""
+    small_batches(spark)
     return pack_documents(docs, vocabulary_path(), with_ids=True)
 
 
 STAGES = [
+    ("quality classifier", keep_good_quality),
+    ("language identification", keep_known_language),
+    ("line deduplication", drop_line_repeats),
+    ("n-gram similarity join", drop_near_copies),
     ("best-fit packing", pack_sequences),
 ]
 
