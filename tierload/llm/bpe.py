@@ -12,6 +12,8 @@ import os
 import re
 from functools import lru_cache
 from hashlib import sha256
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,13 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte: printable Latin-1 characters for themselves, the others counted on from 256."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(b if b in shown else next(hidden)) for b in range(256)]
+
+
 def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     """Apply the merges of lowest rank first, leftmost first among equals, until none applies."""
     n = len(symbols)
@@ -73,9 +82,9 @@ class Codec:
         self.marks = tuple(s.encode() for s in self.special)
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model if library else None
-        # The file's own split pattern, for words of printable ASCII; those need no byte mapping either.
-        self.printable = re.compile(rb"[!-~]*").fullmatch
-        self.ascii_words = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+        self.byte_letters = {i: text for i, text in enumerate(byte_alphabet()) if i >= 128}
+        # Letters whose lower case depends on their neighbours or on the version of Unicode.
+        self.own_lower = re.compile("[^\\x00-\\u024f]|\u0130").search
         self.words = WordTable(self._word, memo)
         self.chunks = WordTable(self._chunk, memo)
 
@@ -90,12 +99,17 @@ class Codec:
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes]:
         """As ``_word`` for a stretch of text without ASCII white space."""
-        if chunk.isalpha():
-            return self.words[chunk.decode().lower()]
-        if self.printable(chunk):
-            found = self.ascii_words.findall(chunk.decode().lower())
-        else:
-            found = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk.decode()))]
+        text = chunk.decode()
+        word = text.rstrip(punctuation)
+        if word.isalpha() and is_normalized("NFC", text) and not self.own_lower(word):
+            # Letters and perhaps a run of punctuation after them: two words of the file's split pattern.
+            lower = word.lower()
+            own = self.words[lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.byte_letters)]
+            if len(word) == len(text):
+                return own
+            rest = self.words[text[len(word) :]]
+            return own[0] + rest[0], own[1] + b" " + rest[1]
+        found = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
         parts = [self.words[w] for w in found]
         return b"".join(p[0] for p in parts), b" ".join(p[1] for p in parts if p[1])
 

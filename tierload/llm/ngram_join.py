@@ -37,7 +37,7 @@ def hash_word(word: bytes) -> int:
     return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
-HASHES = WordTable(hash_word)
+HASHES = WordTable(hash_word, 600_000)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -80,8 +80,14 @@ class Similarity:
             y = y[: len(y) // 2] ^ y[len(y) // 2 :]
         return int(np.bitwise_count(x ^ y).sum()) * (100 + self.percent) <= (100 - self.percent) * sizes
 
-    def sizes_fit(self, a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {self.percent} * greatest({a}, {b})"
+    def pair_fits(self) -> str:
+        """A condition on two entries of a list, the second with names ending in 2, that all similar pairs meet in one of their lists.
+
+        Neither what comes before the first n-gram they share nor the bins of different parity may exceed the n-grams in which they can differ.
+        """
+        differ = f"{100 - self.percent} * (n + n2)"
+        odd = " + ".join(f"bit_count({b} ^ {b}2)" for b in BITS)
+        return f"100 * least(n, n2) >= {self.percent} * greatest(n, n2) and {100 + self.percent} * (place + place2) <= {differ} and {100 + self.percent} * ({odd}) <= {differ}"
 
     def holds(self, a: np.ndarray, b: np.ndarray) -> bool:
         both = len(np.intersect1d(a, b, assume_unique=True))
@@ -132,12 +138,18 @@ def cheapest_boundary(costs: dict[int, tuple[int, int]], similar: Similarity) ->
     return min(total, key=lambda n: (total[n], n))
 
 
+BITS = ["bits0", "bits1", "bits2", "bits3"]
+
+
 def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarray, boundary: int) -> DataFrame:
-    """Rows (sig, node, n): what a set must share with a similar one; a task gives each different set once."""
+    """Rows (sig, node, n, place): what a set must share with a similar one; a batch gives each different set once.
+
+    ``place`` is the number of n-grams of the set that come before; for pairs of n-grams it is 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(np.sort(common))
 
     def run(doc_ids, texts):
-        sigs, nodes, sizes = [], [], []
+        sigs, nodes, sizes, places = [], [], [], []
         seen = set()
         for text in texts:
             s = shingle_set(text, size)
@@ -153,26 +165,32 @@ def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarr
                 first, second = np.array([*combinations(range(len(front)), 2)], int).T
                 a, b = np.minimum(front[first], front[second]), np.maximum(front[first], front[second])
                 own.append((a * np.uint64(0x9E3779B97F4A7C15) ^ b).view("i8"))
+                places.append(np.zeros(len(a), "i4"))
             if 100 * n > similar.percent * boundary:  # it can be similar to a large set
                 own.append(s[: similar.front(n)])
+                places.append(np.arange(len(own[-1]), dtype="i4"))
             sig = np.concatenate(own)
             sigs.append(sig)
             nodes.append(np.full(len(sig), node, "i8"))
             sizes.append(np.full(len(sig), n, "i4"))
         if sigs:
-            yield np.concatenate(sigs), np.concatenate(nodes), np.concatenate(sizes)
+            yield np.concatenate(sigs), np.concatenate(nodes), np.concatenate(sizes), np.concatenate(places)
 
-    return map_rows(docs.select("doc_id", "text"), run, "sig long, node long, n int")
+    return map_rows(docs.select("doc_id", "text"), run, "sig long, node long, n int, place int")
 
 
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """Rows (node, size, parities, shingles) with the set itself in binary form, for documents (node, text)."""
+    """Rows (node, size, parities, shingles, bits0 to bits3) with the set itself in binary form, for documents (node, text).
+
+    The four whole numbers hold the parities of 256 bins, for a first look at pairs.
+    """
 
     def run(nodes, texts):
         sets = [shingle_set(t, size) for t in texts]
-        yield nodes, [*map(len, sets)], [*map(parities, sets)], [s.tobytes() for s in sets]
+        odd = np.array([np.bincount(s & 255, minlength=256) & 1 for s in sets], bool).reshape(-1, 256)
+        yield nodes, [*map(len, sets)], [*map(parities, sets)], [s.tobytes() for s in sets], *np.packbits(odd, axis=1).view("i8").T
 
-    return map_rows(docs.select("node", "text"), run, "node long, size int, parities binary, shingles binary")
+    return map_rows(docs.select("node", "text"), run, "node long, size int, parities binary, shingles binary, " + ", ".join(f"{b} long" for b in BITS))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
@@ -196,6 +214,8 @@ def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFram
 
 def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Components (node, component) of the similar sets among the members of ``lists``."""
+    lists = lists.join(sets.select("node", *BITS), "node")
+    columns = ["node", "n", "place", "component", *BITS]
     links = components = None
     before = float("inf")
     for turn in range(LEADER_ROUNDS + 1):
@@ -212,12 +232,12 @@ def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame
         last = promised <= PAIRS_PER_ENTRY * entries or promised > before / 2 or turn == LEADER_ROUNDS
         before = promised
         if last:
-            other = left.select("sig", *(F.col(c).alias(f"{c}2") for c in ("node", "n", "component")))
+            other = left.select("sig", *(F.col(c).alias(f"{c}2") for c in columns))
             pairs = left.join(other, "sig").where("component < component2")
         else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), F.col("node").alias("node2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
+            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), *(F.col(c).alias(f"{c}2") for c in columns))
             pairs = left.join(left.groupBy("sig").agg(F.min(order).alias("leader")), "sig").select("*", "leader.*").where("component != component2")
-        pairs = pairs.where(similar.sizes_fit("n", "n2")).select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+        pairs = pairs.where(similar.pair_fits()).select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
         found = store(verified(pairs, sets, similar), "similar-sets")
         links = found if links is None else links.union(found)
         components = connected_components(links)
@@ -241,7 +261,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     costs = {r["a"]: (r["d"], r["e"]) for r in seen.where("kind = 'cost'").groupBy("a").agg(F.sum("b").alias("d"), F.sum("c").alias("e")).collect()}
 
     entries = signatures(docs, size, similar, common, cheapest_boundary(costs, similar)).repartition("sig")
-    shared = entries.groupBy("sig").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("sig")
+    shared = entries.groupBy("sig").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.max(F.col("n") + F.col("place")).alias("most"))
+    # All columns are asked for, so that both sides of the join read one exchange.
+    shared = shared.where("lo < hi and most > 0").select("sig")
     lists = store(entries.join(shared, "sig").distinct(), "shared-lists")
 
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
