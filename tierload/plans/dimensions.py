@@ -23,7 +23,7 @@ from tierload.plans.warehouse import (
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.load_log import seed_log
 from tierload.sources.sinks import write_months
-from tierload.sources.storage import delete_own_path
+from tierload.sources.storage import delete_own_path, publish_version
 from tierload.specs import (
     DROP_COLUMN,
     GOLD_USER_SCHEMA,
@@ -86,7 +86,7 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = check_batch(staged, MOVIE_KEY, not_null={"null_title": "movie_title"})
     if broken:
         raise ValueError(f"replayed movie dimension breaks its constraints: {broken}")
-    staged.write.mode("overwrite").parquet(wh.gold("movies"))
+    publish_version(staged, wh.gold("movies"))
     rows = _loaded_log_rows(accepted_movie_batches(silver), "movies", "release_date", mark_text)
     seed_log(rows, wh.silver_log)
     delete_own_path(spark, wh.path("staging", run_id))

@@ -39,11 +39,12 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def drop_sources(spark: SparkSession, data_dir: str, drop: date) -> dict[str, DataFrame]:
     """The raw rows of one drop of each source, without the drop column (what lands as files)."""
-    out = {}
-    for dataset in ("movies", "users", "ratings"):
-        feed = read_feed(spark, data_dir, dataset)
-        out[dataset] = feed.where(F.col(DROP_COLUMN) == F.lit(drop)).drop(DROP_COLUMN)
-    return out
+    return {dataset: drop_source(spark, data_dir, dataset, drop) for dataset in ("movies", "users", "ratings")}
+
+
+def drop_source(spark: SparkSession, data_dir: str, dataset: str, drop: date) -> DataFrame:
+    """The raw rows of one drop of one source, without the drop column."""
+    return read_feed(spark, data_dir, dataset).where(F.col(DROP_COLUMN) == F.lit(drop)).drop(DROP_COLUMN)
 
 
 # ---------------------------------------------------------------- bronze
@@ -71,7 +72,7 @@ def source_to_bronze(
     failed copy is reported and does not stop the others) and the rows of each source, all counted
     in one aggregate per source.
     """
-    validate_columns(spark, sources, REQUIRED_COLUMNS)
+    validate_columns(spark, sources, {d: REQUIRED_COLUMNS[d] for d in sources})
     rows, totals = [], {}
     for dataset, df in sources.items():
         fields = df.schema.fields

@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tierload.operators.quality import source_freshness
-from tierload.plans.loads import drop_sources, source_to_bronze
+from tierload.plans.loads import drop_source, source_to_bronze
 from tierload.plans.reports import PREVIOUS_RUN_DATE, RUN_DATE
 from tierload.plans.silver import movies_for_run, read_feed, users_for_run
 from tierload.plans.warehouse import (
@@ -62,11 +62,14 @@ def run_once(
     status: list[tuple[str, str, str, int]] = []
     ensure_tables(spark, wh)
 
-    sources = drop_sources(spark, data_dir, drop)
-    _, written, totals = source_to_bronze(spark, wh, sources)
-    for dataset in DATASETS:
-        ok = written.get(dataset) is None
-        status.append((dataset, "bronze", "loaded" if ok else "failed", totals[dataset] if ok else 0))
+    def bronze_step(dataset: str) -> LoadResult:
+        _, written, totals = source_to_bronze(spark, wh, {dataset: drop_source(spark, data_dir, dataset, drop)})
+        if written[dataset] is not None:
+            return LoadResult("failed", 0, written[dataset])
+        return LoadResult("loaded", totals[dataset])
+
+    bronze = {dataset: _guard(lambda: bronze_step(dataset)) for dataset in DATASETS}
+    status += [(d, "bronze", bronze[d].status, bronze[d].rows) for d in DATASETS]
 
     files = read_table(spark, data_dir, SOURCE_FILES_TABLE)
     fresh = {r["dataset"]: bool(r["fresh"]) for r in source_freshness(files, as_of, fresh_days).collect()}
@@ -82,7 +85,9 @@ def run_once(
 
     silver: dict[str, LoadResult] = {}
     for dataset in DATASETS:
-        if fresh.get(dataset, False):
+        if bronze[dataset].status == "failed":
+            silver[dataset] = LoadResult("failed", 0, "its source could not be landed")
+        elif fresh.get(dataset, False):
             silver[dataset] = _guard(lambda: silver_step(dataset))
         else:
             silver[dataset] = LoadResult("stale", 0)
@@ -105,7 +110,8 @@ def run_once(
         else:
             gold[dataset] = _guard(lambda: gold_step(dataset))
     status += [(d, "gold", gold[d].status, gold[d].rows) for d in DATASETS]
-    delete_own_path(spark, wh.path("staging", run_id))
+    if all(r.status != "failed" for r in gold.values()):
+        delete_own_path(spark, wh.path("staging", run_id))
     return status
 
 

@@ -7,7 +7,7 @@ Layout under ``root``::
     silver/movies, silver/users  cleaned snapshots, replaced each run
     silver/ratings/month=yyyy-MM month-filed ratings, touched months rewritten
     silver_log/                  load log of the silver-to-gold hop
-    gold/movies                  type 1 dimension
+    gold/movies/version=...      type 1 dimension, one folder per publish; the newest complete one counts
     gold/users/closed_on=...     type 2 history: 'open' holds current versions, one folder per close instant
     gold/ratings/month=yyyy-MM   fact table by event month
     staging/<run>/<dataset>      per-run staging, cleared after a successful publish
@@ -37,7 +37,7 @@ from tierload.plans.silver import batch_stats, file_batch, mark_string, rating_b
 from tierload.sources.files import scan_month_partitions, scan_or_empty
 from tierload.sources.load_log import watermark_append, watermark_read
 from tierload.sources.sinks import sink_month_append, sink_snapshot, write_months
-from tierload.sources.storage import delete_own_path, path_exists
+from tierload.sources.storage import delete_own_path, latest_version, path_exists, publish_version
 from tierload.specs import (
     GOLD_MOVIE_SCHEMA,
     GOLD_RATING_SCHEMA,
@@ -122,6 +122,10 @@ def ensure_tables(spark: SparkSession, wh: Warehouse) -> list[str]:
     for name, (df, part) in empties.items():
         if path_exists(spark, wh.gold(name)):
             continue
+        if name == "movies":
+            publish_version(df, wh.gold(name))
+            created.append(name)
+            continue
         writer = df.write.mode("errorifexists")
         if part:
             writer = writer.partitionBy(part)
@@ -131,7 +135,8 @@ def ensure_tables(spark: SparkSession, wh: Warehouse) -> list[str]:
 
 
 def read_gold_movies(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return scan_or_empty(spark, wh.gold("movies"), GOLD_MOVIE_SCHEMA)
+    """The newest complete version of the movie dimension."""
+    return scan_or_empty(spark, latest_version(spark, wh.gold("movies")) or wh.gold("movies"), GOLD_MOVIE_SCHEMA)
 
 
 def read_gold_users(spark: SparkSession, wh: Warehouse, current_only: bool = False) -> DataFrame:
@@ -225,6 +230,13 @@ def _publish_overwrite(
         df.write.mode("overwrite").parquet(target)
 
 
+def _logged_since(spark: SparkSession, wh: Warehouse, dataset: str, instant: datetime) -> bool:
+    """Whether the gold log holds a row of ``dataset`` written at ``instant`` or later."""
+    log = watermark_read(spark, wh.silver_log).where(F.trim("dataset_name") == dataset)
+    top = log.agg(F.max("processing_time").cast("string")).first()[0]
+    return top is not None and as_utc(datetime.fromisoformat(top)) >= as_utc(instant)
+
+
 def load_gold_movies(
     spark: SparkSession, wh: Warehouse, batch: DataFrame, load_time: datetime, run_id: str | None = None
 ) -> LoadResult:
@@ -240,7 +252,7 @@ def load_gold_movies(
         _clear_stage(spark, wh, run_id, stage, own_run)
         return LoadResult("rejected" if broken else "empty", 0, str(broken))
     merge_scd1(read_gold_movies(spark, wh), staged, MOVIE_KEY).write.parquet(f"{stage}/merged")
-    _publish_overwrite(spark, f"{stage}/merged", wh.gold("movies"), GOLD_MOVIE_SCHEMA, None)
+    publish_version(spark.read.schema(GOLD_MOVIE_SCHEMA).parquet(f"{stage}/merged"), wh.gold("movies"))
     watermark_append(spark, wh.silver_log, "movies", mark_string(top), n, load_time)
     _clear_stage(spark, wh, run_id, stage, own_run)
     return LoadResult("loaded", n)
@@ -276,12 +288,20 @@ def load_gold_users(
         return LoadResult("rejected" if broken else "empty", 0, str(stats) if broken else "")
     current = read_gold_users(spark, wh, current_only=True)
     latest = current_start if current_start is not None else current.agg(wall_clock(F.max("valid_from"))).first()[0]
+    if latest is not None and as_utc(latest) == as_utc(as_of) and not _logged_since(spark, wh, "users", as_of):
+        # Published by a load that stopped before its log row.
+        watermark_append(spark, wh.silver_log, "users", str(stats["top"]), stats["rows"], load_time)
+        _clear_stage(spark, wh, run_id, stage, own_run)
+        return LoadResult("loaded", stats["rows"])
     if latest is not None and as_utc(latest) >= as_utc(as_of):
         _clear_stage(spark, wh, run_id, stage, own_run)
         return LoadResult("rejected", 0, f"load instant {as_of} is not after the current versions")
     merged = merge_scd2(current, staged, USER_KEY, USER_TRACKED, as_of)
     merged.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
-    _publish_overwrite(spark, f"{stage}/merged", wh.gold("users"), USER_STORE_SCHEMA, "closed_on")
+    merged = spark.read.schema(USER_STORE_SCHEMA).parquet(f"{stage}/merged")
+    # Current versions last: until they are replaced, a rerun merges the same batch again.
+    write_months(merged.where(F.col("closed_on") != OPEN), wh.gold("users"), "closed_on")
+    write_months(merged.where(F.col("closed_on") == OPEN), wh.gold("users"), "closed_on")
     watermark_append(spark, wh.silver_log, "users", str(stats["top"]), stats["rows"], load_time)
     _clear_stage(spark, wh, run_id, stage, own_run)
     return LoadResult("loaded", stats["rows"])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -115,13 +116,16 @@ def ingest_sources(
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Read every named source; one that cannot be read is reported and the others still load.
 
-    Returns the frames that loaded and the error text of each that did not.
+    Every source is read through once, as damage inside a file shows only then. Returns the frames
+    that loaded and the error text of each that did not.
     """
     reader = reader or (lambda p: read_csv_text(spark, p, multi_line=True))
     frames, failures = {}, {}
     for name, path in sources.items():
         try:
-            frames[name] = reader(path)
-        except AnalysisException as err:
+            frame = reader(path)
+            frame.write.format("noop").mode("overwrite").save()
+            frames[name] = frame
+        except (PySparkException, Py4JJavaError) as err:
             failures[name] = str(err).splitlines()[0]
     return frames, failures

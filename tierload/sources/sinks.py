@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tierload.functions.time import month_key
+from tierload.functions.time import month_key, wall_clock
+from tierload.specs import as_utc
 
 
 def write_csv_copy(df: DataFrame, path: str) -> None:
@@ -65,11 +66,6 @@ def write_months(df: DataFrame, root: str, column: str = "month", sort_by: str |
     )
 
 
-def touched_months(batch: DataFrame, column: str = "month") -> list[str]:
-    """The months a batch touches (a handful of values; only they reach the driver)."""
-    return sorted(r[0] for r in batch.select(column).distinct().collect())
-
-
 def sink_month_append(
     spark: SparkSession,
     batch: DataFrame,
@@ -93,7 +89,7 @@ def sink_month_append(
     cols = schema.fieldNames()
     new = batch.select(*cols).distinct()
     info = new.agg(
-        F.collect_set(column).alias("months"), F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")
+        F.collect_set(column).alias("months"), wall_clock(F.min(ts_col)).alias("lo"), wall_clock(F.max(ts_col)).alias("hi")
     ).first()
     months = sorted(info["months"] or [])
     if not months:
@@ -101,7 +97,7 @@ def sink_month_append(
     present = [m for m in months if path_exists(spark, f"{root}/{column}={m}")]
     if present:
         stored = scan_month_partitions(spark, root, present, schema, column).where(
-            F.col(ts_col).between(F.lit(info["lo"]), F.lit(info["hi"]))
+            F.col(ts_col).between(F.lit(as_utc(info["lo"])), F.lit(as_utc(info["hi"])))
         )
         same = [new[c].eqNullSafe(stored[c]) for c in cols]
         new = new.join(stored, same, "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,26 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def publish_version(df, root: str) -> str:
+    """Write a whole table as a new version beside the earlier ones; readers switch once it is complete.
+
+    A failed write leaves the earlier version in use. Earlier versions stay until whoever runs the store removes them.
+    """
+    spark = df.sparkSession
+    last = max([int(v.split("-")[0]) for v in list_partition_values(spark, root, "version")], default=0)
+    path = f"{root}/version={last + 1:010d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version of a table, or None before the first."""
+    for version in reversed(list_partition_values(spark, root, "version")):
+        if path_exists(spark, f"{root}/version={version}/_SUCCESS"):
+            return f"{root}/version={version}"
+    return None
+
+
 def list_partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``root`` (metadata only)."""
     fs, p = _fs(spark, root)

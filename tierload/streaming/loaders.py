@@ -1,8 +1,9 @@
 """Micro-batch loaders for rating facts and the type 2 user history.
 
-Both read a landing folder of drop files with a file stream source
-(``maxFilesPerTrigger`` bounds a micro-batch) and apply ``foreachBatch``
-steps that are safe to replay: progress lives in the stream checkpoint, the
+A drop may arrive in any number of files, so the stream is one of completion markers: whoever lands a drop
+writes its files under ``drops/drop=<date>`` and then its marker under ``complete``. A micro-batch takes whole drops only, in
+drop order, and with them every earlier drop that is complete but not yet loaded, whatever the files' times. The
+``foreachBatch`` steps are safe to replay: progress lives in the stream checkpoint, the
 mark lives in the warehouse load log, fact upserts are keyed and a user merge
 at an instant that is not after the current versions is refused. A restart
 after a failure therefore neither loses nor doubles a drop.
@@ -29,15 +30,58 @@ from tierload.plans.warehouse import (
     upsert_months,
 )
 from tierload.session import use_utc
+from tierload.sources.files import scan_or_empty
 from tierload.sources.load_log import append_log_rows, watermark_read
 from tierload.sources.sinks import write_months
 from tierload.sources.storage import delete_own_path
 from tierload.specs import DROP_COLUMN, RATING_COLUMNS, RATING_KEY, UTC, as_utc
 
 
-def drop_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder (one sub-folder per drop) read as a stream of drop files, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/*")
+MARKER_SCHEMA = f"{DROP_COLUMN} date"
+
+
+def land_drops(rows: DataFrame, landing: str) -> None:
+    """Add whole drops to a landing folder: first their files, written by any number of tasks, then a marker for each."""
+    named = rows.withColumn("drop", F.col(DROP_COLUMN).cast("string"))
+    named.write.mode("append").partitionBy("drop").parquet(f"{landing}/drops")
+    named.select(DROP_COLUMN, "drop").distinct().coalesce(1).write.mode("append").partitionBy("drop").parquet(f"{landing}/complete")
+
+
+def drop_markers(spark: SparkSession, landing: str, drops_per_batch: int = 1) -> DataFrame:
+    """The completion markers of a landing folder as a stream, at most ``drops_per_batch`` at once."""
+    return spark.readStream.schema(MARKER_SCHEMA).option("maxFilesPerTrigger", drops_per_batch).parquet(f"{landing}/complete/*")
+
+
+def due_drops(spark: SparkSession, landing: str, schema: T.StructType, markers: DataFrame, done: str) -> tuple[DataFrame | None, list]:
+    """The rows of all complete drops up to the newest marker that the table ``done`` does not list, and their dates.
+
+    Only drop dates reach the driver.
+    """
+    newest = markers.agg(F.max(DROP_COLUMN)).first()[0]
+    if newest is None:
+        return None, []
+    complete = spark.read.schema(MARKER_SCHEMA).parquet(f"{landing}/complete/*").where(F.col(DROP_COLUMN) <= F.lit(newest))
+    loaded = scan_or_empty(spark, done, complete.schema)
+    dates = sorted(r[0] for r in complete.distinct().join(loaded, DROP_COLUMN, "left_anti").collect())
+    if not dates:
+        return None, []
+    return spark.read.schema(schema).parquet(*(f"{landing}/drops/drop={d}" for d in dates)), dates
+
+
+def drop_stream(
+    spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, drops_per_batch: int, name: str, load
+):
+    """Start a stream that hands whole drops to ``load(rows)`` and then notes them as loaded. Returns the query."""
+    done = wh.path("stream_log", name)
+
+    def step(markers: DataFrame, epoch_id: int) -> None:
+        rows, dates = due_drops(spark, landing, schema, markers, done)
+        if dates:
+            load(rows)
+            spark.createDataFrame([(d,) for d in dates], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(done)
+
+    stream = drop_markers(spark, landing, drops_per_batch).writeStream.foreachBatch(step)
+    return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def load_rating_drops(
@@ -95,7 +139,7 @@ def load_rating_drops(
 
 
 def incremental_ratings(
-    spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, drops_per_batch: int = 1
 ):
     """Start the rating stream; each micro-batch's drops are loaded in drop order. Returns the query.
 
@@ -106,16 +150,10 @@ def incremental_ratings(
     ensure_tables(spark, wh)
     state = {"mark": latest_mark(watermark_read(spark, wh.silver_log), "ratings")}
 
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        _, state["mark"] = load_rating_drops(spark, wh, batch, state["mark"], datetime.now(UTC))
+    def load(rows: DataFrame) -> None:
+        _, state["mark"] = load_rating_drops(spark, wh, rows, state["mark"], datetime.now(UTC))
 
-    stream = drop_stream(spark, landing, schema, files_per_batch)
-    return (
-        stream.writeStream.foreachBatch(step)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return drop_stream(spark, wh, landing, schema, checkpoint, drops_per_batch, "ratings", load)
 
 
 def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_time: datetime) -> datetime | None:
@@ -153,19 +191,13 @@ def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_ti
 
 
 def users_scd2(
-    spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, wh: Warehouse, landing: str, schema: T.StructType, checkpoint: str, drops_per_batch: int = 1
 ):
     """Start the user stream: each drop is cleaned, checked and type 2 merged at its midnight UTC."""
     use_utc(spark)
     ensure_tables(spark, wh)
 
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        load_user_drops(spark, wh, batch, datetime.now(UTC))
+    def load(rows: DataFrame) -> None:
+        load_user_drops(spark, wh, rows, datetime.now(UTC))
 
-    stream = drop_stream(spark, landing, schema, files_per_batch)
-    return (
-        stream.writeStream.foreachBatch(step)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return drop_stream(spark, wh, landing, schema, checkpoint, drops_per_batch, "users", load)
