@@ -46,7 +46,7 @@ def _refused_drops(batches: DataFrame, key: str, extra_rules: list[F.Column]) ->
 def accepted_user_batches(silver_users: DataFrame) -> DataFrame:
     """Silver user rows of the drops a type 2 load accepts (no repeated user, no long gender)."""
     bad = _refused_drops(silver_users, "user_id", [F.coalesce(F.length("gender") > 1, F.lit(False))])
-    return silver_users.join(bad, DROP_COLUMN, "left_anti")
+    return silver_users.join(F.broadcast(bad), DROP_COLUMN, "left_anti")
 
 
 def user_history(silver_users: DataFrame, until: date | None = None, current: DataFrame | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def user_history(silver_users: DataFrame, until: date | None = None, current: Da
 def accepted_movie_batches(silver_movies: DataFrame) -> DataFrame:
     """Silver movie rows of the drops a type 1 load accepts (no repeated movie, no missing title)."""
     bad = _refused_drops(silver_movies, "item_id", [F.col("movie_title").isNull()])
-    return silver_movies.join(bad, DROP_COLUMN, "left_anti")
+    return silver_movies.join(F.broadcast(bad), DROP_COLUMN, "left_anti")
 
 
 def movie_dimension(silver_movies: DataFrame, until: date | None = None) -> DataFrame:
@@ -143,7 +143,10 @@ def run_bounds(assigned: DataFrame, refuse_repeated_keys: bool) -> list[tuple[da
     rows all lie at or below the mark loads nothing; with ``refuse_repeated_keys`` a run with a
     repeated key above the mark is refused whole and moves no mark.
     """
-    per_key = assigned.groupBy("run_start", *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
+    if refuse_repeated_keys:
+        per_key = assigned.groupBy("run_start", *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        per_key = assigned.select("run_start", "timestamp", F.lit(1).alias("n"))  # no need to look for repeated keys
     per_run = per_key.groupBy("run_start").agg(
         wall_clock(F.max("timestamp")).alias("top"),
         wall_clock(F.max(F.when(F.col("n") > 1, F.col("timestamp")))).alias("dup_top"),

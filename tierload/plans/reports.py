@@ -333,7 +333,7 @@ def duplicate_rating_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         rows.groupBy(*RATING_KEY)
         .agg(
-            F.countDistinct("rating").alias("n_ratings"),
+            F.size(F.collect_set("rating")).cast("bigint").alias("n_ratings"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
             F.min(DROP_COLUMN).alias("first_drop"),
@@ -554,7 +554,7 @@ def silver_step_counts_job(
     mark = latest_mark(read_table(spark, data_dir, LOAD_LOG_TABLE), "ratings")
     feed = _ratings(spark, data_dir).where(F.col(DROP_COLUMN) <= F.lit(end))
     distinct = typed_ratings(feed).groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    required = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
+    required = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
     ts = F.col("timestamp")
     window = required & (ts >= F.lit(as_utc(start))) & (ts < F.lit(as_utc(end)))
     after = window & (ts > F.lit(as_utc(mark))) if mark is not None else window
