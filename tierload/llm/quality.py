@@ -77,7 +77,7 @@ def describe(text: str | None) -> tuple[list[int], np.ndarray]:
         0 if marks > 0.15 else ABSTAIN,
         0 if repeats > 0.08 and n >= 10 else ABSTAIN,
         0 if n >= 200 and function < 0.005 else ABSTAIN,
-        1 if plain >= 0.9 and repeats < 0.03 else ABSTAIN,
+        1 if plain >= 0.9 and repeats < 0.03 and capitals <= 0.4 else ABSTAIN,
         1 if function >= 0.08 and repeats < 0.03 else ABSTAIN,
     ]
     shares = np.bincount(codes >> 5, minlength=BUCKETS) / n

@@ -26,6 +26,8 @@ PREFIXES = (4, 5, 6)
 EVIDENCE = 26.0
 PRIOR_DOCUMENTS = 20.0
 OTHER_WORD = -0.1
+#: Stands for the best segment of a text that has none, however short it is.
+NOTHING_FOUND = -10.0
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -81,7 +83,7 @@ def segments(text: str | None, lexicon: tuple[tuple[str, float], ...]) -> tuple[
 
 def surprise(words: int, best: float, decay: float) -> float:
     """How far the best segment exceeds what chance gives in a text of so many words, on the scale of the extreme-value distribution."""
-    return decay * best - math.log(words + 1)
+    return decay * best - math.log(words + 1) if best > 0 else NOTHING_FOUND
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
