@@ -138,7 +138,7 @@ def cheapest_boundary(costs: dict[int, tuple[int, int]], similar: Similarity) ->
     return min(total, key=lambda n: (total[n], n))
 
 
-BITS = ["bits0", "bits1", "bits2", "bits3"]
+BITS = [f"bits{i}" for i in range(8)]
 
 
 def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarray, boundary: int) -> DataFrame:
@@ -180,14 +180,14 @@ def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarr
 
 
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """Rows (node, size, parities, shingles, bits0 to bits3) with the set itself in binary form, for documents (node, text).
+    """Rows (node, size, parities, shingles, bits0 to bits7) with the set itself in binary form, for documents (node, text).
 
-    The four whole numbers hold the parities of 256 bins, for a first look at pairs.
+    The eight whole numbers hold the parities of 512 bins, for a first look at pairs.
     """
 
     def run(nodes, texts):
         sets = [shingle_set(t, size) for t in texts]
-        odd = np.array([np.bincount(s & 255, minlength=256) & 1 for s in sets], bool).reshape(-1, 256)
+        odd = np.array([np.bincount(s & 511, minlength=512) & 1 for s in sets], bool).reshape(-1, 512)
         yield nodes, [*map(len, sets)], [*map(parities, sets)], [s.tobytes() for s in sets], *np.packbits(odd, axis=1).view("i8").T
 
     return map_rows(docs.select("node", "text"), run, "node long, size int, parities binary, shingles binary, " + ", ".join(f"{b} long" for b in BITS))
