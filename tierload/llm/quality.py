@@ -59,7 +59,7 @@ def word_code(chunk: bytes) -> int:
     return (1 + zlib.crc32(shape(word).encode()) % (BUCKETS - 1)) << 5 | sum(f << i for i, f in enumerate(flags))
 
 
-CODES = WordTable(word_code)
+CODES = WordTable(word_code, 600_000)
 
 
 def describe(text: str | None) -> tuple[list[int], np.ndarray]:
