@@ -24,7 +24,8 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop documents that are probably in none of the collection's languages, and set ``lang`` to the language found."""
     small_batches(spark)
     model = fit_text_model(docs)
-    found = identify_languages(document_evidence(docs, model), model.languages).where("kept")
+    evidence = store(document_evidence(docs, model), "language-evidence")  # read twice
+    found = identify_languages(evidence, model.languages).where("kept")
     return found.select(*(F.col("language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
 
 

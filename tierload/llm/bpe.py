@@ -88,16 +88,14 @@ class Codec:
         self.words = WordTable(self._word, memo)
         self.chunks = WordTable(self._chunk, memo)
 
-    def _word(self, word: str) -> tuple[bytes, bytes]:
-        """Ids of one word as little-endian 32-bit integers, and its decoded text."""
+    def _word(self, word: str) -> bytes:
+        """Ids of one word as little-endian 32-bit integers."""
         if self.model:
-            tokens = self.model.tokenize(word)
-            return b"".join([self.packed[t.value] for t in tokens]), " ".join([t.value for t in tokens]).encode()
+            return b"".join([self.packed[t.value] for t in self.model.tokenize(word)])
         symbols = merge_symbols([*word[:-1], word[-1] + self.end], self.ranks)
-        known = [s for s in symbols if s in self.ids]
-        return b"".join([self.packed[s] for s in known]), " ".join(known).encode()
+        return b"".join([self.packed[s] for s in symbols if s in self.packed])
 
-    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes]:
+    def _chunk(self, chunk: bytes) -> bytes:
         """As ``_word`` for a stretch of text without ASCII white space."""
         text = chunk.decode()
         word = text.rstrip(punctuation)
@@ -105,29 +103,24 @@ class Codec:
             # Letters and perhaps a run of punctuation after them: two words of the file's split pattern.
             lower = word.lower()
             own = self.words[lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.byte_letters)]
-            if len(word) == len(text):
-                return own
-            rest = self.words[text[len(word) :]]
-            return own[0] + rest[0], own[1] + b" " + rest[1]
-        found = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
-        parts = [self.words[w] for w in found]
-        return b"".join(p[0] for p in parts), b" ".join(p[1] for p in parts if p[1])
-
-    def _pieces(self, text: str | None) -> list[tuple[bytes, bytes]]:
+            return own if len(word) == len(text) else own + self.words[text[len(word) :]]
+        return b"".join([self.words[w] for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))])
+
+    def _pieces(self, text: str | None) -> list[bytes]:
         data = (text or "").encode("utf-8", "replace")
         if not any(m in data for m in self.marks):
             return [*map(self.chunks.__getitem__, data.split())]
         out = []
         for part in self.mark.split(text):
             if part in self.special:
-                out.append((self.special[part].to_bytes(4, "little"), part.encode()))
+                out.append(self.special[part].to_bytes(4, "little"))
             else:
                 out += map(self.chunks.__getitem__, part.encode("utf-8", "replace").split())
         return out
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, each a little-endian unsigned 32-bit integer."""
-        return b"".join([p[0] for p in self._pieces(text)])
+        return b"".join(self._pieces(text))
 
     def decode(self, ids: bytes) -> str:
         """Vocabulary strings of the ids joined by spaces; the vocabulary names no other decoder."""

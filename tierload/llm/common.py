@@ -52,14 +52,28 @@ def map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str) ->
 
 
 class WordTable(dict):
-    """A memo of ``fn(word)`` that starts afresh at ``limit`` words, so that a worker's memory stays bounded."""
+    """A memo of ``fn(word)`` that starts afresh at ``limit`` words, so that a worker's memory stays bounded.
+
+    A worker process serves one step after another. A table that starts to fill empties those of other modules, so memos of
+    finished steps do not add up.
+    """
+
+    filled: list[WordTable] = []
 
     def __init__(self, fn: Callable, limit: int = 300_000):
         super().__init__()
         self.fn, self.limit = fn, limit
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
+        if not self:
+            self._replace_others()
+        elif len(self) >= self.limit:
             self.clear()
         value = self[word] = self.fn(word)
         return value
+
+    def _replace_others(self) -> None:
+        for table in WordTable.filled:
+            if table.fn.__module__ != self.fn.__module__:
+                table.clear()
+        WordTable.filled = [*(t for t in WordTable.filled if t and t is not self), self]

@@ -37,7 +37,7 @@ def hash_word(word: bytes) -> int:
     return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
-HASHES = WordTable(hash_word, 600_000)
+HASHES = WordTable(hash_word)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -207,6 +207,8 @@ def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFram
     first = sets.select(F.col("node").alias("a"), F.col("size").alias("n_a"), F.col("parities").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("size").alias("n_b"), F.col("parities").alias("y"))
     pairs = map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "n_a", "n_b", "x", "y"), sift, "a long, b long")
+    # Stored, so that no task runs both functions at once, each in a Python process of its own.
+    pairs = store(pairs, "likely-pairs")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y"), run, "a long, b long")
