@@ -111,3 +111,9 @@ def test_load_log_read_and_append(spark, scratch):
 def test_missing_path_is_analysis_error(spark, scratch):
     with pytest.raises(AnalysisException):
         spark.read.parquet(os.path.join(scratch, "nothing")).count()
+
+
+def test_bronze_copies_keep_empty_strings_apart_from_nulls(spark, scratch):
+    rows = [("1", ""), ("2", None), ("3", " padded "), ("4", 'a "b", c')]
+    sink_bronze({"texts": spark.createDataFrame(rows, "id string, text string")}, scratch)
+    assert sorted(tuple(r) for r in read_csv_text(spark, f"{scratch}/texts").collect()) == rows

@@ -35,12 +35,14 @@ def whole_number(c: Column) -> Column:
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """All columns as text, bound by header name; doubled quotes are escapes inside quoted values.
 
+    Nothing between two commas is null; a quoted empty value is an empty string.
     ``multi_line`` accepts newlines inside quoted values, at the cost of one task per file.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("nullValue", "\0")  # by default, quoted empty values would be null too
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
