@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import read_table
+from tierload.llm.common import read_table, store
 
 #: Host and start of the path, with the decision for them and all subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -72,7 +72,8 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     index = rules.withColumn("token", F.array_min("rule_tokens"))
     hits = kinds.withColumn("token", F.explode("tokens")).join(index, "token").where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
     surest = F.max_by("decision", F.struct("confidence", "support", F.size("rule_tokens"), "rule_id")).alias("mined")
-    found = hits.groupBy("tokens").agg(surest)
+    # Stored, so that Spark can split frequent tokens in the join below.
+    found = store(hits.groupBy("tokens").agg(surest), "matched-rules")
     return pages.withColumn("tokens", F.array_sort("tokens")).join(found, "tokens", "left").drop("tokens")
 
 
