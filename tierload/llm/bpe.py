@@ -10,7 +10,7 @@ import heapq
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 from string import punctuation
 from unicodedata import is_normalized
@@ -73,11 +73,10 @@ class Codec:
             spec = json.load(f)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
-        self.ids: dict[str, int] = dict(model["vocab"])
-        self.ranks = {tuple(pair if isinstance(pair, list) else pair.split(" ")): r for r, pair in enumerate(model["merges"])}
-        self.packed = {s: i.to_bytes(4, "little") for s, i in self.ids.items()}
+        merges = () if library else model["merges"]
+        self.ranks = {tuple(pair if isinstance(pair, list) else pair.split(" ")): r for r, pair in enumerate(merges)}
+        self.packed = {s: i.to_bytes(4, "little") for s, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.text_of = {i: s for s, i in (self.ids | self.special).items()}
         self.mark = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.marks = tuple(s.encode() for s in self.special)
         tokenizer = Tokenizer.from_file(path)
@@ -88,6 +87,11 @@ class Codec:
         self.words = WordTable(self._word, memo)
         self.chunks = WordTable(self._chunk, memo)
 
+    @cached_property
+    def text_of(self) -> dict[int, str]:
+        """The vocabulary string of each id; only decoding needs it."""
+        return {int.from_bytes(i, "little"): s for s, i in self.packed.items()} | {i: s for s, i in self.special.items()}
+
     def _word(self, word: str) -> bytes:
         """Ids of one word as little-endian 32-bit integers."""
         if self.model:

@@ -35,13 +35,24 @@ def store(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """Apply ``fn(*columns) -> iterator of output columns`` to each Arrow batch; every column is a Python list or NumPy array."""
-    from pyspark.sql.types import _parse_datatype_string
+def arrow_schema(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    return to_arrow_schema(_parse_datatype_string(schema))
 
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows from the driver as a table. They go by way of Arrow, as a plain list would be read by Python workers of its own."""
+    fields = arrow_schema(schema)
+    columns = [*zip(*rows)] or [()] * len(fields)
+    return spark.createDataFrame(pa.table([pa.array(c, type=f.type) for c, f in zip(columns, fields)], schema=fields))
+
+
+def map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply ``fn(*columns) -> iterator of output columns`` to each Arrow batch; every column is a Python list or NumPy array."""
     names = df.columns
-    arrow = to_arrow_schema(_parse_datatype_string(schema))
+    arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import map_rows, read_table, store
+from tierload.llm.common import map_rows, read_table, small_table, store
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 MIN_LENGTH = 40
@@ -54,7 +54,7 @@ class LineRuns:
     def __init__(self, spark: SparkSession, fan_out: int = FAN_OUT):
         self.fan_out = fan_out
         self.levels: list[list[DataFrame]] = [[]]
-        self.empty = spark.createDataFrame([], RUN)
+        self.empty = small_table(spark, [], RUN)
 
     def rows(self) -> DataFrame:
         """All entries of all runs."""
@@ -116,6 +116,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docs:
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
+    # Spark would run a deterministic function once for the result and again for a filter on it.
+    without = without.asNondeterministic()
     drops = drops.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys"))
     joined = docs.join(drops, docs["doc_id"] == drops["_id"], "left").withColumn("_kept", without("text", "_keys"))
     kept = [F.col("_kept.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]

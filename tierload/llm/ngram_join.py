@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import WordTable, map_rows, read_table, store
+from tierload.llm.common import WordTable, map_rows, read_table, small_table, store
 from tierload.llm.components import connected_components
 
 #: An n-gram is widely shared if so many documents are seen to hold it. Only the most shared ones are told to every task; which ones
@@ -245,7 +245,7 @@ def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame
         components = connected_components(links)
         if last:
             break
-    return components if components is not None else lists.sparkSession.createDataFrame([], "node long, component long")
+    return components if components is not None else small_table(lists.sparkSession, [], "node long, component long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

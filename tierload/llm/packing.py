@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierload.llm.bpe import codec, vocabulary_path
-from tierload.llm.common import map_rows, read_table, store
+from tierload.llm.common import map_rows, read_table, small_table, store
 
 SEQUENCE_LENGTH = 2048
 #: Fillings looked at for one sequence before the best so far is taken.
@@ -97,20 +97,21 @@ def plan_packing(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH) ->
     return plan
 
 
-def slots(plan: list[tuple[int, list[int]]]) -> dict[int, tuple[np.ndarray, ...]]:
-    """For each length: first rank, pieces per sequence, first sequence and first offset of every stretch of its ranks."""
+def stretches(plan: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int, int, int]]:
+    """Rows (length, first rank, last rank, pieces per sequence, first sequence, first offset) that place every rank of every length."""
     taken: dict[int, int] = {}
-    found: dict[int, list[tuple[int, int, int, int]]] = {}
+    rows = []
     sequence = 0
     for times, filling in plan:
         offset = 0
         for length in dict.fromkeys(filling):
             k = filling.count(length)
-            found.setdefault(length, []).append((taken.get(length, 0), k, sequence, offset))
-            taken[length] = taken.get(length, 0) + times * k
+            first = taken.get(length, 0)
+            taken[length] = first + times * k
+            rows.append((length, first, taken[length] - 1, k, sequence, offset))
             offset += k * length
         sequence += times
-    return {length: tuple(np.array(x, "i8") for x in zip(*rows)) for length, rows in found.items()}
+    return rows
 
 
 def cut_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
@@ -154,25 +155,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     gets one count per length. Repeated rows are packed once each.
     """
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = slots(plan_packing(histogram, capacity))
-    shared = pieces.sparkSession.sparkContext.broadcast(places)  # bounded by the number of lengths, not of pieces
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length, rank):
-        import pandas as pd
-
-        out = np.zeros((len(length), 2), "i8")
-        sizes, ranks = length.to_numpy(), rank.to_numpy()
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            first, k, sequence, offset = shared.value[int(size)]
-            at = np.searchsorted(first, ranks[rows], "right") - 1
-            nth = ranks[rows] - first[at]
-            out[rows, 0] = sequence[at] + nth // k[at]
-            out[rows, 1] = offset[at] + nth % k[at] * size
-        return pd.DataFrame(out, columns=["sequence_id", "offset"])
-
-    return rank_within_length(pieces).withColumn("place", place("length", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
+    schema = "length long, first_rank long, last_rank long, k long, first_sequence long, first_offset long"
+    places = small_table(pieces.sparkSession, stretches(plan_packing(histogram, capacity)), schema)
+    # The plan's size is bounded by the number of lengths, not of pieces, so it can go to every executor.
+    placed = rank_within_length(pieces).join(F.broadcast(places), "length").where("rank between first_rank and last_rank")
+    sequence_id = F.expr("first_sequence + (rank - first_rank) div k")
+    offset = F.expr("first_offset + (rank - first_rank) % k * length")
+    return placed.select(*pieces.columns, sequence_id.alias("sequence_id"), offset.alias("offset"))
 
 
 def pack_documents(docs: DataFrame, path: str, capacity: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
