@@ -67,6 +67,19 @@ def test_plan_uses_each_piece_once(histogram):
     assert dict(used) == histogram
 
 
+def test_every_rank_of_every_length_has_one_place():
+    histogram = {7: 5, 3: 4, 2: 3}
+    ranks = defaultdict(list)
+    for length, first, last, *_ in packing.stretches(packing.plan_packing(histogram, 10)):
+        ranks[length] += range(first, last + 1)
+    assert {length: sorted(r) for length, r in ranks.items()} == {length: [*range(n)] for length, n in histogram.items()}
+
+
+def test_a_filter_on_dropped_lines_does_not_split_texts_again(spark, capsys):
+    lines.drop_repeated_lines(docs(spark, ["a\nb"])).where("n_dropped = 0 or trim(text) != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_lines_stay_in_the_largest_document(spark):
     line = "This line is long enough to count as a repeated one."
     texts = [f"start {i}\n {line.upper()}\t\nend" for i in range(6)] + [None, "", "short\nshort"]
