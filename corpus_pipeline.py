@@ -30,17 +30,29 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts; documents of which nothing is left go."""
+    """Take repeated lines out of the texts; documents of which nothing is left go. ``n_sole`` counts the repeated lines that stay in a document only."""
     small_batches(spark)
     kept = drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns)
+    return kept.select(*(c for c in docs.columns if c != "n_sole"), "n_sole")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies (5-word n-grams, similarity of 0.8 or more)."""
+    """Keep the document with the largest doc_id of each group of near copies (5-word n-grams, similarity of 0.8 or more).
+
+    Members that hold repeated lines which stand nowhere else (``n_sole``) are kept in its place, so that no such line is lost.
+    """
     small_batches(spark)
-    copies = similar_groups(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.col("doc_id"))
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).distinct()
+    sole = F.col("n_sole") if "n_sole" in docs.columns else F.lit(0)
+    members = store(rows.select("_row", "doc_id", sole.alias("sole")).join(groups, "_row"), "near-copies")
+    # One candidate for each document with lines of its own, and one for all others of the group.
+    best = members.groupBy("_group", F.when(F.col("sole") > 0, F.col("doc_id"))).agg(F.max(F.struct("sole", "doc_id", "_row")).alias("best"))
+    best = best.groupBy("_group").agg(F.collect_list("best").alias("all"), F.max("best.sole").alias("most"))
+    kept = best.select("most", F.explode("all").alias("best")).where("best.sole > 0 or most = 0").select("best._row")
+    copies = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*(c for c in docs.columns if c != "n_sole"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def add_up(entries: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docs: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, plus n_lines (before) and n_dropped.
+    """``docs`` with repeated lines taken out of ``text``, plus n_lines (before), n_dropped and n_sole: how many different repeated lines stay here only.
 
     A line whose key has ``min_length`` characters and stands in ``min_docs`` documents stays only in the document with the
     largest doc_id that holds it, there as often as it stood. A null text has one empty line and stays null. Rows with a null doc_id
@@ -101,27 +101,29 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docs:
     for batch in range(batches):
         runs.add(keys.where(F.col("batch") == batch))
     frequent = store(runs.frequent(min_docs), "frequent-lines")
-    drops = keys.join(frequent, "key").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    found = keys.join(frequent, "key").where("doc_id <= keeper").groupBy("doc_id")
+    drops = found.agg(*(F.collect_set(F.when(c, F.col("key"))).alias(n) for n, c in (("keys", F.expr("doc_id < keeper")), ("sole", F.expr("doc_id = keeper")))))
 
-    @F.pandas_udf("text string, n_lines long, n_dropped long")
-    def without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("text string, n_lines long, n_dropped long, n_sole long")
+    def without(texts: pd.Series, drops: pd.Series, soles: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, drop in zip(texts, drops):
+        for text, drop, sole in zip(texts, drops, soles):
             lines = (text or "").split("\n")
             if drop is None:
-                rows.append((text, len(lines), 0))
+                rows.append((text, len(lines), 0, 0))
                 continue
             gone = {bytes(k) for k in drop}
-            kept = [x for x in lines if line_key(x, min_length) not in gone]
-            rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+            own = [line_key(x, min_length) for x in lines]
+            kept = [x for x, k in zip(lines, own) if k not in gone]
+            rows.append(("\n".join(kept) if gone else text, len(lines), len(lines) - len(kept), len({bytes(k) for k in sole} & {*own})))
+        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped", "n_sole"])
 
     # Spark would run a deterministic function once for the result and again for a filter on it.
     without = without.asNondeterministic()
-    drops = drops.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys"))
-    joined = docs.join(drops, docs["doc_id"] == drops["_id"], "left").withColumn("_kept", without("text", "_keys"))
-    kept = [F.col("_kept.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*kept, "_kept.n_lines", "_kept.n_dropped")
+    drops = drops.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys"), F.col("sole").alias("_sole"))
+    joined = docs.join(drops, docs["doc_id"] == drops["_id"], "left").withColumn("_kept", without("text", "_keys", "_sole"))
+    kept = [F.col("_kept.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped", "n_sole")]
+    return joined.select(*kept, "_kept.n_lines", "_kept.n_dropped", "_kept.n_sole")
 
 
 def deduplicated_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
