@@ -40,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the largest doc_id of each group of near copies (5-word n-grams, similarity of 0.8 or more).
 
     Members that hold repeated lines which stand nowhere else (``n_sole``) are kept in its place, so that no such line is lost.
+    Rows are told apart by doc_id and text: repeated rows are kept once, and a row without a doc_id goes if its group has another member.
     """
     small_batches(spark)
-    rows = docs.withColumn("_row", F.col("doc_id"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
     groups = groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).distinct()
     sole = F.col("n_sole") if "n_sole" in docs.columns else F.lit(0)
@@ -52,7 +53,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     best = best.groupBy("_group").agg(F.collect_list("best").alias("all"), F.max("best.sole").alias("most"))
     kept = best.select("most", F.explode("all").alias("best")).where("best.sole > 0 or most = 0").select("best._row")
     copies = members.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*(c for c in docs.columns if c != "n_sole"))
+    repeated = members.groupBy("_row").count().where("count > 1").select("_row")
+    left = rows.join(copies, "_row", "left_anti")
+    if not repeated.isEmpty():
+        left = left.join(repeated, "_row", "left_anti").unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(*(c for c in docs.columns if c != "n_sole"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

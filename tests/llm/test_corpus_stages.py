@@ -24,3 +24,11 @@ def test_repeated_lines_survive_line_and_near_copy_stages(spark):
 def test_largest_document_of_near_copies_stays(spark):
     body = prose(3, 200)
     assert {*after_both(spark, docs(spark, [body, f"{body} a", f"{body} b", prose(4)]))} == {3, 4}
+
+
+def test_one_row_of_each_group_stays_for_repeated_and_missing_ids(spark):
+    one, two, three = prose(5, 200), prose(6, 200), prose(7, 200)
+    rows = [(1, one), (1, one), (1, f"{one} a"), (None, f"{one} b"), (None, two), (None, f"{two} a"), (None, f"{two} a"), (2, three), (2, prose(8))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.text[:40]) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, one[:40]), (None, two[:40]), (2, three[:40]), (2, prose(8)[:40])], key=str)
