@@ -152,6 +152,9 @@ def test_staged_load_leaves_no_staging(spark, sf_mid):
     assert rows and not any(r.staging_left for r in rows)
     users = [r.target_rows for r in rows if r.dataset == "users"]
     assert users == sorted(users)
+    ratings = [r for r in rows if r.dataset == "ratings"]
+    assert [r.status for r in ratings] == ["loaded", "loaded"]
+    assert [r.target_rows for r in ratings] == [ratings[0].rows, ratings[0].rows + ratings[1].rows]
 
 
 def test_gold_user_loads_refuse_bad_batches(spark):

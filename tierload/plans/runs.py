@@ -148,23 +148,28 @@ def weekly_run_job(
 def staged_load_job(
     spark: SparkSession, data_dir: str, drops: tuple[date, ...] = (PREVIOUS_RUN_DATE, RUN_DATE)
 ) -> DataFrame:
-    """Gold dimension loads of consecutive drops through per-run staging.
+    """Gold loads of consecutive weekly drops through per-run staging: both dimensions, then the week's ratings by way of silver.
 
     Per drop and dataset: the load's status and rows, the target's rows afterwards, and whether any
     staging folder was left behind (it should not be once a load finished).
     """
-    from tierload.plans.warehouse import read_gold_movies, read_gold_users
+    from tierload.plans.warehouse import read_gold_movies, read_gold_ratings, read_gold_users
 
     use_utc(spark)
     wh = Warehouse(new_work_dir(spark, "staged-load"))
     ensure_tables(spark, wh)
+    feed = read_feed(spark, data_dir, "ratings")
     out = []
     for drop in drops:
         run_id = new_run_id()
         t = as_utc(drop)
+        week = (t - timedelta(days=7), t)
         movies = load_gold_movies(spark, wh, movies_for_run(spark, data_dir, drop), t, run_id)
         users = load_gold_users(spark, wh, users_for_run(spark, data_dir, drop), t, t, run_id)
-        for name, result, target in (("movies", movies, read_gold_movies), ("users", users, read_gold_users)):
+        load_silver_ratings(spark, wh, feed, *week, t)
+        ratings = load_gold_ratings(spark, wh, gold_ratings_batch(spark, wh, *week), t, run_id)
+        loads = (("movies", movies, read_gold_movies), ("users", users, read_gold_users), ("ratings", ratings, read_gold_ratings))
+        for name, result, target in loads:
             left = path_exists(spark, wh.staging(run_id, name))
             out.append((drop, name, result.status, result.rows, target(spark, wh).count(), left))
         delete_own_path(spark, wh.path("staging", run_id))
