@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierload.session import new_work_dir
 
@@ -35,6 +36,21 @@ def store(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def different_texts() -> Column:
+    """About how many different texts there are; copies do not add to it."""
+    return F.approx_count_distinct(F.coalesce("text", F.lit("")), 0.02)
+
+
+def in_share(share: Column) -> Column:
+    """Whether a row's text belongs to a share (0 to 1) of all different texts, chosen by hash. All copies of a text are treated alike."""
+    return F.xxhash64("text") / F.lit(2.0**64) + 0.5 <= share
+
+
+def sample_texts(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Those of ``rows`` that hold one of about ``max_rows`` different texts, with all copies."""
+    return rows.where(in_share(F.lit(max_rows / max(1, rows.agg(different_texts()).first()[0]))))
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string

@@ -16,11 +16,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import WordTable, map_rows, read_table, store
+from tierload.llm.common import WordTable, different_texts, in_share, map_rows, read_table, store
 
 BUCKETS = 4096
-#: The text model is fitted on at most so many documents, chosen by hash.
+#: The text model is fitted on about so many different texts at most, in equal parts for each language, chosen by hash.
 TRAINING_ROWS = 10_000
+#: But with many languages, on so many of each.
+TEXTS_OF_EACH = 50
 #: A text counts as so many independent words at most, so that other evidence is heard.
 WORDS_HEARD = 20
 PRIOR_ROWS = 10.0
@@ -51,20 +53,28 @@ def endings(text: str | None) -> np.ndarray:
 
 
 def fit_text_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> TextModel:
-    """Word endings by language from at most ``max_rows`` rows of (text, lang); rows without a language are ignored."""
+    """Word endings by language from about ``max_rows`` different texts of (text, lang); rows without a language are ignored.
+
+    Every language of the table is known, however rare.
+    """
 
     def count(languages, texts):
         for language, text in zip(languages, texts):
             buckets, n = np.unique(endings(text), return_counts=True)
             yield [language] * len(buckets), buckets, np.minimum(n, 20)
 
-    rows = labelled.where("lang is not null").select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(max_rows)
-    counts = map_rows(rows, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect()
-    languages = tuple(sorted({r["lang"] for r in counts}))
+    rows = labelled.where("lang is not null").select("lang", "text")
+    texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(different_texts().alias("n")).collect()}
+    if not texts:
+        return TextModel(("und",), np.zeros((BUCKETS, 1)))
+    languages = tuple(sorted(texts))
+    part = max(TEXTS_OF_EACH, max_rows // len(languages))
+    shares = F.create_map(*(F.lit(x) for language, n in texts.items() for x in (language, part / n)))
+    sample = rows.where(in_share(shares[F.col("lang")])).distinct()
     table = np.full((BUCKETS, len(languages)), 0.5)
-    for r in counts:
+    for r in map_rows(sample, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect():
         table[r["bucket"], languages.index(r["lang"])] += r["n"]
-    return TextModel(languages, np.log(table / table.sum(0))) if languages else TextModel(("und",), np.zeros((BUCKETS, 1)))
+    return TextModel(languages, np.log(table / table.sum(0)))
 
 
 def text_evidence(text: str | None, model: TextModel) -> list[float]:
