@@ -11,3 +11,13 @@ def test_rare_languages_are_known(spark):
     model = language.fit_text_model(spark.createDataFrame(rows, "lang string, text string"), max_rows=20)
     assert model.languages == ("de", "en")
     assert language.text_evidence(GERMAN, model)[0] == 0
+
+
+def test_texts_in_other_languages_go_and_short_ones_stay(spark):
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw"
+    letters = "xkq wvzj pqlm zzrt bnmk qwpo tyxz vbnq lkjh gfds"
+    texts = [*((ENGLISH, "en"), (GERMAN, "de")) * 20, (polish, "en"), (letters, "de"), ("the king", "en"), ("die Wohnung", "de"), ("the king Xerxes", "en")]
+    table = spark.createDataFrame([(i, t, lang, "s") for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    model = language.fit_text_model(table.where("doc_id < 40"))
+    found = {r.doc_id: r for r in language.identify_languages(language.document_evidence(table, model), model.languages).collect()}
+    assert [(found[i].language, found[i].kept) for i in range(40, 45)] == [("und", False), ("und", False), ("en", True), ("de", True), ("en", True)]

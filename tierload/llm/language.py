@@ -1,6 +1,6 @@
 """Language identification by Bayesian fusion of several kinds of evidence.
 
-A text's word endings give a likelihood for each language. To it come the language that the document declares, and a prior for its
+A text's word endings give a likelihood for each language of the collection, and one for any other language, in which all endings are as likely. To it come the language that the document declares, and a prior for its
 host. Both are learnt by grouped aggregation over all rows: how often each declaration goes with each language, and
 which languages each host, address suffix and the whole collection use, where a small host leans on its suffix and a small suffix on the whole.
 """
@@ -23,6 +23,10 @@ BUCKETS = 4096
 TRAINING_ROWS = 10_000
 #: But with many languages, on so many of each.
 TEXTS_OF_EACH = 50
+#: The share of words in any text, such as names, whose endings say nothing of its language.
+STRANGE_WORDS = 0.1
+#: What stands for a language that the collection does not have.
+UNKNOWN = "und"
 #: A text counts as so many independent words at most, so that other evidence is heard.
 WORDS_HEARD = 20
 PRIOR_ROWS = 10.0
@@ -34,7 +38,7 @@ DECLARED = re.compile(r"<html[^>]*?\blang\s*=\s*[\"']?([a-z]{2})", re.IGNORECASE
 
 class TextModel(NamedTuple):
     languages: tuple[str, ...]
-    log_odds: np.ndarray  # buckets x languages
+    log_odds: np.ndarray  # buckets x (languages and any other language)
 
 
 def ending(chunk: bytes) -> int:
@@ -55,7 +59,8 @@ def endings(text: str | None) -> np.ndarray:
 def fit_text_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> TextModel:
     """Word endings by language from about ``max_rows`` different texts of (text, lang); rows without a language are ignored.
 
-    Every language of the table is known, however rare.
+    Every language of the table is known, however rare. A language gives endings that it has not shown as much weight as it has shown
+    different ones.
     """
 
     def count(languages, texts):
@@ -66,22 +71,25 @@ def fit_text_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> TextMo
     rows = labelled.where("lang is not null").select("lang", "text")
     texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(different_texts().alias("n")).collect()}
     if not texts:
-        return TextModel(("und",), np.zeros((BUCKETS, 1)))
+        return TextModel((UNKNOWN,), np.repeat([[0.0, -1.0]], BUCKETS, 0))
     languages = tuple(sorted(texts))
     part = max(TEXTS_OF_EACH, max_rows // len(languages))
     shares = F.create_map(*(F.lit(x) for language, n in texts.items() for x in (language, part / n)))
     sample = rows.where(in_share(shares[F.col("lang")])).distinct()
-    table = np.full((BUCKETS, len(languages)), 0.5)
+    table = np.zeros((BUCKETS, len(languages)))
     for r in map_rows(sample, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect():
         table[r["bucket"], languages.index(r["lang"])] += r["n"]
-    return TextModel(languages, np.log(table / table.sum(0)))
+    different = np.maximum((table > 0).sum(0), 1)
+    likely = (table + different / BUCKETS) / (table.sum(0) + different)
+    likely = (1 - STRANGE_WORDS) * likely + STRANGE_WORDS / BUCKETS
+    return TextModel(languages, np.log(np.column_stack([likely, np.full(BUCKETS, 1 / BUCKETS)])))
 
 
 def text_evidence(text: str | None, model: TextModel) -> list[float]:
-    """The log-likelihood of the text in each language, up to a constant; all 0 for a text without words."""
+    """The log-likelihood of the text in each language and in any other, up to a constant; all 0 for a text without words."""
     found = endings(text)
     if not len(found):
-        return [0.0] * len(model.languages)
+        return [0.0] * model.log_odds.shape[1]
     total = model.log_odds[found].sum(0) * min(1.0, WORDS_HEARD / len(found))
     return (total - total.max()).tolist()
 
@@ -103,9 +111,9 @@ def probabilities(log: Column) -> Column:
     return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
 
 
-def usage(rows: DataFrame, by: list[str], languages: tuple[str, ...]) -> DataFrame:
-    """For each value of ``by`` the expected number of its rows in each language, as an array."""
-    counts = [F.sum(F.col("share")[i]) for i in range(len(languages))]
+def usage(rows: DataFrame, by: list[str], size: int) -> DataFrame:
+    """For each value of ``by`` the expected number of its rows in each of ``size`` languages, as an array."""
+    counts = [F.sum(F.col("share")[i]) for i in range(size)]
     return rows.groupBy(*by).agg(F.array(*counts).alias("used"))
 
 
@@ -119,14 +127,14 @@ def identify_languages(evidence: DataFrame, languages: tuple[str, ...]) -> DataF
     """``evidence`` plus ``language``, ``probability`` and ``kept``.
 
     It needs columns text_log (array from ``text_evidence``), declared, suffix and host; null or unknown values are evidence of their own kind
-    for declarations and say nothing for hosts beyond what all such rows say. Rows in no language with a probability of at least one half,
-    and rows without words, are not kept.
+    for declarations and say nothing for hosts beyond what all such rows say. Rows in none of ``languages`` with a probability of at least
+    one half, and rows without words, are not kept. ``language`` is "und" where another language is the most likely.
     """
-    size = len(languages)
+    size = len(languages) + 1
     known = evidence.withColumn("share", probabilities(F.col("text_log")))
     known = known.withColumn("declared", F.when(F.lower("declared").isin(*languages), F.lower("declared")).otherwise("other"))
     known = known.withColumn("suffix", F.coalesce("suffix", F.lit(""))).withColumn("host", F.coalesce("host", F.lit("")))
-    grouped = store(usage(known, ["declared", "suffix", "host"], languages), "language-use")
+    grouped = store(usage(known, ["declared", "suffix", "host"], size), "language-use")
 
     def summed(by: list[str], name: str) -> DataFrame:
         return grouped.groupBy(*by).agg(F.array(*(F.sum(F.col("used")[i]) for i in range(size))).alias(name))
@@ -138,7 +146,7 @@ def identify_languages(evidence: DataFrame, languages: tuple[str, ...]) -> DataF
     by_host = summed(["suffix", "host"], "used").join(by_suffix, "suffix").select("suffix", "host", blend(F.col("used"), F.col("wider")).alias("prior"))
     # How likely each language's rows are to declare each value: at most one row per language and one for the rest.
     declared = {r["declared"]: r["used"] for r in summed(["declared"], "used").collect()}
-    says = {d: [float(np.log((declared.get(d, [0.0] * size)[i] + 1) / (whole[i] + size + 1))) for i in range(size)] for d in (*languages, "other")}
+    says = {d: [float(np.log((declared.get(d, [0.0] * size)[i] + 1) / (whole[i] + size))) for i in range(size)] for d in (*languages, "other")}
     said = F.coalesce(*(F.when(F.col("declared") == d, F.array(*map(F.lit, logs))) for d, logs in says.items()))
 
     joined = known.join(by_host, ["suffix", "host"], "left")
@@ -146,12 +154,12 @@ def identify_languages(evidence: DataFrame, languages: tuple[str, ...]) -> DataF
     joined = joined.withColumn("posterior", probabilities(log))
     best = F.array_max("posterior")
     position = F.array_position("posterior", best).cast("int")
-    heard = (F.array_min("text_log") < 0) | F.lit(size == 1)
+    heard = F.array_min("text_log") < 0
     return joined.select(
         *evidence.columns,
-        F.element_at(F.array(*map(F.lit, languages)), position).alias("language"),
+        F.element_at(F.array(*map(F.lit, (*languages, UNKNOWN))), position).alias("language"),
         best.alias("probability"),
-        (heard & (best >= MIN_PROBABILITY)).alias("kept"),
+        (heard & (best >= MIN_PROBABILITY) & (position <= len(languages))).alias("kept"),
     )
 
 
