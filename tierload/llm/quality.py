@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import WordTable, map_rows, read_table, store
+from tierload.llm.common import WordTable, map_rows, read_table, sample_texts, store
 
 BUCKETS = 1024
-#: The linear scorer is fitted on at most so many documents, chosen by hash.
+#: The linear scorer is fitted on about so many different texts at most, chosen by hash.
 TRAINING_ROWS = 10_000
 ABSTAIN = -1
 #: The bucket that holds the share of words equal to the one before; shapes use the others.
@@ -124,7 +124,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 400, ridge: float = 1e
 
 
 def fit_quality(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Learn from ``docs`` (text) without any given labels. The votes on all documents count; at most ``max_rows`` train the scorer."""
+    """Learn from ``docs`` (text) without any given labels. The votes on all documents count; about ``max_rows`` different texts at most train the scorer."""
 
     def votes(texts):
         yield ["".join("01-"[v] for v in describe(t)[0]) for t in texts],
@@ -140,7 +140,7 @@ def fit_quality(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityModel:
         used = [np.flatnonzero(s) for _, s in found]
         yield [good.get("".join("01-"[v] for v in own), 0.5) for own, _ in found], used, [s[u] for u, (_, s) in zip(used, found)]
 
-    sample = store(docs.select("text").orderBy(F.xxhash64("text")).limit(max_rows), "quality-sample")
+    sample = store(sample_texts(docs.select("text"), max_rows).distinct(), "quality-sample")
     rows = map_rows(sample, examples, "good double, buckets array<int>, shares array<double>").toPandas()
     x = np.zeros((len(rows), BUCKETS), "f4")
     for i, (buckets, shares) in enumerate(zip(rows.buckets, rows.shares)):

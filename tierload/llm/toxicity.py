@@ -17,9 +17,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import WordTable, map_rows, read_table, store
+from tierload.llm.common import WordTable, map_rows, read_table, sample_texts, store
 
-#: The model is fitted on at most so many labelled documents, chosen by hash.
+#: The model is fitted on about so many different labelled texts at most, chosen by hash.
 TRAINING_ROWS = 20_000
 PREFIXES = (4, 5, 6)
 #: Log-likelihood ratio that an entry of the lexicon needs: about six toxic documents that hold it and no clean one.
@@ -103,10 +103,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[flo
 def fit_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from rows (text, toxic 0/1); null labels are ignored and equal texts count once.
 
-    At most ``max_rows`` rows are used. Without any toxic row every text scores low.
+    About ``max_rows`` different texts are used at most. Without any toxic row every text scores low.
     """
     rows = labelled.where("toxic is not null").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
-    rows = store(rows.orderBy(F.xxhash64("text"), "toxic").limit(max_rows).dropDuplicates(["text"]), "toxicity-sample")
+    rows = store(sample_texts(rows, max_rows).groupBy("text").agg(F.min("toxic").alias("toxic")).select("toxic", "text"), "toxicity-sample")
     n = {bool(r["toxic"]): r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = n.get(True, 0), n.get(False, 0)
     if not toxic or not clean:
