@@ -30,6 +30,8 @@ MARKS = b".,;:!?\"'()[]{}-_/\\`~@^+="
 COMMON_WORDS = 40
 #: A word is common only if so large a share of the texts hold it.
 COMMON_SHARE = 0.1
+#: Words of a language that a task counts before it drops those far below that share.
+HELD_WORDS = 100_000
 #: A language needs so many different texts for a reference.
 REFERENCE_TEXTS = 20
 #: Histograms of texts with fewer characters, or fewer words, are not compared.
@@ -108,7 +110,7 @@ def plain_word(chunk: bytes) -> bytes:
     return chunk.strip(MARKS).lower()
 
 
-PLAIN = WordTable(plain_word)
+PLAIN = WordTable(plain_word, 150_000)
 
 
 class References(NamedTuple):
@@ -139,8 +141,8 @@ def common_words(docs: DataFrame, size: int = COMMON_WORDS) -> dict[str | None,
                 texts[lang] += 1
                 words = held.setdefault(lang, Counter())
                 words.update({*map(PLAIN.__getitem__, {*text.encode("utf-8", "replace").split()})})
-                if len(words) > 500_000:
-                    held[lang] = Counter({w: n for w, n in words.items() if n > 1})
+                if len(words) > HELD_WORDS:
+                    held[lang] = Counter({w: n for w, n in words.items() if n >= COMMON_SHARE / 4 * texts[lang]})
         rows = [(lang, w, n) for lang, words in held.items() for w, n in words.items() if w and n >= COMMON_SHARE / 4 * texts[lang]]
         yield to_batch([*rows, *((lang, b"", n) for lang, n in texts.items())], arrow)
 
