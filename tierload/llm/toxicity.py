@@ -100,6 +100,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[flo
     return float(w[0] / scale), float(w[1] - w[0] * centre / scale)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Rows (text, toxic) of about ``max_rows`` different labelled texts at most, chosen by hash, from docs (doc_id, text) and labels (doc_id, toxic).
+
+    Ids and hashes alone are joined. Those chosen are few, as ``max_rows`` bounds them, so they go to every task and only their texts move.
+    """
+    hashed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    keys = hashed.select("doc_id", "text_hash").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    keys = store(keys.groupBy("text_hash").agg(F.min("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")), "labelled-texts")
+    chosen = keys.where(F.col("text_hash") / F.lit(2.0**64) + 0.5 <= max_rows / max(1, keys.count()))
+    return hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "toxic")
+
+
 def fit_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from rows (text, toxic 0/1); null labels are ignored and equal texts count once.
 
@@ -162,5 +174,5 @@ def toxic_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scores = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    scores = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
