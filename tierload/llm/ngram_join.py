@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import WordTable, map_rows, read_table, small_table, store
+from tierload.llm.common import ROWS_PER_BATCH, WordTable, map_rows, read_table, small_table, store
 from tierload.llm.components import connected_components
 
 #: An n-gram is widely shared if so many documents are seen to hold it. Only the most shared ones are told to every task; which ones
@@ -127,7 +127,16 @@ def survey(docs: DataFrame, size: int, similar: Similarity) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), run, "kind string, a long, b long, c long")
 
 
-def cheapest_boundary(costs: dict[int, tuple[int, int]], similar: Similarity) -> int:
+def list_entries(sets: int, entries: int, size: int, scale: float, similar: Similarity) -> float:
+    """About how many entries the lists of so many sets' front n-grams hold in the whole table.
+
+    ``entries`` counts them within batches, where each set meets itself and, of those that share the n-gram, one in ``scale``.
+    """
+    own = sets * similar.front(size)
+    return own + (entries - own) * scale
+
+
+def cheapest_boundary(costs: dict[int, tuple[int, float]], similar: Similarity) -> int:
     """The largest size of small sets, so that enumerated pairs of small sets and list entries of large ones are fewest together."""
     total = {0: sum(entries for _, entries in costs.values())}
     pairs = scanned = 0
@@ -182,11 +191,16 @@ def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarr
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
     """Rows (node, size, parities, shingles, bits0 to bits7) with the set itself in binary form, for documents (node, text).
 
-    The eight whole numbers hold the parities of 512 bins, for a first look at pairs.
+    The eight whole numbers hold the parities of 512 bins, for a first look at pairs. Texts whose id
+    belongs to another text too are told apart by the set, and rows repeated within a batch count once.
     """
 
     def run(nodes, texts):
-        sets = [shingle_set(t, size) for t in texts]
+        found = {}
+        for node, text in zip(nodes, texts):
+            if node not in found and set_id(s := shingle_set(text, size)) == node:
+                found[node] = s
+        nodes, sets = [*found], [*found.values()]
         odd = np.array([np.bincount(s & 511, minlength=512) & 1 for s in sets], bool).reshape(-1, 512)
         yield nodes, [*map(len, sets)], [*map(parities, sets)], [s.tobytes() for s in sets], *np.packbits(odd, axis=1).view("i8").T
 
@@ -260,7 +274,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rows = seen.where("kind = 'doc'").select(F.col("a").alias("doc_id"), F.col("b").alias("node"), F.col("c").alias("n_shingles"))
     common = seen.where("kind = 'common'").groupBy("a").agg(F.sum("b").alias("docs")).where(F.col("docs") >= COMMON_DOCUMENTS)
     common = common.orderBy(F.desc("docs"), "a").limit(COMMON_LIMIT).select("a").toPandas()["a"].to_numpy("i8")
-    costs = {r["a"]: (r["d"], r["e"]) for r in seen.where("kind = 'cost'").groupBy("a").agg(F.sum("b").alias("d"), F.sum("c").alias("e")).collect()}
+    scale = max(1.0, rows.count() / ROWS_PER_BATCH)
+    costs = {r["a"]: (r["d"], list_entries(r["d"], r["e"], r["a"], scale, similar)) for r in seen.where("kind = 'cost'").groupBy("a").agg(F.sum("b").alias("d"), F.sum("c").alias("e")).collect()}
 
     entries = signatures(docs, size, similar, common, cheapest_boundary(costs, similar)).repartition("sig")
     shared = entries.groupBy("sig").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.max(F.col("n") + F.col("place")).alias("most"))
@@ -270,7 +285,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = nodes.join(lists.select("node").distinct(), "node").select("node", F.col("doc_id").alias("_id"))
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).dropDuplicates(["node"])
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("node", "text")
     components = connect(lists, store(sets_of(texts, size), "shared-sets"), similar)
 
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
