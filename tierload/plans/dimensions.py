@@ -93,6 +93,27 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold_movies(spark, wh)
 
 
+def movie_changes(silver_movies: DataFrame) -> DataFrame:
+    """Every insert and real change that loading the drops in order makes to the type 1 movie dimension.
+
+    A movie's row before a load is that of the latest accepted drop that carried it, so one window per movie finds what a load changed,
+    though the dimension itself keeps no past. ``changed_columns`` names the columns of an update that differ, null equal to null only.
+    """
+    values = ["movie_title", "release_date", "imdb_url", "primary_genre"]
+    before = F.lag(F.struct(*values)).over(Window.partitionBy("item_id").orderBy(DROP_COLUMN))
+    rows = accepted_movie_batches(silver_movies).withColumn("_before", before)
+    changed = F.concat_ws(",", *(F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values))
+    insert = F.col("_before").isNull()
+    rows = rows.withColumn("changed_columns", F.when(~insert, changed)).where(insert | (F.col("changed_columns") != ""))
+    return rows.select(DROP_COLUMN, "item_id", F.when(insert, "insert").otherwise("update").alias("change"), "changed_columns", *values)
+
+
+def movie_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of the movie dimension, for copies that follow it."""
+    use_utc(spark)
+    return movie_changes(clean_movies(read_feed(spark, data_dir, "movies")))
+
+
 def gold_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 user history after every user drop in order, refused drops skipped.
 

@@ -66,6 +66,11 @@ def write_months(df: DataFrame, root: str, column: str = "month", sort_by: str |
     )
 
 
+def append_months(df: DataFrame, root: str, column: str = "month", sort_by: str = "timestamp") -> None:
+    """Add rows to their partitions as new files; stored files stay as they are."""
+    df.hint("rebalance", column).sortWithinPartitions(column, sort_by).write.mode("append").partitionBy(column).parquet(root)
+
+
 def sink_month_append(
     spark: SparkSession,
     batch: DataFrame,
@@ -101,7 +106,7 @@ def sink_month_append(
         )
         same = [new[c].eqNullSafe(stored[c]) for c in cols]
         new = new.join(stored, same, "left_anti")
-    new.hint("rebalance", column).sortWithinPartitions(column, ts_col).write.mode("append").partitionBy(column).parquet(root)
+    append_months(new, root, column, ts_col)
     return months
 
 
