@@ -10,7 +10,7 @@ from tierload.plans.replay import Schedule
 from tierload.plans.silver import clean_movies, read_feed
 from tierload.plans.warehouse import Warehouse, read_gold_ratings
 from tierload.session import new_work_dir
-from tierload.sources.storage import list_partition_values, partition_files
+from tierload.sources.published import published
 
 
 @pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
@@ -28,7 +28,7 @@ def test_repair_loads_lost_ratings_once(spark, sf_small):
     backfill.backfill_gold(spark, wh, feed, Schedule(last_drop=backfill.LAST_DROP))
     before = norm_rows(read_gold_ratings(spark, wh).collect())
     root = wh.gold("ratings")
-    files = {m: partition_files(spark, root, "month", m) for m in list_partition_values(spark, root, "month")}
+    files = published(spark, root).parts
     missing = norm_rows(reconcile.missing_ratings(feed, read_gold_ratings(spark, wh)).where("ratings is null").select("user_id", "item_id", "timestamp", "rating").collect())
     logged = spark.read.parquet(wh.silver_log).count()
     assert reconcile.repair_facts(spark, wh, feed, datetime(2001, 7, 2)) == len(missing) > 0
@@ -38,7 +38,7 @@ def test_repair_loads_lost_ratings_once(spark, sf_small):
     assert after.count() == after.select("user_id", "item_id", "timestamp").distinct().count()
     gained = {r.month for r in after.where("repaired").select("month").distinct().collect()}
     for month, stored in files.items():
-        now = partition_files(spark, root, "month", month)
+        now = published(spark, root).parts[month]
         assert set(stored) <= set(now) and (month in gained) == (now != stored)
     quarantine = spark.read.parquet(wh.path("quarantine", "ratings"))
     assert quarantine.join(read_gold_ratings(spark, wh), ["user_id", "item_id", "timestamp"], "left_semi").count() == 0

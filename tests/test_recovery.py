@@ -24,7 +24,7 @@ def test_failed_movie_publish_keeps_the_old_table(spark, scratch, monkeypatch):
     wh, now = Warehouse(scratch), datetime(1998, 4, 5, tzinfo=UTC)
     load_gold_movies(spark, wh, _movie_batch(spark, range(5)), now)
     with monkeypatch.context() as m:
-        m.setattr(warehouse, "publish_version", lambda df, root: (_ for _ in ()).throw(OSError("disk full")))
+        m.setattr(warehouse, "publish", lambda *a, **k: (_ for _ in ()).throw(OSError("disk full")))
         with pytest.raises(OSError):
             load_gold_movies(spark, wh, _movie_batch(spark, [5]), now)
     assert read_gold_movies(spark, wh).count() == 5
@@ -37,7 +37,7 @@ def test_user_load_stopped_before_its_log_row_is_completed_by_a_rerun(spark, scr
     wh, now = Warehouse(scratch), datetime(1998, 4, 5, tzinfo=UTC)
     batch = spark.createDataFrame([(1, "F", 30, "writer", "01234")], "user_id long, gender string, age int, occupation string, zip_code string")
     with monkeypatch.context() as m:
-        m.setattr(warehouse, "watermark_append", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        m.setattr(warehouse, "append_log_rows", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
         with pytest.raises(OSError):
             load_gold_users(spark, wh, batch, now, now)
     assert load_gold_users(spark, wh, batch, now, now).status == "loaded"

@@ -22,8 +22,8 @@ from tierload.plans.warehouse import (
 )
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.load_log import seed_log
-from tierload.sources.sinks import write_months
-from tierload.sources.storage import delete_own_path, publish_version
+from tierload.sources.published import publish
+from tierload.sources.storage import delete_own_path
 from tierload.specs import (
     DROP_COLUMN,
     GOLD_USER_SCHEMA,
@@ -86,7 +86,7 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = check_batch(staged, MOVIE_KEY, not_null={"null_title": "movie_title"})
     if broken:
         raise ValueError(f"replayed movie dimension breaks its constraints: {broken}")
-    publish_version(staged, wh.gold("movies"))
+    publish(staged, wh.gold("movies"))
     rows = _loaded_log_rows(accepted_movie_batches(silver), "movies", "release_date", mark_text)
     seed_log(rows, wh.silver_log)
     delete_own_path(spark, wh.path("staging", run_id))
@@ -125,7 +125,7 @@ def gold_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = new_run_id()
     silver = _staged(spark, wh, clean_users(read_feed(spark, data_dir, "users")), run_id, "silver_users")
     history = user_history(silver).withColumn("closed_on", closed_on(F.col("valid_to")))
-    write_months(history, wh.gold("users"), "closed_on")
+    publish(history, wh.gold("users"), "closed_on")
     rows = _loaded_log_rows(accepted_user_batches(silver), "users", "user_id", lambda c: c.cast("string"))
     seed_log(rows, wh.silver_log)
     delete_own_path(spark, wh.path("staging", run_id))

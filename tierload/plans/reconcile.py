@@ -14,11 +14,10 @@ from tierload.functions.time import month_key
 from tierload.plans.backfill import LAST_DROP, backfill_gold
 from tierload.plans.replay import Schedule
 from tierload.plans.silver import batch_stats, mark_string, read_feed, typed_ratings
-from tierload.plans.warehouse import Warehouse, new_run_id, read_gold_ratings
+from tierload.plans.warehouse import Warehouse, log_entry, new_run_id, read_gold_ratings, settle_log
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.files import scan_or_empty
-from tierload.sources.load_log import watermark_append
-from tierload.sources.sinks import append_months
+from tierload.sources.published import publish
 from tierload.sources.storage import delete_own_path
 from tierload.specs import DROP_COLUMN, GOLD_RATING_SCHEMA, RATING_COLUMNS, RATING_KEY, as_utc
 
@@ -83,8 +82,9 @@ def repair_facts(spark: SparkSession, wh: Warehouse, feed: DataFrame, load_time:
     n, top = batch_stats(found)
     if n:
         found.write.mode("append").parquet(wh.path("repairs", "ratings"))
-        append_months(found, wh.gold("ratings"))
-        watermark_append(spark, wh.silver_log, "ratings", mark_string(top), n, load_time)
+        log = [log_entry("ratings", mark_string(top), n, load_time)]
+        publish(found, wh.gold("ratings"), "month", log=log, sort_by="timestamp", add=True)
+        settle_log(spark, wh, "ratings")
     delete_own_path(spark, wh.path("staging", run_id))
     return n
 

@@ -174,7 +174,11 @@ def ratings_replay(assigned: DataFrame, refuse_repeated_keys: bool) -> DataFrame
     movie, instant) key is refused whole. The per-run table is broadcast: it has one row per
     scheduled run.
     """
-    bounds = run_bounds(assigned, refuse_repeated_keys)
+    return rows_of_runs(assigned, run_bounds(assigned, refuse_repeated_keys))
+
+
+def rows_of_runs(assigned: DataFrame, bounds: list[tuple[date, datetime | None]]) -> DataFrame:
+    """The rows that the given runs load, each run with the mark its rows must exceed."""
     if not bounds:
         return assigned.limit(0)
     table = assigned.sparkSession.createDataFrame(bounds, "run_start date, mark timestamp")

@@ -93,7 +93,8 @@ def run_once(
             silver[dataset] = LoadResult("stale", 0)
     status += [(d, "silver", silver[d].status, silver[d].rows) for d in DATASETS]
 
-    run_id = new_run_id()
+    # The same for every attempt of this interval, so that a rerun takes up what a failed one has staged.
+    run_id = f"{as_utc(interval_start):%Y%m%dT%H%M}-{as_utc(interval_end):%Y%m%dT%H%M}"
 
     def gold_step(dataset: str) -> LoadResult:
         if dataset == "movies":

@@ -7,16 +7,14 @@ Layout under ``root``::
     silver/movies, silver/users  cleaned snapshots, replaced each run
     silver/ratings/month=yyyy-MM month-filed ratings, touched months rewritten
     silver_log/                  load log of the silver-to-gold hop
-    gold/movies/version=...      type 1 dimension, one folder per publish; the newest complete one counts
-    gold/users/closed_on=...     type 2 history: 'open' holds current versions, one folder per close instant
-    gold/ratings/month=yyyy-MM   fact table by event month
-    staging/<run>/<dataset>      per-run staging, cleared after a successful publish
-
-Gold loads stage the batch, check it, merge it into a staged result, publish
-the result with a dynamic partition overwrite (or a whole-table overwrite for
-the small type 1 dimension), append to the log and only then clear staging;
-a failed publish can therefore be redone from staging. One writer per
-warehouse; readers may see a publish in progress.
+    gold/movies                  type 1 dimension
+    gold/users                   type 2 history by closed_on: 'open' holds current versions, one value per close instant
+    gold/ratings                 fact table by event month
+    staging/<run>/<dataset>      the staged batch of a load, cleared after it has succeeded
+
+Gold tables are published tables (``sources.published``): a load changes all its partitions at once, and readers see it whole or not at
+all. A load stages its batch first. If it stops anywhere, the same run takes up the staged batch with its load instant, publishes
+it if that hasn't happened yet, and appends the log row if it is missing. One writer per warehouse.
 """
 
 from __future__ import annotations
@@ -35,9 +33,10 @@ from tierload.operators.quality import check_batch
 from tierload.operators.watermark import latest_mark, watermark_filter
 from tierload.plans.silver import batch_stats, file_batch, mark_string, rating_batch
 from tierload.sources.files import scan_month_partitions, scan_or_empty
-from tierload.sources.load_log import watermark_append, watermark_read
-from tierload.sources.sinks import sink_month_append, sink_snapshot, write_months
-from tierload.sources.storage import delete_own_path, latest_version, path_exists, publish_version
+from tierload.sources.load_log import append_log_rows, watermark_append, watermark_read
+from tierload.sources.published import LogRow, publish, published, read_published
+from tierload.sources.sinks import sink_month_append, sink_snapshot
+from tierload.sources.storage import delete_own_path, list_partition_values, path_exists
 from tierload.specs import (
     GOLD_MOVIE_SCHEMA,
     GOLD_RATING_SCHEMA,
@@ -48,6 +47,7 @@ from tierload.specs import (
     SILVER_RATING_SCHEMA,
     USER_KEY,
     USER_TRACKED,
+    UTC,
     as_utc,
 )
 
@@ -113,42 +113,26 @@ def closed_on(valid_to: F.Column) -> F.Column:
 
 def ensure_tables(spark: SparkSession, wh: Warehouse) -> list[str]:
     """Create the empty gold tables that do not exist yet; safe to repeat. Returns those created."""
-    created = []
-    empties = {
-        "movies": (spark.createDataFrame([], GOLD_MOVIE_SCHEMA), None),
-        "users": (spark.createDataFrame([], USER_STORE_SCHEMA), "closed_on"),
-        "ratings": (spark.createDataFrame([], GOLD_RATING_SCHEMA), "month"),
-    }
-    for name, (df, part) in empties.items():
-        if path_exists(spark, wh.gold(name)):
-            continue
-        if name == "movies":
-            publish_version(df, wh.gold(name))
-            created.append(name)
-            continue
-        writer = df.write.mode("errorifexists")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(wh.gold(name))
-        created.append(name)
+    empties = {"movies": (GOLD_MOVIE_SCHEMA, None), "users": (USER_STORE_SCHEMA, "closed_on"), "ratings": (GOLD_RATING_SCHEMA, "month")}
+    created = [name for name in empties if published(spark, wh.gold(name)) is None]
+    for name in created:
+        schema, part = empties[name]
+        publish(spark.createDataFrame([], schema), wh.gold(name), part)
     return created
 
 
 def read_gold_movies(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The newest complete version of the movie dimension."""
-    return scan_or_empty(spark, latest_version(spark, wh.gold("movies")) or wh.gold("movies"), GOLD_MOVIE_SCHEMA)
+    return read_published(spark, wh.gold("movies"), GOLD_MOVIE_SCHEMA)
 
 
 def read_gold_users(spark: SparkSession, wh: Warehouse, current_only: bool = False) -> DataFrame:
     """The type 2 history; ``current_only`` reads just the ``open`` partition."""
-    df = scan_or_empty(spark, wh.gold("users"), USER_STORE_SCHEMA)
-    if current_only:
-        df = df.where(F.col("closed_on") == OPEN)
+    df = read_published(spark, wh.gold("users"), USER_STORE_SCHEMA, [OPEN] if current_only else None)
     return df.select(*GOLD_USER_SCHEMA.fieldNames())
 
 
 def read_gold_ratings(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return scan_or_empty(spark, wh.gold("ratings"), GOLD_RATING_SCHEMA)
+    return read_published(spark, wh.gold("ratings"), GOLD_RATING_SCHEMA)
 
 
 def read_silver_ratings(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -215,49 +199,79 @@ def load_silver_ratings(
 # ---------------------------------------------------------------- gold steps
 
 
-def _clear_stage(spark: SparkSession, wh: Warehouse, run_id: str, stage: str, own_run: bool) -> None:
-    """Remove this load's staging; the whole run folder when the load started the run itself."""
-    delete_own_path(spark, wh.path("staging", run_id) if own_run else stage)
+@dataclass(frozen=True)
+class Staged:
+    """The staged batch of a load. ``load`` names it: the same for every attempt of one run at one load instant."""
 
+    folder: str
+    batch: DataFrame
+    as_of: datetime
+    load_time: datetime
+    load: str
 
-def _publish_overwrite(
-    spark: SparkSession, staged: str, target: str, schema: T.StructType, part: str | None, sort_by: str | None = None
-) -> None:
-    df = spark.read.schema(schema).parquet(staged)
-    if part:
-        write_months(df, target, part, sort_by)
-    else:
-        df.write.mode("overwrite").parquet(target)
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
+
+
+def stage_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: DataFrame, as_of: datetime, load_time: datetime, run_id: str | None) -> Staged:
+    """Write the batch of a run's load, or take up the one that an earlier attempt of the run has left, with its instants."""
+    run_id = run_id or new_run_id()
+    folder = wh.staging(run_id, dataset)
+    left = [v for v in list_partition_values(spark, folder, "batch") if path_exists(spark, f"{folder}/batch={v}/_SUCCESS")]
+    name = left[0] if left else f"{(as_utc(as_of) - EPOCH) // MICROSECOND}-{(as_utc(load_time) - EPOCH) // MICROSECOND}"
+    path = f"{folder}/batch={name}"
+    if not left:
+        batch.write.mode("overwrite").parquet(path)
+    first, second = (EPOCH + int(n) * MICROSECOND for n in name.split("-"))
+    return Staged(folder, spark.read.schema(batch.schema).parquet(path), first, second, f"{run_id}-{name}")
 
-def _logged_since(spark: SparkSession, wh: Warehouse, dataset: str, instant: datetime) -> bool:
-    """Whether the gold log holds a row of ``dataset`` written at ``instant`` or later."""
-    log = watermark_read(spark, wh.silver_log).where(F.trim("dataset_name") == dataset)
-    top = log.agg(F.max("processing_time").cast("string")).first()[0]
-    return top is not None and as_utc(datetime.fromisoformat(top)) >= as_utc(instant)
+
+def log_entry(dataset: str, value: str | None, rows: int, load_time: datetime) -> LogRow:
+    return dataset, value, rows, as_utc(load_time).replace(tzinfo=None).isoformat()
+
+
+def settle_log(spark: SparkSession, wh: Warehouse, dataset: str) -> int:
+    """Append the newest publication's log rows unless the log holds them; returns how many were missing.
+
+    Each load calls it after publishing and before the next one publishes, so a load that stopped in between still gets its rows, once.
+    """
+    newest = published(spark, wh.gold(dataset))
+    if newest is None or not newest.log:
+        return 0
+    rows = [(name, value, n, datetime.fromisoformat(at)) for name, value, n, at in newest.log]
+    log = watermark_read(spark, wh.silver_log).where(F.col("processing_time").isin([F.lit(r[3]) for r in rows]))
+    held = {tuple(r) for r in log.collect()}
+    missing = [r for r in rows if r not in held]
+    append_log_rows(spark, wh.silver_log, missing)
+    return len(missing)
 
 
 def load_gold_movies(
-    spark: SparkSession, wh: Warehouse, batch: DataFrame, load_time: datetime, run_id: str | None = None
+    spark: SparkSession, wh: Warehouse, batch: DataFrame, load_time: datetime, run_id: str | None = None, before_switch=None
 ) -> LoadResult:
-    """Stage a silver movie batch, refuse it on a repeated key or missing title, type 1 merge, publish."""
-    own_run = run_id is None
-    run_id = run_id or new_run_id()
-    stage = wh.staging(run_id, "movies")
-    batch.select(*GOLD_MOVIE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{stage}/batch")
-    staged = spark.read.schema(GOLD_MOVIE_SCHEMA).parquet(f"{stage}/batch")
-    broken = check_batch(staged, MOVIE_KEY, not_null={"null_title": "movie_title"})
-    n, top = batch_stats(staged, "release_date")
+    """Stage a silver movie batch, refuse it on a repeated key or missing title, type 1 merge, publish, log."""
+    staged = stage_batch(spark, wh, "movies", batch.select(*GOLD_MOVIE_SCHEMA.fieldNames()), load_time, load_time, run_id)
+    settle_log(spark, wh, "movies")
+    broken = check_batch(staged.batch, MOVIE_KEY, not_null={"null_title": "movie_title"})
+    n, top = batch_stats(staged.batch, "release_date")
     if broken or n == 0:
-        _clear_stage(spark, wh, run_id, stage, own_run)
+        delete_own_path(spark, staged.folder)
         return LoadResult("rejected" if broken else "empty", 0, str(broken))
-    merge_scd1(read_gold_movies(spark, wh), staged, MOVIE_KEY).write.parquet(f"{stage}/merged")
-    publish_version(spark.read.schema(GOLD_MOVIE_SCHEMA).parquet(f"{stage}/merged"), wh.gold("movies"))
-    watermark_append(spark, wh.silver_log, "movies", mark_string(top), n, load_time)
-    _clear_stage(spark, wh, run_id, stage, own_run)
+    if not _is_published(spark, wh, "movies", staged):
+        merged = merge_scd1(read_gold_movies(spark, wh), staged.batch, MOVIE_KEY)
+        log = [log_entry("movies", mark_string(top), n, staged.load_time)]
+        publish(merged, wh.gold("movies"), load=staged.load, log=log, before_switch=before_switch)
+        settle_log(spark, wh, "movies")
+    delete_own_path(spark, staged.folder)
     return LoadResult("loaded", n)
 
 
+def _is_published(spark: SparkSession, wh: Warehouse, dataset: str, staged: Staged) -> bool:
+    newest = published(spark, wh.gold(dataset))
+    return newest is not None and newest.load == staged.load
+
+
 def load_gold_users(
     spark: SparkSession,
     wh: Warehouse,
@@ -266,45 +280,35 @@ def load_gold_users(
     load_time: datetime,
     run_id: str | None = None,
     current_start: datetime | None = None,
+    before_switch=None,
 ) -> LoadResult:
-    """Stage a silver user batch, refuse it on a repeated key or a long gender, type 2 merge, publish.
+    """Stage a silver user batch, refuse it on a repeated key or a long gender, type 2 merge, publish, log.
 
-    Only the ``open`` partition and the partition of versions closed at ``as_of`` are rewritten; closed
-    history is never read or rewritten. A load at or before the latest current version's start is
-    refused, since two versions of a key cannot start at one instant; this also makes replaying an
-    already published batch a no-op. ``current_start`` passes that latest start when the caller
-    already knows it.
+    Only the ``open`` partition and the partition of versions closed at ``as_of`` change; closed history is never read or
+    rewritten. A load at or before the latest current version's start is refused, since two versions of a key cannot start at one
+    instant, unless it completes the log of that very load. ``current_start`` passes that latest start when the caller already knows it.
     """
-    own_run = run_id is None
-    run_id = run_id or new_run_id()
-    stage = wh.staging(run_id, "users")
     cols = ["user_id", "gender", "age", "occupation", "zip_code"]
-    batch.select(*cols).write.mode("overwrite").parquet(f"{stage}/batch")
-    staged = spark.read.parquet(f"{stage}/batch")
-    stats = user_batch_stats(staged)
-    if stats["repeated"] or stats["long"] or stats["rows"] == 0:
-        _clear_stage(spark, wh, run_id, stage, own_run)
-        broken = stats["repeated"] or stats["long"]
-        return LoadResult("rejected" if broken else "empty", 0, str(stats) if broken else "")
-    current = read_gold_users(spark, wh, current_only=True)
-    latest = current_start if current_start is not None else current.agg(wall_clock(F.max("valid_from"))).first()[0]
-    if latest is not None and as_utc(latest) == as_utc(as_of) and not _logged_since(spark, wh, "users", as_of):
-        # Published by a load that stopped before its log row.
-        watermark_append(spark, wh.silver_log, "users", str(stats["top"]), stats["rows"], load_time)
-        _clear_stage(spark, wh, run_id, stage, own_run)
-        return LoadResult("loaded", stats["rows"])
-    if latest is not None and as_utc(latest) >= as_utc(as_of):
-        _clear_stage(spark, wh, run_id, stage, own_run)
-        return LoadResult("rejected", 0, f"load instant {as_of} is not after the current versions")
-    merged = merge_scd2(current, staged, USER_KEY, USER_TRACKED, as_of)
-    merged.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
-    merged = spark.read.schema(USER_STORE_SCHEMA).parquet(f"{stage}/merged")
-    # Current versions last: until they are replaced, a rerun merges the same batch again.
-    write_months(merged.where(F.col("closed_on") != OPEN), wh.gold("users"), "closed_on")
-    write_months(merged.where(F.col("closed_on") == OPEN), wh.gold("users"), "closed_on")
-    watermark_append(spark, wh.silver_log, "users", str(stats["top"]), stats["rows"], load_time)
-    _clear_stage(spark, wh, run_id, stage, own_run)
-    return LoadResult("loaded", stats["rows"])
+    staged = stage_batch(spark, wh, "users", batch.select(*cols), as_of, load_time, run_id)
+    settled = settle_log(spark, wh, "users")
+    stats = user_batch_stats(staged.batch)
+    broken = stats["repeated"] or stats["long"]
+    result = LoadResult("loaded", stats["rows"])
+    if broken or stats["rows"] == 0:
+        result = LoadResult("rejected" if broken else "empty", 0, str(stats) if broken else "")
+    elif not _is_published(spark, wh, "users", staged):
+        current = read_gold_users(spark, wh, current_only=True)
+        latest = current_start if current_start is not None else current.agg(wall_clock(F.max("valid_from"))).first()[0]
+        if latest is None or as_utc(latest) < staged.as_of:
+            merged = merge_scd2(current, staged.batch, USER_KEY, USER_TRACKED, staged.as_of)
+            log = [log_entry("users", str(stats["top"]), stats["rows"], staged.load_time)]
+            merged = merged.withColumn("closed_on", closed_on(F.col("valid_to")))
+            publish(merged, wh.gold("users"), "closed_on", staged.load, log, before_switch=before_switch)
+            settle_log(spark, wh, "users")
+        elif not settled or as_utc(latest) > staged.as_of:
+            result = LoadResult("rejected", 0, f"load instant {staged.as_of} is not after the current versions")
+    delete_own_path(spark, staged.folder)
+    return result
 
 
 def gold_ratings_batch(
@@ -336,47 +340,33 @@ def gold_ratings_batch(
 
 
 def load_gold_ratings(
-    spark: SparkSession,
-    wh: Warehouse,
-    batch: DataFrame,
-    load_time: datetime,
-    run_id: str | None = None,
+    spark: SparkSession, wh: Warehouse, batch: DataFrame, load_time: datetime, run_id: str | None = None, before_switch=None
 ) -> LoadResult:
-    """Stage a rating batch, refuse it on a repeated key, upsert it into the touched months only."""
-    own_run = run_id is None
-    run_id = run_id or new_run_id()
-    stage = wh.staging(run_id, "ratings")
-    batch.select("user_id", "item_id", "rating", "timestamp").withColumn("month", month_key("timestamp")).write.mode(
-        "overwrite"
-    ).parquet(f"{stage}/batch")
-    staged = spark.read.schema(GOLD_RATING_SCHEMA).parquet(f"{stage}/batch")
-    stats = fact_batch_stats(staged)
+    """Stage a rating batch, refuse it on a repeated key, upsert it into the touched months only, log."""
+    batch = batch.select("user_id", "item_id", "rating", "timestamp").withColumn("month", month_key("timestamp"))
+    staged = stage_batch(spark, wh, "ratings", batch, load_time, load_time, run_id)
+    settle_log(spark, wh, "ratings")
+    stats = fact_batch_stats(staged.batch)
+    result = LoadResult("loaded", stats["rows"])
     if stats["repeated"] or stats["rows"] == 0:
-        _clear_stage(spark, wh, run_id, stage, own_run)
-        return LoadResult("rejected" if stats["repeated"] else "empty", 0, str(stats) if stats["repeated"] else "")
-    upsert_months(spark, staged, wh.gold("ratings"), f"{stage}/merged", stats["months"])
-    watermark_append(spark, wh.silver_log, "ratings", mark_string(stats["top"]), stats["rows"], load_time)
-    _clear_stage(spark, wh, run_id, stage, own_run)
-    return LoadResult("loaded", stats["rows"])
+        result = LoadResult("rejected" if stats["repeated"] else "empty", 0, str(stats) if stats["repeated"] else "")
+    elif not _is_published(spark, wh, "ratings", staged):
+        log = [log_entry("ratings", mark_string(stats["top"]), stats["rows"], staged.load_time)]
+        upsert_months(spark, staged.batch, wh.gold("ratings"), stats["months"], load=staged.load, log=log, before_switch=before_switch)
+        settle_log(spark, wh, "ratings")
+    delete_own_path(spark, staged.folder)
+    return result
 
 
-def upsert_months(
-    spark: SparkSession, source: DataFrame, root: str, staged_path: str, months: list[str] | None = None
-) -> list[str]:
-    """Upsert facts on their key, reading and rewriting only the months the source touches.
+def upsert_months(spark: SparkSession, source: DataFrame, root: str, months: list[str] | None = None, **publication) -> list[str]:
+    """Upsert facts on their key, reading and rewriting only the months the source touches; all of them change at once.
 
-    The merged months are written to ``staged_path`` first and published from there, so the plan
-    never overwrites files it is reading and a failed publish can be redone.
+    ``publication`` goes to ``publish``.
     """
     if months is None:
         months = sorted(r[0] for r in source.select("month").distinct().collect())
-    hit = [m for m in months if path_exists(spark, f"{root}/month={m}")]
-    if hit:
-        target = scan_month_partitions(spark, root, hit, GOLD_RATING_SCHEMA)
-    else:
-        target = spark.createDataFrame([], GOLD_RATING_SCHEMA)
-    merge_fact(target, source, RATING_KEY, ["rating"]).write.parquet(staged_path)
-    _publish_overwrite(spark, staged_path, root, GOLD_RATING_SCHEMA, "month", sort_by="timestamp")
+    target = read_published(spark, root, GOLD_RATING_SCHEMA, months)
+    publish(merge_fact(target, source, RATING_KEY, ["rating"]), root, "month", sort_by="timestamp", **publication)
     return months
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -15,40 +14,20 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (one metadata call)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run (staging); never called on user paths."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
-def publish_version(df, root: str) -> str:
-    """Write a whole table as a new version beside the earlier ones; readers switch once it is complete.
-
-    A failed write leaves the earlier version in use. Earlier versions stay until whoever runs the store removes them.
-    """
-    spark = df.sparkSession
-    last = max([int(v.split("-")[0]) for v in list_partition_values(spark, root, "version")], default=0)
-    path = f"{root}/version={last + 1:010d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    return path
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete version of a table, or None before the first."""
-    for version in reversed(list_partition_values(spark, root, "version")):
-        if path_exists(spark, f"{root}/version={version}/_SUCCESS"):
-            return f"{root}/version={version}"
-    return None
-
-
 def list_partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``root`` (metadata only)."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     prefix = f"{column}="
@@ -62,7 +41,7 @@ def list_partition_values(spark: SparkSession, root: str, column: str) -> list[s
 
 def partition_files(spark: SparkSession, root: str, column: str, value: str) -> list[tuple[str, int]]:
     """``(file name, modification time)`` of the data files in one partition folder."""
-    fs, p = _fs(spark, f"{root}/{column}={value}")
+    fs, p = file_system(spark, f"{root}/{column}={value}")
     if not fs.exists(p):
         return []
     return sorted(

@@ -21,19 +21,18 @@ from tierload.operators.watermark import latest_mark
 from tierload.plans.replay import accepted_user_batches, user_history
 from tierload.plans.silver import clean_users, mark_string, typed_ratings
 from tierload.plans.warehouse import (
-    USER_STORE_SCHEMA,
     Warehouse,
     closed_on,
     ensure_tables,
-    new_run_id,
+    log_entry,
     read_gold_users,
+    settle_log,
     upsert_months,
 )
 from tierload.session import use_utc
 from tierload.sources.files import scan_or_empty
-from tierload.sources.load_log import append_log_rows, watermark_read
-from tierload.sources.sinks import write_months
-from tierload.sources.storage import delete_own_path
+from tierload.sources.load_log import watermark_read
+from tierload.sources.published import publish
 from tierload.specs import DROP_COLUMN, RATING_COLUMNS, RATING_KEY, UTC, as_utc
 
 
@@ -129,11 +128,9 @@ def load_rating_drops(
             .withColumn("month", month_key("timestamp"))
         )
         months = sorted({m for r in counts for m in r["months"]})
-        run_id = new_run_id()
-        upsert_months(spark, source, wh.gold("ratings"), f"{wh.staging(run_id, 'ratings')}/merged", months)
-        log = [("ratings", mark_string(r["top"]), int(r["records_loaded"]), load_time) for r in counts]
-        append_log_rows(spark, wh.silver_log, sorted(log, key=lambda x: x[1]))
-        delete_own_path(spark, wh.path("staging", run_id))
+        log = [log_entry("ratings", mark_string(r["top"]), int(r["records_loaded"]), load_time) for r in counts]
+        upsert_months(spark, source, wh.gold("ratings"), months, log=sorted(log, key=lambda x: x[1]))
+        settle_log(spark, wh, "ratings")
     clean.unpersist()
     return status, mark
 
@@ -148,6 +145,7 @@ def incremental_ratings(
     """
     use_utc(spark)
     ensure_tables(spark, wh)
+    settle_log(spark, wh, "ratings")
     state = {"mark": latest_mark(watermark_read(spark, wh.silver_log), "ratings")}
 
     def load(rows: DataFrame) -> None:
@@ -164,6 +162,7 @@ def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_ti
     set-based history builder as a full replay; only the ``open`` partition and the partitions of
     versions closed now are rewritten. Returns the newest version start afterwards.
     """
+    settle_log(spark, wh, "users")
     current = read_gold_users(spark, wh, current_only=True).persist()
     latest = current.agg(wall_clock(F.max("valid_from"))).first()[0]
     silver = clean_users(rows)
@@ -175,15 +174,10 @@ def load_user_drops(spark: SparkSession, wh: Warehouse, rows: DataFrame, load_ti
         F.count(F.lit(1)).alias("n"), F.max("user_id").alias("top")
     ).collect()
     if loaded:
-        run_id = new_run_id()
-        stage = wh.staging(run_id, "users")
-        history = user_history(silver, current=current)
-        history.withColumn("closed_on", closed_on(F.col("valid_to"))).write.parquet(f"{stage}/merged")
-        merged = spark.read.schema(USER_STORE_SCHEMA).parquet(f"{stage}/merged")
-        write_months(merged, wh.gold("users"), "closed_on")
-        log = [("users", str(r["top"]), int(r["n"]), load_time, r[DROP_COLUMN]) for r in loaded]
-        append_log_rows(spark, wh.silver_log, [x[:4] for x in sorted(log, key=lambda x: x[4])])
-        delete_own_path(spark, wh.path("staging", run_id))
+        history = user_history(silver, current=current).withColumn("closed_on", closed_on(F.col("valid_to")))
+        log = [log_entry("users", str(r["top"]), int(r["n"]), load_time) for r in sorted(loaded, key=lambda r: r[DROP_COLUMN])]
+        publish(history, wh.gold("users"), "closed_on", log=log)
+        settle_log(spark, wh, "users")
         latest = max(as_utc(r[DROP_COLUMN]) for r in loaded)
     silver.unpersist()
     current.unpersist()
