@@ -30,7 +30,7 @@ COMMON_LIMIT = 500_000
 #: Small sets never have more n-grams than this: the number of front pairs grows with the square of the size.
 SMALL_LIMIT = 64
 LEADER_ROUNDS = 6
-PAIRS_PER_ENTRY = 8
+PAIRS_PER_ENTRY = 2
 
 
 def hash_word(word: bytes) -> int:
@@ -189,7 +189,7 @@ def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarr
 
 
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """Rows (node, size, parities, shingles, bits0 to bits7) with the set itself in binary form, for documents (node, text).
+    """Rows (node, size, parities, text, bits0 to bits7) for documents (node, text). The text takes less room than the set, which is soon built again.
 
     The eight whole numbers hold the parities of 512 bins, for a first look at pairs. Texts whose id
     belongs to another text too are told apart by the set, and rows repeated within a batch count once.
@@ -199,23 +199,24 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
         found = {}
         for node, text in zip(nodes, texts):
             if node not in found and set_id(s := shingle_set(text, size)) == node:
-                found[node] = s
-        nodes, sets = [*found], [*found.values()]
+                found[node] = s, text
+        nodes, sets, texts = [*found], [s for s, _ in found.values()], [t for _, t in found.values()]
         odd = np.array([np.bincount(s & 511, minlength=512) & 1 for s in sets], bool).reshape(-1, 512)
-        yield nodes, [*map(len, sets)], [*map(parities, sets)], [s.tobytes() for s in sets], *np.packbits(odd, axis=1).view("i8").T
+        yield nodes, [*map(len, sets)], [*map(parities, sets)], texts, *np.packbits(odd, axis=1).view("i8").T
 
-    return map_rows(docs.select("node", "text"), run, "node long, size int, parities binary, shingles binary, " + ", ".join(f"{b} long" for b in BITS))
+    return map_rows(docs.select("node", "text"), run, "node long, size int, parities binary, text string, " + ", ".join(f"{b} long" for b in BITS))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """Those (a, b) pairs whose sets are similar. Parities sort out most others before whole sets are moved."""
+def verified(pairs: DataFrame, sets: DataFrame, size: int, similar: Similarity) -> DataFrame:
+    """Those (a, b) pairs whose sets are similar. Parities sort out most others before whole texts are moved."""
 
     def sift(a, b, size_a, size_b, first, second):
         keep = [i for i in range(len(a)) if similar.may_hold(first[i], second[i], size_a[i] + size_b[i])]
         yield [a[i] for i in keep], [b[i] for i in keep]
 
     def run(a, b, first, second):
-        keep = [similar.holds(np.frombuffer(x, "i8"), np.frombuffer(y, "i8")) for x, y in zip(first, second)]
+        built = {node: shingle_set(text, size) for node, text in {**dict(zip(a, first)), **dict(zip(b, second))}.items()}
+        keep = [similar.holds(built[x], built[y]) for x, y in zip(a, b)]
         yield [x for x, k in zip(a, keep) if k], [x for x, k in zip(b, keep) if k]
 
     first = sets.select(F.col("node").alias("a"), F.col("size").alias("n_a"), F.col("parities").alias("x"))
@@ -223,12 +224,12 @@ def verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFram
     pairs = map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "n_a", "n_b", "x", "y"), sift, "a long, b long")
     # Stored, so that no task runs both functions at once, each in a Python process of its own.
     pairs = store(pairs, "likely-pairs")
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    first = sets.select(F.col("node").alias("a"), F.col("text").alias("x"))
+    second = sets.select(F.col("node").alias("b"), F.col("text").alias("y"))
     return map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y"), run, "a long, b long")
 
 
-def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+def connect(lists: DataFrame, sets: DataFrame, size: int, similar: Similarity) -> DataFrame:
     """Components (node, component) of the similar sets among the members of ``lists``."""
     lists = lists.join(sets.select("node", *BITS), "node")
     columns = ["node", "n", "place", "component", *BITS]
@@ -254,7 +255,7 @@ def connect(lists: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame
             order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), *(F.col(c).alias(f"{c}2") for c in columns))
             pairs = left.join(left.groupBy("sig").agg(F.min(order).alias("leader")), "sig").select("*", "leader.*").where("component != component2")
         pairs = pairs.where(similar.pair_fits()).select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
-        found = store(verified(pairs, sets, similar), "similar-sets")
+        found = store(verified(pairs, sets, size, similar), "similar-sets")
         links = found if links is None else links.union(found)
         components = connected_components(links)
         if last:
@@ -286,7 +287,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = nodes.join(lists.select("node").distinct(), "node").select("node", F.col("doc_id").alias("_id"))
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("node", "text")
-    components = connect(lists, store(sets_of(texts, size), "shared-sets"), similar)
+    components = connect(lists, store(sets_of(texts, size), "shared-sets"), size, similar)
 
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
