@@ -11,14 +11,14 @@ def after_both(spark, table):
     return {r.doc_id: r.text for r in corpus_pipeline.drop_near_copies(spark, kept, "").collect()}
 
 
-def test_repeated_lines_survive_line_and_near_copy_stages(spark):
+def test_near_copy_with_most_lines_of_its_own_stays(spark):
     body, other = prose(1, 200), prose(2, 200)
     texts = [f"{prose(i, 50)}\n" + "\n".join(LINES) for i in range(10, 15)]
-    # Near copies: the larger one holds the first line; of the others, the smaller ones hold the second and third.
+    # Two groups of near copies: the first line stands in the larger one of a group, the others not in the largest one of theirs.
     texts += [body, f"{other}\n{LINES[1]}", f"{other} x\n{LINES[2]}", f"{other} y", f"{body}\n{LINES[0]}"]
     found = after_both(spark, docs(spark, texts))
-    assert {*found} == {1, 2, 3, 4, 5, 7, 8, 10}
-    assert all(sum(line in text for text in found.values()) == 1 for line in LINES)
+    assert {*found} == {1, 2, 3, 4, 5, 8, 10}
+    assert LINES[2] in found[8] and LINES[0] in found[10]
 
 
 def test_largest_document_of_near_copies_stays(spark):
@@ -32,3 +32,17 @@ def test_one_row_of_each_group_stays_for_repeated_and_missing_ids(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = [(r.doc_id, r.text[:40]) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()]
     assert sorted(found, key=str) == sorted([(1, one[:40]), (None, two[:40]), (2, three[:40]), (2, prose(8)[:40])], key=str)
+
+
+def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark):
+    texts = [f"The {prose(i, 9)} of the {prose(i + 50, 9)}, and it is so." for i in range(40)]
+    names = ["host", "share", "n_lines", "n_dropped", "row", "document", "language", "probability"]
+    table = docs(spark, texts).selectExpr("*", *(f"'{n}' as {n}" for n in names))
+    for some in (table, table.limit(0)):
+        rows = some
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, "")
+            assert {*rows.columns} - {"n_sole"} == {*table.columns}
+        found = rows.select(*names).distinct().collect()
+        assert [tuple(r) for r in found] == [tuple(names)] * (some is table)
+        assert (corpus_pipeline.pack_sequences(spark, rows, "").count() > 0) == (some is table)

@@ -1,6 +1,6 @@
 """Corpus operators on texts; every text here is made up for the test."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -178,3 +178,42 @@ def test_mined_rules_decide_where_no_given_rule_fits(spark):
     pages = spark.createDataFrame([*labelled, (99, "http://h.com/bad/"), (98, "http://h.com/good/")], "page_id int, url string")
     found = {r.page_id: r.verdict for r in urls.judge_urls(pages).collect()}
     assert found[99] == "block" and found[98] == "allow"
+
+
+def test_packing_goes_back_to_save_a_sequence():
+    pieces = [225, 299, 775, 876, 888, 893, 950, 988]
+    assert sum(times for times, _ in packing.plan_packing(Counter(pieces))) == 3
+    # A saving is repeated as often as the same sequences are there, and still uses every piece once.
+    used = Counter()
+    for times, filling in packing.plan_packing({x: 1_000_000 for x in pieces}):
+        used.update({x: times * k for x, k in Counter(filling).items()})
+    assert used == {x: 1_000_000 for x in pieces}
+
+
+def test_plans_of_few_pieces_take_the_fewest_sequences():
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        pieces = rng.integers(8, 60, rng.integers(1, 9)).tolist()
+        # For each set of pieces: the fewest sequences, and what the last of them must hold at least.
+        best = [(1, 0)]
+        for chosen in range(1, 1 << len(pieces)):
+            ways = []
+            for i, length in enumerate(pieces):
+                if chosen >> i & 1:
+                    sequences, held = best[chosen ^ 1 << i]
+                    ways.append((sequences, held + length) if held + length <= 100 else (sequences + 1, length))
+            best.append(min(ways))
+        assert sum(times for times, _ in packing.plan_packing(Counter(pieces), 100)) == best[-1][0]
+        assert packing.fewest_sequences(Counter(pieces), 100) <= best[-1][0]
+
+
+def test_url_columns_of_any_name_survive(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x", "t", "m", "d")], "page_id int, url string, tokens string, mined string, decision string")
+    row = urls.judge_urls(pages).first()
+    assert (row.tokens, row.mined, row.decision, row.verdict) == ("t", "m", "d", "block")
+
+
+def test_no_documents_have_no_language(spark):
+    table = docs(spark, ["x"]).limit(0)
+    model = language.fit_text_model(table)
+    assert language.identify_languages(language.document_evidence(table, model), model.languages).count() == 0

@@ -32,6 +32,28 @@ def test_near_vectors(spark):
     assert near_vectors.near_vector_groups(frame.limit(0)).count() == 0
 
 
+def test_links_at_the_edge_of_a_block_count_once():
+    """Pairs whose distance in a block is the block's share of the budget, give or take a rounding error."""
+    rng = np.random.default_rng(8)
+    budget, turn = near_vectors.block_budget(16, 0.98), near_vectors.rotation(16)
+    vectors = []
+    for i in range(200):
+        a = rng.normal(size=16)
+        a /= np.linalg.norm(a)
+        step = rng.normal(size=(2, 8)) * [[1], [0.5]]
+        step[0] *= np.sqrt(budget + (i - 100) * 1e-11) / np.linalg.norm(step[0])
+        step[1] *= 0.9 * np.sqrt(budget) / np.linalg.norm(step[1])
+        vectors += [a, a + turn @ step.ravel()]
+    v = np.array(vectors)
+    exact = v / np.linalg.norm(v, axis=1, keepdims=True)
+    want = (np.triu(exact @ exact.T, 1) >= 0.98).sum()
+    found = sum(len(near_vectors.local_links(v, v, block, 0.98, True)[0]) for block in range(2))
+    halves = [(v[:200], v[:200], True), (v[200:], v[200:], True), (v[200:], v[:200], False)]
+    # One block compares the vectors as one tile, the other as two.
+    split = sum(len(near_vectors.local_links(a, b, 1, 0.98, same)[0]) for a, b, same in halves)
+    assert found == want == len(near_vectors.local_links(v, v, 0, 0.98, True)[0]) + split
+
+
 def test_neighbours_equal_brute_force(spark):
     rows, frame = table(spark)
     found = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(frame, every=20, k=5).collect()}

@@ -31,6 +31,8 @@ UNKNOWN = "und"
 WORDS_HEARD = 20
 PRIOR_ROWS = 10.0
 MIN_PROBABILITY = 0.5
+#: The columns that hold what is known of a row's language.
+EVIDENCE = ["text_log", "declared", "suffix", "host"]
 LETTERS = re.compile(r"[^\W\d_]+")
 HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
 DECLARED = re.compile(r"<html[^>]*?\blang\s*=\s*[\"']?([a-z]{2})", re.IGNORECASE)
@@ -124,14 +126,15 @@ def blend(used: Column, wider: Column) -> Column:
 
 
 def identify_languages(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """``evidence`` plus ``language``, ``probability`` and ``kept``.
+    """``evidence`` plus ``language``, ``probability`` and ``kept``; an empty table gives an empty result.
 
     It needs columns text_log (array from ``text_evidence``), declared, suffix and host; null or unknown values are evidence of their own kind
     for declarations and say nothing for hosts beyond what all such rows say. Rows in none of ``languages`` with a probability of at least
     one half, and rows without words, are not kept. ``language`` is "und" where another language is the most likely.
     """
     size = len(languages) + 1
-    known = evidence.withColumn("share", probabilities(F.col("text_log")))
+    others = [c for c in evidence.columns if c not in EVIDENCE]
+    known = evidence.select(F.struct(F.lit(0), *others).alias("row"), *EVIDENCE, probabilities(F.col("text_log")).alias("share"))
     known = known.withColumn("declared", F.when(F.lower("declared").isin(*languages), F.lower("declared")).otherwise("other"))
     known = known.withColumn("suffix", F.coalesce("suffix", F.lit(""))).withColumn("host", F.coalesce("host", F.lit("")))
     grouped = store(usage(known, ["declared", "suffix", "host"], size), "language-use")
@@ -139,7 +142,7 @@ def identify_languages(evidence: DataFrame, languages: tuple[str, ...]) -> DataF
     def summed(by: list[str], name: str) -> DataFrame:
         return grouped.groupBy(*by).agg(F.array(*(F.sum(F.col("used")[i]) for i in range(size))).alias(name))
 
-    whole = summed([], "all_used").first()["all_used"] or [0.0] * size
+    whole = [n or 0.0 for n in summed([], "all_used").first()["all_used"]]
     rows = sum(whole)
     overall = [(n + 1) / (rows + size) for n in whole]
     by_suffix = summed(["suffix"], "used").select("suffix", blend(F.col("used"), F.array(*map(F.lit, overall))).alias("wider"))
@@ -156,7 +159,7 @@ def identify_languages(evidence: DataFrame, languages: tuple[str, ...]) -> DataF
     position = F.array_position("posterior", best).cast("int")
     heard = F.array_min("text_log") < 0
     return joined.select(
-        *evidence.columns,
+        *(F.col(c) if c in EVIDENCE else F.col("row")[c].alias(c) for c in evidence.columns),
         F.element_at(F.array(*map(F.lit, (*languages, UNKNOWN))), position).alias("language"),
         best.alias("probability"),
         (heard & (best >= MIN_PROBABILITY) & (position <= len(languages))).alias("kept"),
@@ -181,7 +184,7 @@ def page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame, model: TextModel) -> DataFrame:
-    """``docs`` (text, lang, source) plus text_log, declared, suffix and host; the source takes the place of the host."""
+    """``docs`` (text, lang, source) with text_log, declared, suffix and host set; the source takes the place of the host."""
     return docs.withColumns({"text_log": evidence_of(model), "declared": F.col("lang"), "suffix": F.lit(None).cast("string"), "host": F.col("source")})
 
 
@@ -190,7 +193,7 @@ def language_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     pages = read_table(spark, sf_dir, "pages")
     model = fit_text_model(docs)
-    columns = ["text_log", "declared", "suffix", "host"]
-    documents = document_evidence(docs.select("doc_id", "text", "lang", "source"), model).select("doc_id", F.lit(None).cast("long").alias("page_id"), *columns)
+    documents = document_evidence(docs.select("doc_id", "text", "lang", "source"), model)
+    documents = documents.select("doc_id", F.lit(None).cast("long").alias("page_id"), *EVIDENCE)
     evidence = documents.unionByName(page_evidence(pages, model).withColumn("doc_id", F.lit(None).cast("long")))
     return identify_languages(store(evidence, "language-evidence"), model.languages).select("doc_id", "page_id", "language", "probability", "kept")

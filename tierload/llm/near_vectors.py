@@ -19,19 +19,26 @@ MIN_COSINE = 0.98
 BLOCK_DIMS = 8
 
 
-def unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def blocks_of(vectors: np.ndarray) -> np.ndarray:
-    """Rotated unit vectors as (rows, blocks, dimensions of a block), the last block filled up with zeros."""
+    """Rotated unit vectors as (rows, blocks, dimensions of a block), the last block filled up with zeros.
+
+    Sums run over one column after another, so a vector gets the same numbers to the last bit in whatever tile it stands.
+    """
     n, dims = vectors.shape
     blocks = -(-dims // BLOCK_DIMS)
     out = np.zeros((n, blocks * BLOCK_DIMS))
-    out[:, :dims] = unit(vectors) @ rotation(dims)
+    for column, turned in zip(vectors.T, rotation(dims)):
+        out[:, :dims] += column[:, None] * turned
+    out /= np.sqrt(sum(column * column for column in vectors.T))[:, None]
     return out.reshape(n, blocks, BLOCK_DIMS)
 
 
+def gaps(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distances of blocks, the same for a pair in every tile and order."""
+    apart = (x - y) ** 2
+    return sum(apart[..., i] for i in range(BLOCK_DIMS))
+
+
 def block_budget(dims: int, min_cosine: float) -> float:
     """A block's share of the squared distance between unit vectors, with room for rounding."""
     return (2 - 2 * min_cosine) / -(-dims // BLOCK_DIMS) + 1e-9
@@ -42,14 +49,14 @@ def local_links(a: np.ndarray, b: np.ndarray, block: int, min_cosine: float, sam
     x, y = blocks_of(a), blocks_of(b)
     budget = block_budget(a.shape[1], min_cosine)
     u, v = x[:, block], y[:, block]
-    near = (u * u).sum(1)[:, None] + (v * v).sum(1) - 2 * u @ v.T <= budget
+    near = (u * u).sum(1)[:, None] + (v * v).sum(1) - 2 * u @ v.T <= budget + 1e-9
     i, j = np.nonzero(np.triu(near, 1) if same else near)
     keep = []
     for at in range(0, len(i), 65536):  # bounds the memory of tiles full of near copies
         s, t = i[at : at + 65536], j[at : at + 65536]
         cosine = (a[s] * b[t]).sum(1) / (np.linalg.norm(a, axis=1)[s] * np.linalg.norm(b, axis=1)[t])
-        earlier = (((x[s, :block] - y[t, :block]) ** 2).sum(2) <= budget - 5e-10).any(1)
-        keep.append((cosine >= min_cosine) & ~earlier)
+        let_through = gaps(x[s, : block + 1], y[t, : block + 1]) <= budget
+        keep.append((cosine >= min_cosine) & let_through[:, block] & ~let_through[:, :block].any(1))
     keep = np.concatenate(keep) if keep else np.zeros(0, bool)
     return i[keep], j[keep]
 
@@ -99,7 +106,7 @@ def near_vector_groups(table: DataFrame, min_cosine: float = MIN_COSINE) -> Data
         tiles = store(cut_tiles(rows, ["label", "block"], "at"), "vector-tiles")
         ends = tiles.select("label", "block", "dims", "tile", "lo", "hi")
         other = ends.select("label", "block", "dims", F.col("tile").alias("tile_b"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"))
-        reach = F.sqrt(F.lit(2 - 2 * min_cosine) / F.ceil(F.col("dims") / BLOCK_DIMS) + 1e-9)
+        reach = F.sqrt(F.lit(2 - 2 * min_cosine) / F.ceil(F.col("dims") / BLOCK_DIMS) + 2e-9)
         pairs = ends.join(other, ["label", "block", "dims"]).where("tile <= tile_b").where((F.col("lo_b") <= F.col("hi") + reach) & (F.col("hi_b") >= F.col("lo") - reach))
         a = tiles.select("tile", F.col("ids").alias("ids_a"), F.col("copies").alias("copies_a"), F.col("vectors").alias("vectors_a"))
         b = tiles.select(F.col("tile").alias("tile_b"), F.col("ids").alias("ids_b"), F.col("copies").alias("copies_b"), F.col("vectors").alias("vectors_b"))

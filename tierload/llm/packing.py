@@ -3,7 +3,8 @@
 Only the number of pieces of each length matters to the plan, so the search works on a histogram with one
 entry per possible length, however many documents there are. For the largest piece left it enumerates the
 undominated fillings of the remaining room, prunes by waste against the best filling so far, starts from the
-best-fit filling, and repeats the winner as often as its lengths last. Spark numbers the pieces of each length
+best-fit filling, and repeats the winner as often as its lengths last. If that takes more sequences than a lower bound, branch and
+bound across sequences packs the worst ones anew. Spark numbers the pieces of each length
 and gives each its place in the plan.
 """
 
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +25,9 @@ from tierload.llm.common import map_rows, read_table, small_table, store
 SEQUENCE_LENGTH = 2048
 #: Fillings looked at for one sequence before the best so far is taken.
 SEARCH_STEPS = 2000
+#: How many of the worst sequences are packed anew together, and the branches looked at each time.
+REPACKED = (4, 8, 16, 32)
+REPACK_STEPS = 5000
 
 
 def best_fit(room: int, counts: dict[int, int], lengths: list[int]) -> list[int]:
@@ -42,38 +48,128 @@ def best_fit(room: int, counts: dict[int, int], lengths: list[int]) -> list[int]
 def complete(room: int, counts: dict[int, int], lengths: list[int], steps: int = SEARCH_STEPS) -> list[int]:
     """The undominated filling of ``room`` with the least waste, long pieces first among equals.
 
-    A filling that leaves room for a piece still to hand is dominated by the one with that piece added, and
-    one that swaps a long piece for shorter ones of the same total by the one that keeps it; depth-first search from
-    the longest piece down meets the dominating filling first. ``lengths`` is sorted and holds the keys of ``counts`` above 0.
+    It starts from the best-fit filling and takes each better one that ``fillings`` finds. ``lengths`` is sorted and holds the keys of
+    ``counts`` above 0.
     """
     best = best_fit(room, counts, lengths)
     waste = room - sum(best)
-    left = steps
-    smallest = lengths[0] if lengths else room + 1
+    for filling in fillings(room, counts, lengths, lambda: waste - 1, steps) if waste else ():
+        best, waste = list(filling), room - sum(filling)
+        if not waste:
+            break
+    return best
+
+
+def fillings(room: int, counts: dict[int, int], lengths: list[int], spare: Callable[[], int], steps: int) -> Iterator[tuple[int, ...]]:
+    """Undominated fillings of ``room`` that waste at most ``spare()``, which may fall meanwhile; long pieces come first.
+
+    A filling that leaves room for a piece still to hand is dominated by the one with that piece added.
+    """
     stack = [(bisect_right(lengths, room) - 1, room, ())]
-    while stack and waste and left:
-        left -= 1
+    smallest = lengths[0] if lengths else room + 1
+    while stack and steps:
+        steps -= 1
         at, free, filling = stack.pop()
-        if free < waste:
-            best, waste = list(filling), free
         if at < 0 or free < smallest:
+            if free <= spare() and not any(x <= free and filling.count(x) < counts[x] for x in lengths[: bisect_right(lengths, free)]):
+                yield filling
             continue
         length = lengths[at]
-        most = min(counts[length] - filling.count(length), free // length)
         # Pushed last, so tried first: one more piece of this length; then the next shorter length.
-        if at > 0 and lengths[at - 1] * _pieces_left(free, smallest) > free - waste:
-            stack.append((at - 1, free, filling))
-        if most > 0:
-            stack.append((min(at, bisect_right(lengths, free - length) - 1), free - length, (*filling, length)))
-    return best
+        stack.append((at - 1, free, filling))
+        if length <= free and filling.count(length) < counts[length]:
+            stack.append((min(at, bisect_right(lengths, free - length)), free - length, (*filling, length)))
+
 
+def fewest_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> int:
+    """A number of sequences that no packing can go below.
 
-def _pieces_left(free: int, smallest: int) -> int:
-    return free // smallest
+    Pieces of more than half a sequence need one each; those of at least ``k`` tokens share only what room is left beside the large ones
+    that have so much.
+    """
+    lengths = sorted(histogram)
+    half = bisect_right(lengths, capacity // 2)
+    large = lengths[half:]
+    least = 0
+    for k in (0, *lengths[:half]):
+        roomy = [x for x in large if x <= capacity - k]
+        small = sum(x * histogram[x] for x in lengths[:half] if x >= k)
+        free = sum((capacity - x) * histogram[x] for x in roomy)
+        least = max(least, sum(histogram[x] for x in large) + max(0, -(-(small - free) // capacity)))
+    return least
+
+
+def search(counts: Counter[int], sequences: int, capacity: int, steps: int = REPACK_STEPS) -> list[list[int]] | None:
+    """Pack all pieces into so many sequences by branch and bound, or None if that is impossible or not found in ``steps``.
+
+    Each sequence takes the largest piece left and one undominated filling of its remaining room, the fullest first. A branch ends when
+    its sequences waste more than all of them may together, or when the same pieces were left before.
+    """
+    failed = set()
+    left = steps
+
+    def branches(counts: Counter[int], spare: int) -> Iterator[tuple[list[int], Counter[int], int]]:
+        largest = max(counts)
+        others = counts - Counter([largest])
+        room = capacity - largest
+        for filling in sorted(fillings(room, others, sorted(others), lambda: spare, SEARCH_STEPS), key=sum, reverse=True):
+            yield [largest, *filling], others - Counter(filling), spare - room + sum(filling)
+
+    spare = sequences * capacity - sum(x * n for x, n in counts.items())
+    if spare < 0:
+        return None
+    if not counts:
+        return []
+    path: list[list[int]] = []
+    stack = [branches(counts, spare)]
+    while stack and left:
+        left -= 1
+        found = next(stack[-1], None)
+        if found is None:
+            stack.pop()
+            if path:
+                path.pop()
+            continue
+        filling, rest, spare = found
+        if not rest:
+            return [*path, filling]
+        key = frozenset(rest.items())
+        if len(path) + 1 < sequences and key not in failed:
+            failed.add(key)
+            path.append(filling)
+            stack.append(branches(rest, spare))
+    return None
+
+
+def repack(plan: list[tuple[int, list[int]]], histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """Save sequences by packing those with the most waste anew, until the plan is proven best or the search finds no better one."""
+    least = fewest_sequences(histogram, capacity)
+    while sum(times for times, _ in plan) > least:
+        for most in REPACKED:
+            taken, room = [], most
+            worst = sorted(plan, key=lambda p: sum(p[1]))
+            for times, _ in worst:
+                taken.append(min(times, room))
+                room -= taken[-1]
+            better = search(Counter(x for k, (_, filling) in zip(taken, worst) for x in k * filling), most - room - 1, capacity)
+            if better is not None:
+                # What helps once helps as often as the same sequences are there.
+                again = min(times // k for k, (times, _) in zip(taken, worst) if k)
+                left = [(times - k * again, filling) for k, (times, filling) in zip(taken, worst)]
+                plan = [p for p in left if p[0]] + [(again, filling) for filling in better]
+                break
+            if room:
+                return plan
+        else:
+            return plan
+    return plan
 
 
 def plan_packing(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> list[tuple[int, list[int]]]:
-    """Sequences as (how many, lengths in each) that together use every piece of the histogram once."""
+    """Sequences as (how many, lengths in each) that together use every piece of the histogram once.
+
+    Sequences are completed one by one, and then the worst are packed anew. ``fewest_sequences`` tells how far the plan can be from the best.
+    """
     counts = {length: n for length, n in histogram.items() if n > 0}
     lengths = sorted(counts)
     plan = []
@@ -94,7 +190,7 @@ def plan_packing(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH) ->
             if not counts[x]:
                 del counts[x]
                 lengths.remove(x)
-    return plan
+    return repack(plan, {length: n for length, n in histogram.items() if n > 0}, capacity)
 
 
 def stretches(plan: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int, int, int]]:

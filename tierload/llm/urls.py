@@ -64,7 +64,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows (page_id, mined): the decision of the surest mined rule all of whose tokens a page has; more support, then more tokens win ties.
+    """``pages`` (with tokens) plus ``mined``: the decision of the surest mined rule all of whose tokens a page has; more support, then more tokens win ties.
 
     Pages with the same tokens are matched once. The index lists each rule under one of its tokens.
     """
@@ -81,12 +81,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``pages`` (with ``url``) plus host, path, rule and verdict (allow or block).
 
     The longest fitting given rule decides; without one the surest mined rule, and without that the page is allowed. Null and malformed
-    addresses have no host and are allowed. Without labelled pages nothing is mined.
+    addresses have no host and are allowed. Without labelled pages nothing is mined. Other columns stay as they are, but for those
+    with the name of a result.
     """
     decision = F.coalesce(*(F.when(F.col("rule") == r, F.lit(d)) for r, d in rules.items()))
+    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages = pages.select(F.struct(*own).alias("page"), "url")
     judged = with_parts(pages).withColumn("rule", fitting_rule(rules)).withColumn("decision", decision).withColumn("tokens", url_tokens())
     mined = mine_rules(judged.where("decision is not null"))
-    return match_rules(judged, mined).withColumn("verdict", F.coalesce("decision", "mined", F.lit(DEFAULT))).drop("decision", "mined")
+    verdict = F.coalesce("decision", "mined", F.lit(DEFAULT)).alias("verdict")
+    return match_rules(judged, mined).select(*(F.col("page")[c].alias(c) for c in own), "host", "path", "rule", verdict)
 
 
 def judged_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
