@@ -24,22 +24,24 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop documents that are probably in none of the collection's languages, and set ``lang`` to the language found."""
     small_batches(spark)
     model = fit_text_model(docs)
-    evidence = store(document_evidence(docs, model), "language-evidence")  # read twice
+    whole = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    evidence = store(document_evidence(whole, model).drop("text", "lang", "source"), "language-evidence")  # read twice
     found = identify_languages(evidence, model.languages).where("kept")
-    return found.select(*(F.col("language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+    return found.select(*(F.col("language").alias("lang") if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def drop_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts; documents of which nothing is left go. ``n_sole`` counts the repeated lines that stay in a document only."""
     small_batches(spark)
-    kept = drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*(c for c in docs.columns if c != "n_sole"), "n_sole")
+    own = {c: f"own_{c}" for c in docs.columns if c in ("n_lines", "n_dropped")}
+    kept = drop_repeated_lines(docs.withColumnsRenamed(own)).where("n_dropped = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns if c != "n_sole"), "n_sole")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest doc_id of each group of near copies (5-word n-grams, similarity of 0.8 or more).
+    """Keep one document of each group of near copies (5-word n-grams, similarity of 0.8 or more).
 
-    Members that hold repeated lines which stand nowhere else (``n_sole``) are kept in its place, so that no such line is lost.
+    It is the one with the most repeated lines that stand nowhere else (``n_sole``), and of several the one with the largest doc_id.
     Rows are told apart by doc_id and text: repeated rows are kept once, and a row without a doc_id goes if its group has another member.
     """
     small_batches(spark)
@@ -48,10 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).distinct()
     sole = F.col("n_sole") if "n_sole" in docs.columns else F.lit(0)
     members = store(rows.select("_row", "doc_id", sole.alias("sole")).join(groups, "_row"), "near-copies")
-    # One candidate for each document with lines of its own, and one for all others of the group.
-    best = members.groupBy("_group", F.when(F.col("sole") > 0, F.col("doc_id"))).agg(F.max(F.struct("sole", "doc_id", "_row")).alias("best"))
-    best = best.groupBy("_group").agg(F.collect_list("best").alias("all"), F.max("best.sole").alias("most"))
-    kept = best.select("most", F.explode("all").alias("best")).where("best.sole > 0 or most = 0").select("best._row")
+    kept = members.groupBy("_group").agg(F.max(F.struct("sole", "doc_id", "_row")).alias("best")).select("best._row")
     copies = members.join(kept, "_row", "left_anti").select("_row")
     repeated = members.groupBy("_row").count().where("count > 1").select("_row")
     left = rows.join(copies, "_row", "left_anti")
