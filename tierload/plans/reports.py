@@ -326,17 +326,17 @@ GROUP BY user_id, item_id, timestamp HAVING count(DISTINCT rating) > 1
 def duplicate_rating_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys (user, movie, instant) that still carry more than one rating after cleaning.
 
-    Grouping directly on the key counts distinct ratings, which equals the row count after removing
-    exact repeats, so one shuffle on the key suffices.
+    Rows are shuffled once, on the key. Both groupings then work in place, with aggregates of fixed size.
     """
     rows = typed_ratings(_ratings(spark, data_dir)).dropna(subset=RATING_COLUMNS)
+    different = rows.repartition(*RATING_KEY).groupBy(*RATING_KEY, "rating").agg(F.min(DROP_COLUMN).alias("first_drop"))
     return (
-        rows.groupBy(*RATING_KEY)
+        different.groupBy(*RATING_KEY)
         .agg(
-            F.size(F.collect_set("rating")).cast("bigint").alias("n_ratings"),
+            F.count("*").alias("n_ratings"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
-            F.min(DROP_COLUMN).alias("first_drop"),
+            F.min("first_drop").alias("first_drop"),
         )
         .where(F.col("n_ratings") > 1)
     )
