@@ -7,14 +7,15 @@ source skips its own silver and gold steps only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tierload.operators.quality import source_freshness
-from tierload.plans.loads import drop_source, source_to_bronze
+from tierload.operators.quality import column_report, source_freshness
+from tierload.plans.loads import source_to_bronze
 from tierload.plans.reports import PREVIOUS_RUN_DATE, RUN_DATE
-from tierload.plans.silver import movies_for_run, read_feed, users_for_run
+from tierload.plans.silver import clean_movies, clean_users, movies_for_run, read_feed, users_for_run
 from tierload.plans.warehouse import (
     LoadResult,
     Warehouse,
@@ -28,13 +29,14 @@ from tierload.plans.warehouse import (
     new_run_id,
 )
 from tierload.session import new_work_dir, use_utc
-from tierload.sources.files import read_table
+from tierload.sources.files import ingest_sources, read_table, scan_by_extension
 from tierload.sources.load_log import seed_log
 from tierload.sources.storage import delete_own_path, path_exists
-from tierload.specs import LOAD_LOG_TABLE, PIPELINE_START, SOURCE_FILES_TABLE, UTC, as_utc
+from tierload.specs import DROP_COLUMN, LOAD_LOG_TABLE, PIPELINE_START, REQUIRED_COLUMNS, SOURCE_FILES_TABLE, UTC, as_utc
 
 DATASETS = ("movies", "users", "ratings")
 STATUS_SCHEMA = "dataset string, layer string, status string, rows bigint"
+SOURCE_FAILURE_SCHEMA = "drop_date date, dataset string, reason string"
 
 
 def _guard(fn) -> LoadResult:
@@ -54,16 +56,29 @@ def run_once(
     fresh_days: int = 7,
     pipeline_start: datetime = PIPELINE_START,
     load_time: datetime | None = None,
+    feeds: Mapping[str, DataFrame] | None = None,
+    failures: Mapping[str, str] | None = None,
 ) -> list[tuple[str, str, str, int]]:
-    """One scheduled run over ``[interval_start, interval_end)`` for the drop of ``interval_end``."""
+    """One scheduled run over ``[interval_start, interval_end)`` for the drop of ``interval_end``.
+
+    ``feeds`` takes the place of the feed tables in ``data_dir``. ``failures`` names sources that could not be read, with the reason.
+    """
     use_utc(spark)
     load_time = load_time or datetime.now(UTC)
     drop = as_utc(interval_end).date()
     status: list[tuple[str, str, str, int]] = []
     ensure_tables(spark, wh)
 
+    def feed_of(dataset: str) -> DataFrame:
+        return read_feed(spark, data_dir, dataset) if feeds is None else feeds[dataset]
+
+    def delivered(dataset: str) -> DataFrame:
+        return feed_of(dataset).where(F.col(DROP_COLUMN) == F.lit(drop))
+
     def bronze_step(dataset: str) -> LoadResult:
-        _, written, totals = source_to_bronze(spark, wh, {dataset: drop_source(spark, data_dir, dataset, drop)})
+        if failures and dataset in failures:
+            return LoadResult("failed", 0, failures[dataset])
+        _, written, totals = source_to_bronze(spark, wh, {dataset: delivered(dataset).drop(DROP_COLUMN)})
         if written[dataset] is not None:
             return LoadResult("failed", 0, written[dataset])
         return LoadResult("loaded", totals[dataset])
@@ -76,12 +91,11 @@ def run_once(
 
     def silver_step(dataset: str) -> LoadResult:
         if dataset == "movies":
-            batch = movies_for_run(spark, data_dir, drop, pipeline_start)
+            batch = clean_movies(delivered(dataset), pipeline_start).drop(DROP_COLUMN)
             return load_silver_snapshot(spark, wh, "movies", batch, "release_date", load_time)
         if dataset == "users":
-            return load_silver_snapshot(spark, wh, "users", users_for_run(spark, data_dir, drop), "user_id", load_time)
-        feed = read_feed(spark, data_dir, "ratings")
-        return load_silver_ratings(spark, wh, feed, interval_start, interval_end, load_time, pipeline_start)
+            return load_silver_snapshot(spark, wh, "users", clean_users(delivered(dataset)).drop(DROP_COLUMN), "user_id", load_time)
+        return load_silver_ratings(spark, wh, feed_of(dataset), interval_start, interval_end, load_time, pipeline_start)
 
     silver: dict[str, LoadResult] = {}
     for dataset in DATASETS:
@@ -116,6 +130,46 @@ def run_once(
     return status
 
 
+def run_from_files(
+    spark: SparkSession,
+    wh: Warehouse,
+    paths: Mapping[str, str],
+    data_dir: str,
+    interval_start: date = PREVIOUS_RUN_DATE,
+    interval_end: date = RUN_DATE,
+    as_of: datetime = datetime(1998, 4, 5, 12, tzinfo=UTC),
+) -> DataFrame:
+    """A weekly run whose newest drop of each source is a raw file of ``paths``; earlier drops come from the feeds in ``data_dir``.
+
+    A source that is missing, damaged or without a required column fails in every layer: its tables stay as they are, its load log gets no
+    row, and the reason is added to the warehouse's ``source_failures`` table. The other sources load. Unexpected columns reach
+    the bronze copy only and are named, comma-separated, in ``warning``.
+    """
+    use_utc(spark)
+    drop = as_utc(interval_end).date()
+    earlier = {d: read_feed(spark, data_dir, d).where(F.col(DROP_COLUMN) < F.lit(drop)) for d in DATASETS}
+    # Each source has its own column types, so each is read by itself.
+    frames, failures = {}, {d: "no file was named" for d in DATASETS if d not in paths}
+    for dataset in (d for d in DATASETS if d in paths):
+        types = {f.name: f.dataType for f in earlier[dataset].schema}
+        read, failed = ingest_sources(spark, {dataset: paths[dataset]}, lambda path: scan_by_extension(spark, path, types))
+        frames |= read
+        failures |= failed
+    report = column_report({d: df.columns for d, df in frames.items()}, {d: REQUIRED_COLUMNS[d] for d in frames})
+    extra = {d: [c for name, c, status in report if name == d and status == "extra"] for d in frames}
+    for dataset in frames:
+        missing = [c for name, c, status in report if name == dataset and status == "missing"]
+        if missing:
+            failures[dataset] = f"missing required columns: {', '.join(missing)}"
+    if failures:
+        rows = [(drop, dataset, reason) for dataset, reason in failures.items()]
+        spark.createDataFrame(rows, SOURCE_FAILURE_SCHEMA).coalesce(1).write.mode("append").parquet(wh.path("source_failures"))
+    feeds = {d: earlier[d].unionByName(df.withColumn(DROP_COLUMN, F.lit(drop)), allowMissingColumns=True) for d, df in frames.items() if d not in failures}
+    status = run_once(spark, wh, data_dir, interval_start, interval_end, as_of, feeds=feeds, failures=failures)
+    rows = [(*row, ",".join(extra.get(row[0], [])) or None if row[1] == "bronze" else None) for row in status]
+    return spark.createDataFrame(rows, f"{STATUS_SCHEMA}, warning string")
+
+
 def initial_run_job(
     spark: SparkSession,
     data_dir: str,
