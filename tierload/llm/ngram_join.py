@@ -30,6 +30,8 @@ COMMON_LIMIT = 500_000
 #: Small sets never have more n-grams than this: the number of front pairs grows with the square of the size.
 SMALL_LIMIT = 64
 LEADER_ROUNDS = 6
+#: After the first round, lists differ in their leaders: copies that differ from one leader are often near another.
+LEADERS = 16
 PAIRS_PER_ENTRY = 2
 
 
@@ -233,7 +235,7 @@ def connect(lists: DataFrame, sets: DataFrame, size: int, similar: Similarity) -
     """Components (node, component) of the similar sets among the members of ``lists``."""
     lists = lists.join(sets.select("node", *BITS), "node")
     columns = ["node", "n", "place", "component", *BITS]
-    links = components = None
+    components = None
     before = float("inf")
     for turn in range(LEADER_ROUNDS + 1):
         open_ = lists.withColumn("component", F.col("node"))
@@ -246,18 +248,18 @@ def connect(lists: DataFrame, sets: DataFrame, size: int, similar: Similarity) -
         entries, promised = parts.agg(F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("k2")) / 2), F.lit(0))).first()
         if not entries:
             break
-        last = promised <= PAIRS_PER_ENTRY * entries or promised > before / 2 or turn == LEADER_ROUNDS
+        last = promised <= PAIRS_PER_ENTRY * entries or promised > 0.9 * before or turn == LEADER_ROUNDS
         before = promised
         if last:
             other = left.select("sig", *(F.col(c).alias(f"{c}2") for c in columns))
             pairs = left.join(other, "sig").where("component < component2")
         else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), *(F.col(c).alias(f"{c}2") for c in columns))
+            choice = F.pmod("sig", F.lit(LEADERS if turn else 1))
+            order = F.struct(F.xxhash64("node", F.lit(turn), choice).alias("h"), *(F.col(c).alias(f"{c}2") for c in columns))
             pairs = left.join(left.groupBy("sig").agg(F.min(order).alias("leader")), "sig").select("*", "leader.*").where("component != component2")
         pairs = pairs.where(similar.pair_fits()).select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
         found = store(verified(pairs, sets, size, similar), "similar-sets")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        components = connected_components(found if components is None else found.union(components))
         if last:
             break
     return components if components is not None else small_table(lists.sparkSession, [], "node long, component long")
