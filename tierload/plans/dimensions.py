@@ -47,7 +47,7 @@ def movie_dimension_until(spark: SparkSession, data_dir: str, until: date | None
     return movie_dimension(clean_movies(read_feed(spark, data_dir, "movies")), until)
 
 
-def _loaded_log_rows(batches: DataFrame, dataset: str, cursor: str, as_text) -> DataFrame:
+def batch_log_rows(batches: DataFrame, dataset: str, cursor: str, as_text) -> DataFrame:
     """One log row per accepted non-empty batch, stamped with its run instant (one row per drop)."""
     return (
         batches.groupBy(DROP_COLUMN)
@@ -87,7 +87,7 @@ def gold_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if broken:
         raise ValueError(f"replayed movie dimension breaks its constraints: {broken}")
     publish(staged, wh.gold("movies"))
-    rows = _loaded_log_rows(accepted_movie_batches(silver), "movies", "release_date", mark_text)
+    rows = batch_log_rows(accepted_movie_batches(silver), "movies", "release_date", mark_text)
     seed_log(rows, wh.silver_log)
     delete_own_path(spark, wh.path("staging", run_id))
     return read_gold_movies(spark, wh)
@@ -126,7 +126,7 @@ def gold_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _staged(spark, wh, clean_users(read_feed(spark, data_dir, "users")), run_id, "silver_users")
     history = user_history(silver).withColumn("closed_on", closed_on(F.col("valid_to")))
     publish(history, wh.gold("users"), "closed_on")
-    rows = _loaded_log_rows(accepted_user_batches(silver), "users", "user_id", lambda c: c.cast("string"))
+    rows = batch_log_rows(accepted_user_batches(silver), "users", "user_id", lambda c: c.cast("string"))
     seed_log(rows, wh.silver_log)
     delete_own_path(spark, wh.path("staging", run_id))
     return read_gold_users(spark, wh)
