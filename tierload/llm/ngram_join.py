@@ -248,7 +248,7 @@ def connect(lists: DataFrame, sets: DataFrame, size: int, similar: Similarity) -
         entries, promised = parts.agg(F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("k2")) / 2), F.lit(0))).first()
         if not entries:
             break
-        last = promised <= PAIRS_PER_ENTRY * entries or promised > 0.9 * before or turn == LEADER_ROUNDS
+        last = promised <= PAIRS_PER_ENTRY * entries or turn > 1 and promised > before / 2 or turn == LEADER_ROUNDS
         before = promised
         if last:
             other = left.select("sig", *(F.col(c).alias(f"{c}2") for c in columns))
