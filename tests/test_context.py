@@ -57,6 +57,26 @@ def test_tastes_are_learnt_and_rated_movies_left_out(spark):
     assert all(own[0].item_id % 2 == user % 2 for user, own in lists.items() if user != 7)
 
 
+def test_best_movies_of_many_blocks_are_those_of_all_pairs(spark, monkeypatch):
+    for name, value in {"MOVIES_PER_BLOCK": 40, "USERS_PER_BLOCK": 9, "MOVIES_AT_FIRST": 4, "USERS_AT_ONCE": 5}.items():
+        monkeypatch.setattr(recommend, name, value)
+    users = {u: (u % 5 / 10, [((u * 7 + k) % 11 - 5) / 10 for k in range(8)], [m for m in range(130) if m * u % 3 == 1]) for u in range(30)}
+    movies = {m: (m % 13 / 10, [((m * 5 + k * 3) % 17 - 8) / 20 for k in range(8)]) for m in range(120)}
+    sides = "offset double, traits array<float>"
+    tastes = recommend.Tastes(
+        3.0, spark.createDataFrame([(u, o, t) for u, (o, t, _) in users.items()], f"user_id long, {sides}"), spark.createDataFrame([(m, *v) for m, v in movies.items()], f"item_id long, {sides}")
+    )
+    fans = spark.createDataFrame([(u, rated) for u, (_, _, rated) in users.items()], "user_id long, rated array<long>")
+    met = recommend.meetings(fans, tastes.movies, tastes)
+    assert met.selectExpr("sum(size(rated)) filter (where fan)").first()[0] == sum(len(rated) for _, _, rated in users.values())
+    found = {}
+    for row in recommend.best_unrated(fans, tastes.movies, tastes, count=6).orderBy("rank").collect():
+        found.setdefault(row.user_id, []).append(row.predicted)
+    for u, (offset, taste, rated) in users.items():
+        want = sorted((3.0 + offset + o + sum(a * b for a, b in zip(taste, t)) for m, (o, t) in movies.items() if m not in rated), reverse=True)[:6]
+        assert found[u] == pytest.approx(want, abs=1e-5)
+
+
 def test_nothing_rated_gives_no_recommendations(spark):
     ratings = spark.createDataFrame([], "user_id long, item_id long, rating double")
     tastes = recommend.learn_tastes(ratings, new_work_dir(spark, "test"))
