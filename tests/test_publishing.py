@@ -65,3 +65,23 @@ def test_partitions_switch_together(spark, scratch):
     assert norm_rows(read_published(spark, scratch, schema, ["b"]).collect()) == [(2, "b"), (5, "b")]
     assert norm_rows(old.collect()) == [(1, "a"), (2, "b")]  # a reader that began before keeps its table
     assert published(spark, scratch).number == 3
+
+
+def test_drill_compares_only_folders_that_changed(spark, scratch):
+    wh = Warehouse(scratch)
+    rows = "user_id long, item_id long, rating double, timestamp timestamp"
+    old = spark.createDataFrame([(1, 1, 3.0, datetime(1998, m, 1)) for m in (1, 2, 3)], rows)
+    publish(old.withColumn("month", recovery.month_key("timestamp")), wh.gold("ratings"), "month")
+    batch = spark.createDataFrame([(1, 1, 4.0, datetime(1998, 3, 1)), (2, 1, 4.0, datetime(1998, 3, 2))], rows)
+    seen = []
+
+    def read(folders):
+        seen.extend(folders or [])
+        return recovery.read_gold_ratings(spark, wh, folders)
+
+    def load(attempt, **options):
+        return recovery.load_gold_ratings(spark, wh, batch, datetime(1998, 3, 8), "run", **options)
+
+    found = recovery.recovery_drill(spark, wh, "ratings", read, load)
+    assert [r[1:] for r in found] == [("before", 3, 0, 0, 0), ("after_failure", 3, 0, 0, 0), ("after_rerun", 4, 2, 1, 1)]
+    assert seen and all(f.endswith("month=1998-03") for f in seen)

@@ -25,7 +25,7 @@ from tierload.plans.warehouse import (
 )
 from tierload.session import new_work_dir, use_utc
 from tierload.sources.load_log import watermark_read
-from tierload.sources.published import publish
+from tierload.sources.published import folder_files, publish
 from tierload.specs import DROP_COLUMN, WEEK, as_utc
 
 DAY = timedelta(days=1)
@@ -39,18 +39,21 @@ def interrupt() -> None:
     raise Interruption
 
 
-def recovery_drill(spark: SparkSession, wh: Warehouse, dataset: str, read: Callable[[], DataFrame], load: Callable[..., object]) -> list[tuple]:
+def recovery_drill(spark: SparkSession, wh: Warehouse, dataset: str, read: Callable[[list[str] | None], DataFrame], load: Callable[..., object]) -> list[tuple]:
     """Run ``load`` twice, the first time only until its rows are written, and compare what ``read`` finds.
 
-    ``load(attempt, before_switch=...)`` must use one run id for both attempts. Returns (table, moment, rows, added, removed, log rows).
+    ``read(folders)`` gives the table's rows, of the given folders only unless they are None. ``load(attempt, before_switch=...)`` must use one run id for both attempts. Returns (table, moment, rows, added, removed, log rows).
     """
-    before = read()
+    root = wh.gold(dataset)
+    before = folder_files(spark, root)
     rows = []
 
     def note(moment: str) -> None:
-        now = read()
+        now = folder_files(spark, root)
+        # Rows of files that both states share cancel out, so only the others are compared.
+        new, old = (read([f for f, files in side.items() if other.get(f) != files]) for side, other in ((now, before), (before, now)))
         logged = watermark_read(spark, wh.silver_log).where(F.col("dataset_name") == dataset).count()
-        rows.append((dataset, moment, now.count(), now.exceptAll(before).count(), before.exceptAll(now).count(), logged))
+        rows.append((dataset, moment, read(None).count(), new.exceptAll(old).count(), old.exceptAll(new).count(), logged))
 
     note("before")
     try:
@@ -82,7 +85,7 @@ def publish_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if last is not None:
         at = as_utc(last)
         publish(movie_dimension_until(spark, data_dir, last - DAY), wh.gold("movies"))
-        out += recovery_drill(spark, wh, "movies", lambda: read_gold_movies(spark, wh), lambda n, **k: load_gold_movies(spark, wh, movies, at + n * DAY, run_id, **k))
+        out += recovery_drill(spark, wh, "movies", lambda f: read_gold_movies(spark, wh, f), lambda n, **k: load_gold_movies(spark, wh, movies, at + n * DAY, run_id, **k))
 
     last, users = last_batch(accepted_user_batches(clean_users(read_feed(spark, data_dir, "users"))))
     if last is not None:
@@ -90,7 +93,7 @@ def publish_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
         history = user_history_until(spark, data_dir, last - DAY).withColumn("closed_on", closed_on(F.col("valid_to")))
         publish(history, wh.gold("users"), "closed_on")
         out += recovery_drill(
-            spark, wh, "users", lambda: read_gold_users(spark, wh), lambda n, **k: load_gold_users(spark, wh, users, start + n * DAY, start + n * DAY, run_id, **k)
+            spark, wh, "users", lambda f: read_gold_users(spark, wh, folders=f), lambda n, **k: load_gold_users(spark, wh, users, start + n * DAY, start + n * DAY, run_id, **k)
         )
 
     assigned = assigned_runs(spark, wh, read_feed(spark, data_dir, "ratings"), Schedule(last_drop=LAST_DROP), new_run_id())
@@ -98,7 +101,7 @@ def publish_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if bounds:
         end = as_utc(bounds[-1][0]) + WEEK
         facts = rows_of_runs(assigned, bounds[:-1]).drop("run_start").withColumn("month", month_key("timestamp"))
-        publish(facts, wh.gold("ratings"), "month", sort_by="timestamp")
+        publish(facts, wh.gold("ratings"), "month", sort_by="timestamp", grouped=True)
         batch = rows_of_runs(assigned, bounds[-1:])
-        out += recovery_drill(spark, wh, "ratings", lambda: read_gold_ratings(spark, wh), lambda n, **k: load_gold_ratings(spark, wh, batch, end + n * DAY, run_id, **k))
+        out += recovery_drill(spark, wh, "ratings", lambda f: read_gold_ratings(spark, wh, f), lambda n, **k: load_gold_ratings(spark, wh, batch, end + n * DAY, run_id, **k))
     return spark.createDataFrame(out, "table_name string, moment string, rows bigint, added bigint, removed bigint, log_rows bigint")
