@@ -29,6 +29,8 @@ def test_each_fact_takes_the_version_of_its_time(spark):
 def test_wide_table_keeps_every_fact(spark, odd_dir):
     wide = context.ratings_in_context_job(spark, odd_dir)
     facts = context.gold_ratings_job(spark, odd_dir)
+    # A join with an aggregate would leave all facts of a frequent user or movie to one task.
+    assert "Aggregate" not in wide._jdf.queryExecution().optimizedPlan().toString()
     assert wide.count() == facts.count() == wide.select("user_id", "item_id", "timestamp").distinct().count()
     users = context.user_history_until(spark, odd_dir)
     assert wide.where("user_valid_from is null").join(users, "user_id", "left_semi").count() == 0
