@@ -22,6 +22,13 @@ def test_every_delivered_row_has_one_outcome(spark, request, data):
     assert found.where(f"delivered != {' + '.join(reconcile.OUTCOMES)}").count() == 0
 
 
+def test_delivered_rows_are_grouped_only_by_drop(spark, sf_small):
+    feed = read_feed(spark, sf_small, "ratings")
+    facts = spark.createDataFrame([], "user_id long, item_id long, rating double, timestamp timestamp")
+    plan = reconcile.rating_outcomes(feed, facts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+
+
 def test_repair_loads_lost_ratings_once(spark, sf_small):
     wh = Warehouse(new_work_dir(spark, "test-repair"))
     feed = read_feed(spark, sf_small, "ratings")

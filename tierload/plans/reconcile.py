@@ -38,9 +38,9 @@ def rating_outcomes(feed: DataFrame, facts: DataFrame, loaded_until: datetime =
     """Per drop: the rows delivered, and how many of them have each outcome; repeats count each time.
 
     ``unusable`` rows lack a value; ``stored`` ones equal their fact, ``differing`` ones have a fact with another rating; without a fact, events from
-    ``loaded_until`` on are ``pending`` and others ``lost``. Equal rows of a drop are counted before they are joined.
+    ``loaded_until`` on are ``pending`` and others ``lost``. Each delivered row is shuffled once, to meet its fact.
     """
-    rows = typed_ratings(feed).groupBy(DROP_COLUMN, *RATING_COLUMNS).agg(F.count("*").alias("n"))
+    rows = typed_ratings(feed).withColumn("n", F.lit(1))
     held = facts.select(*RATING_KEY, F.col("rating").alias("held"), F.lit(True).alias("found"))
     joined = rows.where(usable()).join(held, RATING_KEY, "left")
     outcome = (
