@@ -70,3 +70,11 @@ def test_matches_sql_small(spark, sf_small, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_only_keys_with_different_ratings_are_grouped(spark, sf_small):
+    from tierload.plans import reports
+
+    plan = reports.duplicate_rating_keys_job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    last = plan.rindex("Aggregate [")
+    assert "least" in plan[last:] and "Window" in plan[last:]

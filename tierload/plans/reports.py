@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tierload.functions.text import cast_zip_text, str_strip, str_title, str_upper
 from tierload.functions.time import (
@@ -326,10 +326,12 @@ GROUP BY user_id, item_id, timestamp HAVING count(DISTINCT rating) > 1
 def duplicate_rating_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys (user, movie, instant) that still carry more than one rating after cleaning.
 
-    Rows are shuffled once, on the key. Both groupings then work in place, with aggregates of fixed size.
+    Rows are shuffled once, on the key, and sorted, which takes far less memory than a table of all keys. Only keys with different ratings are grouped.
     """
     rows = typed_ratings(_ratings(spark, data_dir)).dropna(subset=RATING_COLUMNS)
-    different = rows.repartition(*RATING_KEY).groupBy(*RATING_KEY, "rating").agg(F.min(DROP_COLUMN).alias("first_drop"))
+    same_key = Window.partitionBy(*RATING_KEY)
+    rows = rows.withColumns({"least": F.min("rating").over(same_key), "most": F.max("rating").over(same_key)})
+    different = rows.where("least != most").groupBy(*RATING_KEY, "rating").agg(F.min(DROP_COLUMN).alias("first_drop"))
     return (
         different.groupBy(*RATING_KEY)
         .agg(
