@@ -131,3 +131,16 @@ def test_history_continues_from_open_versions(spark, odd_dir, split):
     after = user_history(silver.where(F.col("drop_date") > F.lit(split)), current=before.where("is_current"))
     combined = before.where(~F.col("is_current")).unionByName(after)
     assert _sorted(map(tuple, combined.collect())) == _sorted(map(tuple, full.collect()))
+
+
+def test_runs_are_assigned_and_repeated_keys_found_in_one_shuffle(spark):
+    from tierload.plans.replay import Schedule, assign_runs
+
+    first, second, at = date(1997, 9, 28), date(1997, 10, 5), 875_404_800  # the start of the pipeline
+    rows = [(first, 1, 1, 3.0, at), (second, 1, 1, 4.0, at), (second, 1, 1, 4.0, at), (second, 2, 1, 5.0, at + 60), (first, 3, 1, 5.0, at - 60)]
+    feed = spark.createDataFrame(rows, "drop_date date, user_id long, item_id long, rating double, timestamp long")
+    assigned = assign_runs(feed, Schedule(last_drop=second))
+    found = sorted((r.user_id, r.rating, r.run_start.day, r.repeated) for r in assigned.collect())
+    assert found == [(1, 3.0, 21, False), (1, 3.0, 28, True), (1, 4.0, 28, True), (2, 5.0, 28, False), (3, 5.0, 21, False)]
+    assert assigned._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert assigned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
