@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from tierload.functions.time import month_key, wall_clock
@@ -25,6 +25,7 @@ from tierload.plans.warehouse import (
     closed_on,
     ensure_tables,
     log_entry,
+    new_run_id,
     read_gold_users,
     settle_log,
     upsert_months,
@@ -33,6 +34,7 @@ from tierload.session import use_utc
 from tierload.sources.files import scan_or_empty
 from tierload.sources.load_log import watermark_read
 from tierload.sources.published import publish
+from tierload.sources.storage import delete_own_path
 from tierload.specs import DROP_COLUMN, RATING_COLUMNS, RATING_KEY, UTC, as_utc
 
 
@@ -83,6 +85,18 @@ def drop_stream(
     return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def distinct_deliveries(rows: DataFrame) -> DataFrame:
+    """Complete rating rows, distinct within their drop. ``repeated`` tells whether the drop has another rating of the same (user, movie, instant).
+
+    One shuffle, by that key, serves both. Sorted rows take less memory than tables of them, which a task would build over all it reads.
+    """
+    complete = typed_ratings(rows).dropna(subset=RATING_COLUMNS).repartition(*RATING_KEY)
+    in_drop = [*RATING_KEY, DROP_COLUMN]
+    same = Window.partitionBy(*in_drop, "rating").orderBy("rating")
+    first = complete.withColumn("delivery", F.row_number().over(same)).where("delivery = 1").drop("delivery")
+    return first.withColumn("repeated", F.count("*").over(Window.partitionBy(*in_drop)) > 1)
+
+
 def load_rating_drops(
     spark: SparkSession, wh: Warehouse, rows: DataFrame, mark: datetime | None, load_time: datetime
 ) -> tuple[dict, datetime | None]:
@@ -92,14 +106,18 @@ def load_rating_drops(
     running mark; a drop whose surviving rows repeat a (user, movie, instant) key is refused and
     moves no mark. One aggregate gives every drop's greatest instant and greatest repeated-key
     instant, from which the marks and refusals follow in order on the driver (one value per drop).
-    The accepted rows then upsert the touched months in one merge, a later drop winning a key, and
-    the log gains one row per accepted drop, last of all, so a replay re-upserts the same values.
+    The accepted rows then upsert the touched months in one merge, and the log gains one row per accepted
+    drop, last of all, so a replay re-upserts the same values. No key is left twice: each accepted drop
+    only adds rows newer than all of the drops before it.
     """
-    clean = typed_ratings(rows).dropna(subset=RATING_COLUMNS).distinct().persist()
-    per_key = clean.groupBy(DROP_COLUMN, *RATING_KEY).agg(F.count(F.lit(1)).alias("n"))
-    per_drop = per_key.groupBy(DROP_COLUMN).agg(
+    run_id = new_run_id()
+    staged = wh.staging(run_id, "ratings")
+    clean = distinct_deliveries(rows)
+    clean.write.parquet(staged)
+    clean = spark.read.schema(clean.schema).parquet(staged)
+    per_drop = clean.groupBy(DROP_COLUMN).agg(
         wall_clock(F.max("timestamp")).alias("top"),
-        wall_clock(F.max(F.when(F.col("n") > 1, F.col("timestamp")))).alias("dup_top"),
+        wall_clock(F.max(F.when(F.col("repeated"), F.col("timestamp")))).alias("dup_top"),
     )
     status, accepted = {}, []
     for r in sorted(per_drop.collect(), key=lambda r: r[DROP_COLUMN]):
@@ -122,16 +140,12 @@ def load_rating_drops(
             wall_clock(F.max("timestamp")).alias("top"),
             F.collect_set(month_key("timestamp")).alias("months"),
         ).collect()
-        source = (
-            kept.groupBy(*RATING_KEY)
-            .agg(F.max_by("rating", DROP_COLUMN).alias("rating"))
-            .withColumn("month", month_key("timestamp"))
-        )
+        source = kept.select(*RATING_COLUMNS, month_key("timestamp").alias("month"))
         months = sorted({m for r in counts for m in r["months"]})
         log = [log_entry("ratings", mark_string(r["top"]), int(r["records_loaded"]), load_time) for r in counts]
         upsert_months(spark, source, wh.gold("ratings"), months, log=sorted(log, key=lambda x: x[1]))
         settle_log(spark, wh, "ratings")
-    clean.unpersist()
+    delete_own_path(spark, wh.path("staging", run_id))
     return status, mark
 
 
