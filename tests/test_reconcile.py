@@ -8,7 +8,7 @@ from tests.conftest import assert_same_rows, norm_rows
 from tierload.plans import backfill, dimensions, reconcile
 from tierload.plans.replay import Schedule
 from tierload.plans.silver import clean_movies, read_feed
-from tierload.plans.warehouse import Warehouse, read_gold_ratings
+from tierload.plans.warehouse import Warehouse, read_gold_ratings, upsert_months
 from tierload.session import new_work_dir
 from tierload.sources.published import published
 
@@ -55,6 +55,25 @@ def test_repair_loads_lost_ratings_once(spark, sf_small):
     assert spark.read.parquet(wh.silver_log).count() == logged + 1
 
 
+def test_repaired_rows_are_known_without_a_join_until_their_month_is_rewritten(spark, scratch):
+    """Ratings made up for the test; user 3 contradicts themself."""
+    at = 880_000_000
+    rows = [(datetime(1998, 1, 4).date(), u, 1, r, at + days * 86_400) for u, r, days in [(1, 4.0, 0), (2, 3.0, 0), (2, 3.0, 0), (3, 1.0, 0), (3, 2.0, 0), (4, 5.0, 60)]]
+    feed = spark.createDataFrame(rows, "drop_date date, user_id long, item_id long, rating double, timestamp long")
+    facts = feed.selectExpr("user_id", "item_id", "rating", "timestamp_seconds(timestamp) AS timestamp", "date_format(timestamp_seconds(timestamp), 'yyyy-MM') AS month")
+    wh = Warehouse(f"{scratch}/wh")
+    upsert_months(spark, facts.where("user_id = 1"), wh.gold("ratings"))
+
+    def flags():
+        return {r.user_id: (r.rating, r.repaired) for r in reconcile.read_repaired_ratings(spark, wh).collect()}
+
+    assert reconcile.repair_facts(spark, wh, feed, datetime(2001, 7, 2)) == 2
+    assert flags() == {1: (4.0, False), 2: (3.0, True), 4: (5.0, True)}
+    assert "Join" not in reconcile.read_repaired_ratings(spark, wh)._jdf.queryExecution().optimizedPlan().toString()
+    upsert_months(spark, facts.where("user_id = 1").withColumn("rating", reconcile.F.lit(1.0)), wh.gold("ratings"))
+    assert flags() == {1: (1.0, False), 2: (3.0, True), 4: (5.0, True)}
+
+
 @pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
 def test_movie_changes_replay_the_dimension(spark, request, data):
     path = request.getfixturevalue(data)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tierload.functions.time import month_key
 from tierload.plans.backfill import LAST_DROP, backfill_gold
@@ -16,9 +16,9 @@ from tierload.plans.replay import Schedule
 from tierload.plans.silver import batch_stats, mark_string, read_feed, typed_ratings
 from tierload.plans.warehouse import Warehouse, log_entry, new_run_id, read_gold_ratings, settle_log
 from tierload.session import new_work_dir, use_utc
-from tierload.sources.files import scan_or_empty
-from tierload.sources.published import publish
-from tierload.sources.storage import delete_own_path
+from tierload.sources.published import Publication, publish, published
+from tierload.sources.sinks import write_months
+from tierload.sources.storage import delete_own_path, list_partition_values
 from tierload.specs import DROP_COLUMN, GOLD_RATING_SCHEMA, RATING_COLUMNS, RATING_KEY, as_utc
 
 #: Later events await the next scheduled run.
@@ -57,11 +57,16 @@ def rating_outcomes(feed: DataFrame, facts: DataFrame, loaded_until: datetime =
 def missing_ratings(feed: DataFrame, facts: DataFrame, loaded_until: datetime = LOADED_UNTIL) -> DataFrame:
     """Delivered keys without a fact: (key, rating, ratings), where ``ratings`` lists the contradictory ones with their drop dates and is null for a key with one rating."""
     rows = typed_ratings(feed).where(usable() & (F.col("timestamp") < F.lit(as_utc(loaded_until))))
-    rows = rows.join(facts.select(*RATING_KEY), RATING_KEY, "left_anti")
-    keys = rows.groupBy(*RATING_KEY).agg(
+    # Deliveries are in whole seconds, which take less room in a shuffle than microseconds.
+    key = ["user_id", "item_id", "seconds"]
+    seconds = F.unix_seconds("timestamp")
+    held = facts.where(F.timestamp_seconds(seconds) == F.col("timestamp")).select("user_id", "item_id", seconds.alias("seconds"))
+    rows = rows.select("user_id", "item_id", seconds.alias("seconds"), "rating", DROP_COLUMN).join(held, key, "left_anti")
+    keys = rows.groupBy(*key).agg(
         F.min("rating").alias("rating"), F.max("rating").alias("most"), F.collect_set(F.struct("rating", DROP_COLUMN)).alias("ratings")
     )
     single = F.col("rating") == F.col("most")
+    keys = keys.withColumn("timestamp", F.timestamp_seconds("seconds"))
     return keys.select(*RATING_KEY, F.when(single, F.col("rating")).alias("rating"), F.when(~single, F.col("ratings")).alias("ratings"))
 
 
@@ -69,7 +74,7 @@ def repair_facts(spark: SparkSession, wh: Warehouse, feed: DataFrame, load_time:
     """Load the delivered ratings that the fact table of ``wh`` lacks; returns how many. A second repair adds nothing.
 
     A key with one rating is inserted into its month, as new files beside the stored ones: no stored fact is touched, nor any other
-    month. Keys with contradictory ratings go to ``quarantine/ratings``, which is replaced. Inserted rows are also listed in ``repairs/ratings``. They are staged first, and written there before
+    month. Keys with contradictory ratings go to ``quarantine/ratings``, which is replaced. Inserted rows are also listed in ``repairs/ratings``, by load and month. They are staged first, and written there before
     the facts, so a repair that stopped can be run again.
     """
     run_id = new_run_id()
@@ -81,19 +86,41 @@ def repair_facts(spark: SparkSession, wh: Warehouse, feed: DataFrame, load_time:
     found = missing.where("ratings is null").select(*RATING_COLUMNS).withColumn("month", month_key("timestamp"))
     n, top = batch_stats(found)
     if n:
-        found.write.mode("append").parquet(wh.path("repairs", "ratings"))
+        write_months(found, f"{wh.path('repairs', 'ratings')}/load={run_id}", sort_by="timestamp")
         log = [log_entry("ratings", mark_string(top), n, load_time)]
-        publish(found, wh.gold("ratings"), "month", log=log, sort_by="timestamp", add=True)
+        publish(found, wh.gold("ratings"), "month", run_id, log, sort_by="timestamp", add=True)
         settle_log(spark, wh, "ratings")
     delete_own_path(spark, wh.path("staging", run_id))
     return n
 
 
 def read_repaired_ratings(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The fact table with a flag ``repaired`` for the rows that repairs inserted."""
-    repaired = scan_or_empty(spark, wh.path("repairs", "ratings"), GOLD_RATING_SCHEMA).select(*RATING_KEY).distinct().withColumn("found", F.lit(True))
-    facts = read_gold_ratings(spark, wh).join(repaired, RATING_KEY, "left")
-    return facts.select(*GOLD_RATING_SCHEMA.fieldNames(), F.col("found").isNotNull().alias("repaired"))
+    """The fact table with a flag ``repaired`` for the rows that repairs inserted.
+
+    While the files of a repair stand in the table, they tell its rows. Only months that a later load has rewritten are compared with the list of inserted rows.
+    """
+    root, listed = wh.gold("ratings"), wh.path("repairs", "ratings")
+    parts = (published(spark, root) or Publication()).parts
+    own, moved = set(), {}
+    for load in list_partition_values(spark, listed, "load"):
+        for month in list_partition_values(spark, f"{listed}/load={load}", "month"):
+            folder = f"load={load}/month={month}"
+            if folder in parts.get(month, []):
+                own.add(folder)
+            else:
+                moved.setdefault(month, []).append(f"{listed}/{folder}")
+
+    def facts(folders: list[str], repaired: Column) -> DataFrame:
+        return read_gold_ratings(spark, wh, folders).withColumn("repaired", repaired)
+
+    stored = [(month, folder) for month, folders in parts.items() for folder in folders if folder not in own]
+    flagged = facts([f for month, f in stored if month not in moved], F.lit(False)).unionByName(facts([*own], F.lit(True)))
+    if moved:
+        keys = spark.read.schema(GOLD_RATING_SCHEMA).parquet(*(p for paths in moved.values() for p in paths)).select(*RATING_KEY).distinct()
+        rewritten = facts([f for month, f in stored if month in moved], F.lit(False)).drop("repaired")
+        rewritten = rewritten.join(keys.withColumn("found", F.lit(True)), RATING_KEY, "left")
+        flagged = flagged.unionByName(rewritten.withColumn("repaired", F.col("found").isNotNull()).drop("found"))
+    return flagged
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, name: str) -> tuple[Warehouse, DataFrame]:
