@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from tests.conftest import norm_rows
 from tierload.operators.quality import source_freshness
 from tierload.plans.catchup import DATASETS, RUN_TIME, catch_up, fresh_runs, scheduled_dates
+from tierload.plans.replay import run_bounds, run_tops
 from tierload.plans.runs import run_once
 from tierload.plans.warehouse import Warehouse, read_gold_movies, read_gold_ratings, read_gold_users, read_silver_ratings
 from tierload.sources.files import read_table
@@ -44,3 +45,13 @@ def test_a_file_is_fresh_for_exactly_seven_days(spark):
     late = noon + timedelta(microseconds=1)
     files = spark.createDataFrame([("movies", noon), ("users", late), (None, noon)], "dataset string, modified_at timestamp")
     assert fresh_runs(files, dates) == {"movies": dates[1:3], "users": dates[2:3], "ratings": []}
+
+
+def test_silver_and_gold_runs_follow_from_one_aggregate(spark):
+    """Three made-up runs; the second repeats a key."""
+    rows = "(DATE'1998-01-04', 10, false), (DATE'1998-01-11', 20, true), (DATE'1998-01-18', 30, false)"
+    assigned = spark.sql(f"SELECT run_start, timestamp_seconds(at) AS timestamp, repeated FROM VALUES {rows} AS t(run_start, at, repeated)")
+    tops = run_tops(assigned)
+    for refuse, days in ((False, [4, 11, 18]), (True, [4, 18])):
+        found = run_bounds(None, refuse, tops)  # reads no table
+        assert found == run_bounds(assigned, refuse) and [day.day for day, _ in found] == days
