@@ -130,6 +130,17 @@ def test_near_copies_beyond_pair_limit_keep_their_groups(spark, monkeypatch):
     assert found == {1}
 
 
+def test_texts_that_share_a_short_passage_only_are_not_compared(spark, monkeypatch):
+    looked_at = []
+    sets_of = ngram_join.sets_of
+    monkeypatch.setattr(ngram_join, "sets_of", lambda texts, size: looked_at.append(texts.count()) or sets_of(texts, size))
+    texts = [f"{prose(100 + i, 300)} {prose(200 + i // 2, 12)}" for i in range(40)]
+    near = [prose(7, 300), prose(7, 300) + " more"]
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(docs(spark, [*near, *texts]), 4, 85).collect()}
+    assert found == {1: 1, 2: 1} | {i: i for i in range(3, 43)}
+    assert looked_at[0] <= 12
+
+
 def test_toxic_passages(spark):
     rows = [(int(i % 4 == 0), f"{prose(i)} {'blarg vexil' if i % 4 == 0 else 'fine'} {prose(i + 900)}") for i in range(120)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows + [(None, "x"), (1, None)], "toxic int, text string"))

@@ -5,9 +5,12 @@ n-grams near the front. Small sets enumerate all pairs of their front n-grams (s
 that share both. Large sets scan the inverted lists of single front n-grams. The boundary between small and large is the
 one of least estimated cost.
 
-A list with many near copies of one text would give a quadratic number of pairs. So while lists promise more pairs than entries,
-each list only compares its members with one leader; members already connected need no comparison with each other. What is left
-after that is compared pair by pair, so no connection is lost.
+Fronts are a little longer than one common n-gram asks for, so that similar sets must share several. Most documents that share
+an n-gram by chance share too few, and are left out before any text is looked at.
+
+A list with many near copies of one text would give a quadratic number of pairs. So long lists first compare their members with
+one leader only; members already connected need no comparison with each other. Only lists with members not yet connected go on to
+the next round. What is left in the end is compared pair by pair, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierload.llm.common import ROWS_PER_BATCH, WordTable, map_rows, read_table, small_table, store
@@ -29,6 +32,12 @@ COMMON_DOCUMENTS = 16
 COMMON_LIMIT = 500_000
 #: Small sets never have more n-grams than this: the number of front pairs grows with the square of the size.
 SMALL_LIMIT = 64
+#: For each so many n-grams of a set, its front is one n-gram longer, and a similar set must share one more of them.
+SPARE_SIZE = 64
+#: The order of n-grams is learned from about so many documents.
+SURVEYED = 60_000
+#: Lists with so many members at most are compared pair by pair at once.
+SHORT_LIST = 4
 LEADER_ROUNDS = 6
 #: After the first round, lists differ in their leaders: copies that differ from one leader are often near another.
 LEADERS = 16
@@ -75,6 +84,17 @@ class Similarity:
         """How many n-grams of a set of ``n`` must be looked at to meet one that a similar set has at its front too."""
         return n + (-self.percent * n // 100) + 1
 
+    def long_front(self, n: int) -> int:
+        return self.front(n) + n // SPARE_SIZE
+
+    def shares_enough(self) -> str:
+        """A condition on a set of ``n`` n-grams with ``shared`` ones at its long front. It is false only if no other set can be similar."""
+        return f"shared > floor(floor({self.percent} * n / 100) / {SPARE_SIZE})"
+
+    def unshared(self) -> str:
+        """How many n-grams at the long front of such a set no other set has there."""
+        return f"n + floor(-{self.percent} * n / 100) + 1 + floor(n / {SPARE_SIZE}) - shared"
+
     def may_hold(self, a: bytes, b: bytes, sizes: int) -> bool:
         """False only if the parities show that the sets, of ``sizes`` n-grams together, differ too much."""
         x, y = sorted((np.frombuffer(a, "u1"), np.frombuffer(b, "u1")), key=len)
@@ -82,14 +102,15 @@ class Similarity:
             y = y[: len(y) // 2] ^ y[len(y) // 2 :]
         return int(np.bitwise_count(x ^ y).sum()) * (100 + self.percent) <= (100 - self.percent) * sizes
 
-    def pair_fits(self) -> str:
+    def pair_fits(self, bits: bool) -> str:
         """A condition on two entries of a list, the second with names ending in 2, that all similar pairs meet in one of their lists.
 
-        Neither what comes before the first n-gram they share nor the bins of different parity may exceed the n-grams in which they can differ.
+        Neither what comes before the first n-gram they share nor the bins of different parity (looked at with ``bits``) may exceed the n-grams in which they can differ.
         """
         differ = f"{100 - self.percent} * (n + n2)"
+        fits = f"100 * least(n, n2) >= {self.percent} * greatest(n, n2) and {100 + self.percent} * (place + place2) <= {differ}"
         odd = " + ".join(f"bit_count({b} ^ {b}2)" for b in BITS)
-        return f"100 * least(n, n2) >= {self.percent} * greatest(n, n2) and {100 + self.percent} * (place + place2) <= {differ} and {100 + self.percent} * ({odd}) <= {differ}"
+        return f"{fits} and {100 + self.percent} * ({odd}) <= {differ}" if bits else fits
 
     def holds(self, a: np.ndarray, b: np.ndarray) -> bool:
         both = len(np.intersect1d(a, b, assume_unique=True))
@@ -105,28 +126,79 @@ def parities(shingles: np.ndarray) -> bytes:
     return np.packbits((np.bincount(shingles & (bins - 1), minlength=bins) & 1).astype(bool)).tobytes()
 
 
-def survey(docs: DataFrame, size: int, similar: Similarity) -> DataFrame:
-    """Rows (kind, a, b, c): ``doc`` = doc_id, set id, set size; ``common`` = n-gram, documents; ``cost`` = set size, documents, list entries."""
+def signed_sets(docs: DataFrame, size: int, similar: Similarity, common: np.ndarray, boundary: int) -> DataFrame:
+    """Rows (doc_id, node, n, pairs, sigs): the id and size of each document's set, and what it must share with a similar one.
+
+    The first ``pairs`` of ``sigs`` stand for pairs of n-grams, the others for single ones in their order. A batch gives them once for each different set.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(np.sort(common))
+
+    def sign(s: np.ndarray) -> tuple[int, np.ndarray]:
+        n = len(s)
+        wide = np.isin(s, shared.value, assume_unique=True)
+        s = np.concatenate([s[~wide], s[wide]])
+        own = [s[:0]]
+        if n <= boundary:
+            front = s[: similar.front(n) + 1].view("u8")
+            first, second = np.array([*combinations(range(len(front)), 2)], int).T
+            a, b = np.minimum(front[first], front[second]), np.maximum(front[first], front[second])
+            own.append((a * np.uint64(0x9E3779B97F4A7C15) ^ b).view("i8"))
+        pairs = len(own[-1])
+        if 100 * n > similar.percent * boundary:  # it can be similar to a large set
+            own.append(s[: similar.long_front(n)])
+        return pairs, np.concatenate(own)
 
     def run(doc_ids, texts):
-        sets = [shingle_set(t, size) for t in texts]
-        rows = [("doc", i, set_id(s) if len(s) else None, len(s)) for i, s in zip(doc_ids, sets)]
-        distinct = {r[2]: s for r, s in zip(rows, sets) if len(s)}
-        if distinct:
-            values, counts = np.unique(np.concatenate([*distinct.values()]), return_counts=True)
-            wide = counts >= 2
-            rows += [("common", v, n, 0) for v, n in zip(values[wide].tolist(), counts[wide].tolist())]
-            costs: dict[int, list[int]] = {}
-            for s in distinct.values():
-                if 1 < len(s) <= SMALL_LIMIT:
-                    at = np.searchsorted(values, s)
-                    cost = costs.setdefault(len(s), [0, 0])
-                    cost[0] += 1
-                    cost[1] += int(np.sort(counts[at])[: similar.front(len(s))].sum())
-            rows += [("cost", n, d, e) for n, (d, e) in costs.items()]
-        yield [*zip(*rows)]
-
-    return map_rows(docs.select("doc_id", "text"), run, "kind string, a long, b long, c long")
+        nodes, sizes, pairs, sigs = [], [], [], []
+        seen = set()
+        for text in texts:
+            s = shingle_set(text, size)
+            nodes.append(set_id(s) if len(s) else None)
+            sizes.append(len(s))
+            new = len(s) > 1 and nodes[-1] not in seen
+            seen.add(nodes[-1])
+            count, own = sign(s) if new else (0, None)
+            pairs.append(count)
+            sigs.append(own)
+        yield doc_ids, nodes, sizes, pairs, sigs
+
+    return map_rows(docs.select("doc_id", "text"), run, "doc_id long, node long, n int, pairs int, sigs array<long>")
+
+
+def shared_lists(signed: DataFrame) -> DataFrame:
+    """Rows (sig, node, n, place) for what several different sets have. ``place`` is the number of n-grams of the set that come before; for pairs of n-grams it is 0."""
+    entries = signed.select("node", "n", "pairs", F.posexplode("sigs").alias("at", "sig"))
+    entries = entries.select("sig", "node", "n", F.greatest(F.col("at") - F.col("pairs"), F.lit(0)).alias("place"))
+    members = Window.partitionBy("sig")
+    entries = entries.select("*", F.min("node").over(members).alias("lo"), F.max("node").over(members).alias("hi"))
+    return entries.where("lo < hi").select("sig", "node", "n", "place").distinct()
+
+
+def survey(docs: DataFrame, size: int, similar: Similarity, share: float) -> DataFrame:
+    """Rows (kind, a, b, c): ``common`` = n-gram, documents; ``cost`` = set size, documents, list entries. Only a share of the batches is looked at."""
+
+    def run(texts):
+        if not texts or hash_word((texts[0] or "").encode("utf-8", "replace")) >= share * 2**64:
+            return
+        sets = [s for s in (shingle_set(t, size) for t in {*texts}) if len(s)]
+        distinct = {set_id(s): s for s in sets}
+        if not distinct:
+            return
+        values, counts = np.unique(np.concatenate([*distinct.values()]), return_counts=True)
+        wide = counts >= 2
+        rows = [("common", v, n, 0) for v, n in zip(values[wide].tolist(), counts[wide].tolist())]
+        costs: dict[int, list[int]] = {}
+        for s in distinct.values():
+            if 1 < len(s) <= SMALL_LIMIT:
+                at = np.searchsorted(values, s)
+                cost = costs.setdefault(len(s), [0, 0])
+                cost[0] += 1
+                cost[1] += int(np.sort(counts[at])[: similar.front(len(s))].sum())
+        rows += [("cost", n, d, e) for n, (d, e) in costs.items()]
+        if rows:
+            yield [*zip(*rows)]
+
+    return map_rows(docs.select("text"), run, "kind string, a long, b long, c long")
 
 
 def list_entries(sets: int, entries: int, size: int, scale: float, similar: Similarity) -> float:
@@ -152,44 +224,6 @@ def cheapest_boundary(costs: dict[int, tuple[int, float]], similar: Similarity)
 BITS = [f"bits{i}" for i in range(8)]
 
 
-def signatures(docs: DataFrame, size: int, similar: Similarity, common: np.ndarray, boundary: int) -> DataFrame:
-    """Rows (sig, node, n, place): what a set must share with a similar one; a batch gives each different set once.
-
-    ``place`` is the number of n-grams of the set that come before; for pairs of n-grams it is 0.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(common))
-
-    def run(doc_ids, texts):
-        sigs, nodes, sizes, places = [], [], [], []
-        seen = set()
-        for text in texts:
-            s = shingle_set(text, size)
-            node, n = set_id(s), len(s)
-            if n < 2 or node in seen:
-                continue
-            seen.add(node)
-            wide = np.isin(s, shared.value, assume_unique=True)
-            s = np.concatenate([s[~wide], s[wide]])
-            own = []
-            if n <= boundary:
-                front = s[: similar.front(n) + 1].view("u8")
-                first, second = np.array([*combinations(range(len(front)), 2)], int).T
-                a, b = np.minimum(front[first], front[second]), np.maximum(front[first], front[second])
-                own.append((a * np.uint64(0x9E3779B97F4A7C15) ^ b).view("i8"))
-                places.append(np.zeros(len(a), "i4"))
-            if 100 * n > similar.percent * boundary:  # it can be similar to a large set
-                own.append(s[: similar.front(n)])
-                places.append(np.arange(len(own[-1]), dtype="i4"))
-            sig = np.concatenate(own)
-            sigs.append(sig)
-            nodes.append(np.full(len(sig), node, "i8"))
-            sizes.append(np.full(len(sig), n, "i4"))
-        if sigs:
-            yield np.concatenate(sigs), np.concatenate(nodes), np.concatenate(sizes), np.concatenate(places)
-
-    return map_rows(docs.select("doc_id", "text"), run, "sig long, node long, n int, place int")
-
-
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
     """Rows (node, size, parities, text, bits0 to bits7) for documents (node, text). The text takes less room than the set, which is soon built again.
 
@@ -231,38 +265,60 @@ def verified(pairs: DataFrame, sets: DataFrame, size: int, similar: Similarity)
     return map_rows(pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y"), run, "a long, b long")
 
 
+def different_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+
+
+def first_pairs(lists: DataFrame, similar: Similarity) -> DataFrame:
+    """Pairs (a, b) that may be similar: all of short lists; of others, each member and the leader.
+
+    The leader is the member with the fewest n-grams of its own, as a text is nearer to its altered copies than they are to each other.
+    """
+    members = Window.partitionBy("sig")
+    entry = F.struct("node", "n", "place")
+    later = F.array_compact(F.array(*(F.lead(entry, i).over(members.orderBy("node")) for i in range(1, SHORT_LIST))))
+    leader = F.min(F.struct("own", F.xxhash64("node").alias("h"), entry.alias("entry"))).over(members)["entry"]
+    met = lists.select("*", later.alias("later"), leader.alias("leader"), F.count("*").over(members).alias("m"))
+    met = met.select("node", "n", "place", F.explode(F.when(F.col("m") <= SHORT_LIST, F.col("later")).otherwise(F.array("leader"))).alias("other"))
+    met = met.select("node", "n", "place", *(F.col("other")[c].alias(f"{c}2") for c in ("node", "n", "place")))
+    return different_pairs(met.where("node != node2").where(similar.pair_fits(bits=False)))
+
+
+def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The long lists whose members are not all connected, with each member's component and the ``main`` one, which has most members."""
+    known = components.withColumnRenamed("component", "found")
+    lists = lists.join(known, "node", "left").withColumn("component", F.coalesce("found", "node")).drop("found")
+    parts = lists.groupBy("sig", "component").agg(F.count("*").alias("k")).groupBy("sig")
+    parts = parts.agg(F.sum("k").alias("m"), F.sum(F.col("k") * F.col("k")).alias("k2"), F.max(F.struct("k", "component"))["component"].alias("main"))
+    return lists.join(parts.where(f"m > {SHORT_LIST} and k2 < m * m"), "sig")
+
+
 def connect(lists: DataFrame, sets: DataFrame, size: int, similar: Similarity) -> DataFrame:
     """Components (node, component) of the similar sets among the members of ``lists``."""
-    lists = lists.join(sets.select("node", *BITS), "node")
+    components = connected_components(store(verified(first_pairs(lists, similar), sets, size, similar), "similar-sets"))
     columns = ["node", "n", "place", "component", *BITS]
-    components = None
+    lists = lists.select("sig", "node", "n", "place")
     before = float("inf")
-    for turn in range(LEADER_ROUNDS + 1):
-        open_ = lists.withColumn("component", F.col("node"))
-        if components is not None:
-            known = components.withColumnRenamed("component", "found")
-            open_ = lists.join(known, "node", "left").withColumn("component", F.coalesce("found", "node")).drop("found")
-        parts = open_.groupBy("sig", "component").agg(F.count("*").alias("k"))
-        parts = parts.groupBy("sig").agg(F.sum("k").alias("m"), F.sum(F.col("k") * F.col("k")).alias("k2"), F.count("*").alias("parts")).where("parts > 1")
-        left = open_.join(parts.select("sig"), "sig")
-        entries, promised = parts.agg(F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("k2")) / 2), F.lit(0))).first()
+    for turn in range(1, LEADER_ROUNDS + 1):
+        left = open_lists(lists, components)
+        left = store(left.join(sets.select("node", *BITS), "node") if turn == 1 else left, "open-lists")
+        entries, promised = left.agg(F.count("*"), F.sum((F.col("m") * F.col("m") - F.col("k2")) / (2 * F.col("m")))).first()
         if not entries:
             break
-        last = promised <= PAIRS_PER_ENTRY * entries or turn > 1 and promised > before / 2 or turn == LEADER_ROUNDS
+        last = promised <= PAIRS_PER_ENTRY * entries or promised > before / 2 or turn == LEADER_ROUNDS
         before = promised
         if last:
-            other = left.select("sig", *(F.col(c).alias(f"{c}2") for c in columns))
-            pairs = left.join(other, "sig").where("component < component2")
+            pairs = left.join(left.select("sig", *(F.col(c).alias(f"{c}2") for c in columns)), "sig").where("component < component2")
         else:
-            choice = F.pmod("sig", F.lit(LEADERS if turn else 1))
-            order = F.struct(F.xxhash64("node", F.lit(turn), choice).alias("h"), *(F.col(c).alias(f"{c}2") for c in columns))
-            pairs = left.join(left.groupBy("sig").agg(F.min(order).alias("leader")), "sig").select("*", "leader.*").where("component != component2")
-        pairs = pairs.where(similar.pair_fits()).select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
-        found = store(verified(pairs, sets, size, similar), "similar-sets")
-        components = connected_components(found if components is None else found.union(components))
+            order = F.struct(F.xxhash64("node", F.lit(turn), F.pmod("sig", F.lit(LEADERS))).alias("h"), *(F.col(c).alias(f"{c}2") for c in columns))
+            leader = F.min(F.when(F.col("component") == F.col("main"), order)).over(Window.partitionBy("sig"))
+            pairs = left.withColumn("leader", leader).select("*", "leader.*").where("component != component2")
+        found = store(verified(different_pairs(pairs.where(similar.pair_fits(bits=True))), sets, size, similar), "similar-sets")
+        components = connected_components(found.union(components))
         if last:
             break
-    return components if components is not None else small_table(lists.sparkSession, [], "node long, component long")
+        lists = left.select("sig", "node", "n", "place", *BITS)
+    return components
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -273,23 +329,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     with each other; a null doc_id never becomes a component_id of others unless the group has no other id.
     """
     similar = Similarity(percent)
-    seen = store(survey(docs, size, similar), "set-survey", "kind")
-    rows = seen.where("kind = 'doc'").select(F.col("a").alias("doc_id"), F.col("b").alias("node"), F.col("c").alias("n_shingles"))
+    total = docs.count()
+    seen = store(survey(docs, size, similar, SURVEYED / max(1, total)), "set-survey", "kind")
     common = seen.where("kind = 'common'").groupBy("a").agg(F.sum("b").alias("docs")).where(F.col("docs") >= COMMON_DOCUMENTS)
     common = common.orderBy(F.desc("docs"), "a").limit(COMMON_LIMIT).select("a").toPandas()["a"].to_numpy("i8")
-    scale = max(1.0, rows.count() / ROWS_PER_BATCH)
+    scale = max(1.0, total / ROWS_PER_BATCH)
     costs = {r["a"]: (r["d"], list_entries(r["d"], r["e"], r["a"], scale, similar)) for r in seen.where("kind = 'cost'").groupBy("a").agg(F.sum("b").alias("d"), F.sum("c").alias("e")).collect()}
 
-    entries = signatures(docs, size, similar, common, cheapest_boundary(costs, similar)).repartition("sig")
-    shared = entries.groupBy("sig").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.max(F.col("n") + F.col("place")).alias("most"))
-    # All columns are asked for, so that both sides of the join read one exchange.
-    shared = shared.where("lo < hi and most > 0").select("sig")
-    lists = store(entries.join(shared, "sig").distinct(), "shared-lists")
-
+    signed = store(signed_sets(docs, size, similar, common, cheapest_boundary(costs, similar)), "signed-sets")
+    rows = signed.select("doc_id", "node", F.col("n").cast("long").alias("n_shingles"))
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = nodes.join(lists.select("node").distinct(), "node").select("node", F.col("doc_id").alias("_id"))
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("node", "text")
-    components = connect(lists, store(sets_of(texts, size), "shared-sets"), size, similar)
+
+    lists = store(shared_lists(signed), "shared-lists")
+    likely = lists.groupBy("node", "n").agg(F.count("*").alias("shared")).where(similar.shares_enough())
+    likely = store(likely.select("node", F.expr(similar.unshared()).alias("own")).join(nodes, "node"), "likely-sets")
+    texts = docs.select("doc_id", "text").join(likely.select("node", F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id")).select("node", "text")
+    lists = store(lists.join(likely.select("node", "own"), "node"), "likely-lists")
+    components = connect(lists, store(sets_of(texts, size), "likely-texts"), size, similar)
 
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
